@@ -9,10 +9,18 @@ and ``cagestat.streaming``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cagestat.operators import bouts
+from cagestat.operators import events as ev
 from cagestat.operators import features as feat
+from cagestat.operators import fighters as fx
 from cagestat.operators import results as res
 from cagestat.operators import rounds as rd
+from cagestat.operators import scorecards as sc
+from cagestat.operators import upsert
+from cagestat.operators import validate as va
+from cagestat.session import run_dir
 from cagestat.sources.tables import Tables
 
 
@@ -97,3 +105,112 @@ def select_model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.feature_correlations(fighter_features(spark, tables_dir))
+
+
+# --- fighters --------------------------------------------------------------
+
+def normalize_fighter_bios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fx.normalize_fighter_bios(Tables(spark, tables_dir).fighters)
+
+
+def fighter_record_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return res.fighter_record_reconcile(fx.normalize_fighter_bios(t.fighters), t.fights)
+
+
+def refresh_fighter_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type the fighter pages and merge them into the profile table twice.
+
+    The second merge of the same scrape must leave the table unchanged.
+    """
+    t = Tables(spark, tables_dir)
+    table = run_dir(spark, "fighter_profiles")
+    typed = fx.normalize_fighter_bios(t.fighters).select(*fx.PROFILE_COLUMNS)
+    newest = fx.latest_profiles(typed)
+    upsert.merge_by_key(spark, table, newest, ["fighter_id"], newer=F.col("fetched_at"))
+    return upsert.merge_by_key(spark, table, newest, ["fighter_id"], newer=F.col("fetched_at"))
+
+
+def upsert_fights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the scraped fights into an empty fight table, then merge them again."""
+    t = Tables(spark, tables_dir)
+    table = run_dir(spark, "fights")
+    cols = ["fight_id", "event_id", "weightclass", "method", "fighter_1_id", "fighter_2_id",
+            "winner_id", "rds_sched", "rd_ended", "end_time"]
+    scraped = t.fights.select(*cols)
+    upsert.merge_by_key(spark, table, scraped, ["fight_id"])
+    return upsert.merge_by_key(spark, table, scraped, ["fight_id"])
+
+
+# --- events, dates and names ------------------------------------------------
+
+def filter_events_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ev.filter_events_by_date(Tables(spark, tables_dir).fight_events)
+
+
+def latest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ev.latest_events(Tables(spark, tables_dir).fight_events)
+
+
+def enrich_event_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ev.enrich_event_locations(t.fight_events, t.places)
+
+
+def derive_entity_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ev.derive_entity_keys(t.fight_events, t.fights)
+
+
+def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ev.normalize_dates(t.decision_events, t.american_odds, t.fighters)
+
+
+def fold_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ev.fold_names(t.fighters, t.judge_cards)
+
+
+# --- scorecards --------------------------------------------------------------
+
+def filter_valid_scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sc.filter_valid_scorecards(Tables(spark, tables_dir).judge_cards)
+
+
+def distinct_decision_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sc.distinct_decision_links(Tables(spark, tables_dir).judge_cards)
+
+
+def decision_type_from_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sc.decision_type_from_cards(filter_valid_scorecards(spark, tables_dir))
+
+
+def judge_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sc.judge_agreement(filter_valid_scorecards(spark, tables_dir))
+
+
+def validate_judge_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules broken by each judge table; valid and broken tables are written apart."""
+    cards = Tables(spark, tables_dir).judge_cards
+    out = run_dir(spark, "judge_cards")
+    clean, broken = sc.quarantine_judge_cards(cards)
+    clean.write.parquet(f"{out}/clean")
+    broken.write.parquet(f"{out}/quarantine")
+    return sc.validate_judge_cards(cards)
+
+
+# --- round checks and broadcast card -----------------------------------------
+
+def validate_round_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules broken by each round row; clean rows and quarantined rows are written apart."""
+    t = Tables(spark, tables_dir)
+    out = run_dir(spark, "round_results")
+    clean, broken = va.quarantine_round_results(t.round_results, t.rounds)
+    clean.write.parquet(f"{out}/clean")
+    broken.write.parquet(f"{out}/quarantine")
+    return va.validate_round_results(t.round_results, t.rounds)
+
+
+def type_bout_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bouts.type_bout_status(Tables(spark, tables_dir).bout_status)
