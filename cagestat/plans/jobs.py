@@ -15,6 +15,8 @@ from cagestat.operators import bouts
 from cagestat.operators import events as ev
 from cagestat.operators import features as feat
 from cagestat.operators import fighters as fx
+from cagestat.operators import linkage as lk
+from cagestat.operators import odds as od
 from cagestat.operators import results as res
 from cagestat.operators import rounds as rd
 from cagestat.operators import scorecards as sc
@@ -214,3 +216,97 @@ def validate_round_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def type_bout_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bouts.type_bout_status(Tables(spark, tables_dir).bout_status)
+
+
+# --- linkage -----------------------------------------------------------------
+
+def match_decision_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return lk.match_decision_events(t.decision_events, t.fight_events)
+
+
+def backfill_scorecard_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match recent stats events to scorecard events and rewrite the scorecard documents."""
+    from cagestat.plans import documents
+    t = Tables(spark, tables_dir)
+    matched = lk.backfill_scorecard_event_ids(t.decision_events, t.fight_events)
+    docs = documents.nest_scorecard_documents(
+        sc.filter_valid_scorecards(t.judge_cards), t.decision_events, matched)
+    docs.write.mode("overwrite").json(run_dir(spark, "scorecard_documents"))
+    return matched
+
+
+def match_fighter_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return lk.match_fighter_odds(t.fights, t.fight_events, t.fighters, t.american_odds)
+
+
+# --- historical odds ------------------------------------------------------------
+
+def convert_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return od.convert_odds(Tables(spark, tables_dir).american_odds)
+
+
+def _book_prices(t: Tables) -> DataFrame:
+    return od.resolve_book_prices(
+        lk.match_fighter_odds_rows(t.fights, t.fight_events, t.fighters, t.american_odds))
+
+
+def resolve_book_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _book_prices(Tables(spark, tables_dir))
+
+
+def split_priced_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Priced and rejected events; one reject line per rejected event goes to the reject log."""
+    t = Tables(spark, tables_dir)
+    split = od.split_priced_events(t.fight_events, t.fights, _book_prices(t)).cache()
+    od.reject_lines(t.fight_events, split).write.mode("append").text(run_dir(spark, "rejects"))
+    return split
+
+
+def union_fight_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return od.union_fight_books(t.fights, _book_prices(t))
+
+
+# --- polled odds feed --------------------------------------------------------------
+
+def pull_odds_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bouts referenced by each event; one record per event is appended to the reference log."""
+    t = Tables(spark, tables_dir)
+    refs = od.pull_odds_references(t.fight_events, t.odds_snapshots)
+    od.reference_records(refs).write.mode("append").json(run_dir(spark, "odds_references"))
+    return refs
+
+
+def _closing(t: Tables) -> DataFrame:
+    return od.pull_closing_odds(od.pull_odds_references(t.fight_events, t.odds_snapshots),
+                                t.odds_snapshots)
+
+
+def pull_closing_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closing lines per referenced bout; one record per event is appended to the closing log."""
+    t = Tables(spark, tables_dir)
+    closing = _closing(t)
+    od.closing_records(closing).write.mode("append").json(run_dir(spark, "closing_odds"))
+    return closing
+
+
+def book_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return od.book_margins(_closing(Tables(spark, tables_dir)))
+
+
+def closing_consensus_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return od.closing_consensus_probability(_closing(Tables(spark, tables_dir)))
+
+
+def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return od.approx_price_quantiles(Tables(spark, tables_dir).odds_snapshots)
+
+
+def approx_distinct_bouts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return od.approx_distinct_bouts_per_day(Tables(spark, tables_dir).odds_snapshots)
+
+
+def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return od.late_arrivals_report(Tables(spark, tables_dir).odds_snapshots)
