@@ -22,7 +22,8 @@ from cagestat.operators import rounds as rd
 from cagestat.operators import scorecards as sc
 from cagestat.operators import upsert
 from cagestat.operators import validate as va
-from cagestat.session import run_dir
+from cagestat.plans import styles as st
+from cagestat.session import run_dir, shared_dir
 from cagestat.sources.tables import Tables
 
 
@@ -310,3 +311,138 @@ def approx_distinct_bouts_per_day(spark: SparkSession, tables_dir: str) -> DataF
 
 def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return od.late_arrivals_report(Tables(spark, tables_dir).odds_snapshots)
+
+
+# --- fighter styles ------------------------------------------------------------------
+
+_FITTED: dict[tuple, tuple] = {}
+
+
+def _fingerprint(spark: SparkSession, tables_dir: str, names: list[str]) -> tuple:
+    """Sizes and modification times of the input tables, to key a fitted model."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        summary = fs.getContentSummary(path)
+        out.append((name, summary.getLength(), summary.getFileCount(),
+                    fs.getFileStatus(path).getModificationTime()))
+    return tuple(out)
+
+
+def _fitted(spark: SparkSession, tables_dir: str):
+    """The style model of these tables: fitted once per session and input, then reused.
+
+    Returns (model, projected fighters, model features, model folder).
+    """
+    key = (spark.sparkContext.applicationId, tables_dir,
+           _fingerprint(spark, tables_dir, ["round_results", "rounds", "fights"]))
+    if key not in _FITTED:
+        shared_dir(spark)
+        smf = select_model_features(spark, tables_dir).checkpoint(eager=True)
+        model, projected = st.fit_style_model(smf)
+        path = run_dir(spark, "style_model")
+        st.save_model(spark, model, path)
+        _FITTED[key] = (model, projected, smf, path)
+    return _FITTED[key]
+
+
+def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    smf = select_model_features(spark, tables_dir)
+    means, scales = st.fit_scaler(smf)
+    return st.standardize(smf, means, scales)
+
+
+def pca_explained_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model = _fitted(spark, tables_dir)[0]
+    return spark.createDataFrame(st.explained_variance(model.eigenvalues),
+                                 "component int, explained_ratio double, cumulative_ratio double")
+
+
+def pca_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _fitted(spark, tables_dir)[1]
+
+
+def assign_styles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model, projected, _, _ = _fitted(spark, tables_dir)
+    return st.assign(projected, model.centroids)
+
+
+def style_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model, projected, _, _ = _fitted(spark, tables_dir)
+    return st.membership(projected, model.centroids)
+
+
+def cluster_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.cluster_profiles(fighter_features(spark, tables_dir), assign_styles(spark, tables_dir))
+
+
+def cluster_distributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    smf = _fitted(spark, tables_dir)[2]
+    return st.cluster_distributions(smf, assign_styles(spark, tables_dir))
+
+
+def one_vs_rest_distributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    smf = _fitted(spark, tables_dir)[2]
+    return st.one_vs_rest_distributions(smf, assign_styles(spark, tables_dir))
+
+
+def membership_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.membership_summary(style_membership(spark, tables_dir))
+
+
+def membership_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.membership_histogram(style_membership(spark, tables_dir))
+
+
+def cluster_exemplars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model, projected, _, _ = _fitted(spark, tables_dir)
+    return st.cluster_exemplars(projected, model.centroids, Tables(spark, tables_dir).fighters)
+
+
+def membership_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Membership report; also written as a headered CSV sorted by last name.
+
+    The sort range-partitions the rows, so the part files in name order hold
+    the report in order without funnelling it through one task.
+    """
+    report = st.membership_report(style_membership(spark, tables_dir),
+                                  Tables(spark, tables_dir).fighters)
+    (report.orderBy(F.col("last_name").asc_nulls_last(), "fighter_id")
+     .write.option("header", True).csv(run_dir(spark, "membership_report")))
+    return report
+
+
+def label_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.label_matchups(Tables(spark, tables_dir).fights, assign_styles(spark, tables_dir))
+
+
+def style_matchup_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.style_matchup_matrix(label_matchups(spark, tables_dir))
+
+
+def variance_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    smf = select_model_features(spark, tables_dir)
+    return spark.createDataFrame(st.variance_inflation(smf), "feature string, vif double")
+
+
+def kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    std = standardize_features(spark, tables_dir)
+    return spark.createDataFrame(st.kmeans_sweep(std), "k int, inertia double, silhouette double")
+
+
+def score_new_fighters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload the saved style model and score every fighter without refitting."""
+    path = _fitted(spark, tables_dir)[3]
+    model = st.load_model(spark, path)
+    return st.score(model, select_model_features(spark, tables_dir)).select(
+        "fighter_id", "top_cluster", "top_share")
+
+
+def fighter_style_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole style pipeline: features, scaler, projection, k-means and shares."""
+    model, projected, _, _ = _fitted(spark, tables_dir)
+    shares = st.membership(projected, model.centroids)
+    return st.assign(projected, model.centroids).join(shares, "fighter_id")

@@ -50,9 +50,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of job ``name`` under the shared folder."""
-    base = shared_dir(spark)
-    path = os.path.join(base, name, uuid.uuid4().hex)
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, not yet existing folder for one run of job ``name`` under the shared folder."""
+    return os.path.join(shared_dir(spark), name, uuid.uuid4().hex)
