@@ -24,6 +24,7 @@ from cagestat.operators import upsert
 from cagestat.operators import validate as va
 from cagestat.plans import styles as st
 from cagestat.session import run_dir, shared_dir
+from cagestat.streaming import feeds
 from cagestat.sources.tables import Tables
 
 
@@ -446,3 +447,42 @@ def fighter_style_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, projected, _, _ = _fitted(spark, tables_dir)
     shares = st.membership(projected, model.centroids)
     return st.assign(projected, model.centroids).join(shares, "fighter_id")
+
+
+# --- streams -----------------------------------------------------------------------------
+
+def _odds_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.read_stream(spark, tables_dir, "odds_snapshots", feeds.ODDS_SCHEMA)
+
+
+def capture_live_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the odds feed into a durable log and return the log."""
+    out = run_dir(spark, "odds_log")
+    feeds.capture_live_odds(_odds_stream(spark, tables_dir), f"{out}/log", f"{out}/checkpoint")
+    return spark.read.schema(feeds.ODDS_SCHEMA).parquet(f"{out}/log")
+
+
+def dedup_odds_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the odds feed into a de-duplicated table and return it."""
+    out = run_dir(spark, "odds_dedup")
+    feeds.dedup_odds_stream(_odds_stream(spark, tables_dir), f"{out}/table", f"{out}/checkpoint")
+    return spark.read.schema(feeds.ODDS_SCHEMA).parquet(f"{out}/table")
+
+
+def odds_line_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = run_dir(spark, "odds_lines")
+    feeds.line_movement_batches(_odds_stream(spark, tables_dir), f"{out}/batches", f"{out}/checkpoint")
+    return feeds.line_movement_table(spark, f"{out}/batches")
+
+
+def odds_volume_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = run_dir(spark, "odds_volume")
+    feeds.volume_batches(_odds_stream(spark, tables_dir), f"{out}/batches", f"{out}/checkpoint")
+    return feeds.volume_table(spark, f"{out}/batches")
+
+
+def track_live_bouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = run_dir(spark, "bout_state")
+    stream = feeds.read_stream(spark, tables_dir, "bout_status", feeds.BOUT_STATUS_SCHEMA)
+    feeds.bout_state_batches(stream, f"{out}/batches", f"{out}/checkpoint")
+    return feeds.bout_state_table(spark, f"{out}/batches")
