@@ -486,3 +486,71 @@ def track_live_bouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = feeds.read_stream(spark, tables_dir, "bout_status", feeds.BOUT_STATUS_SCHEMA)
     feeds.bout_state_batches(stream, f"{out}/batches", f"{out}/checkpoint")
     return feeds.bout_state_table(spark, f"{out}/batches")
+
+
+# --- documents and ingestion jobs ------------------------------------------------------
+
+def assemble_fight_corners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per fight corner: biography, result, fight totals and per-round statistics."""
+    from cagestat.plans import documents
+    t = Tables(spark, tables_dir)
+    return documents.corner_records(t.fight_events, t.fights, t.rounds, t.round_results, t.fighters)
+
+
+def nest_event_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cagestat.plans import documents
+    t = Tables(spark, tables_dir)
+    return documents.nest_event_documents(t.fight_events, t.fights, t.rounds, t.round_results,
+                                          t.fighters, t.places)
+
+
+def ingest_event_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build every event document and write one JSON folder per event."""
+    from cagestat.plans import documents
+    docs = nest_event_documents(spark, tables_dir)
+    path = run_dir(spark, "event_documents")
+    documents.write_event_documents(docs, path)
+    return spark.read.schema(docs.schema).json(path)
+
+
+def nest_scorecard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cagestat.plans import documents
+    t = Tables(spark, tables_dir)
+    matched = lk.match_decision_events(t.decision_events, t.fight_events)
+    return documents.nest_scorecard_documents(sc.filter_valid_scorecards(t.judge_cards),
+                                              t.decision_events, matched)
+
+
+def ingest_scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate cards, fold names, match events and write one scorecard document per event."""
+    from cagestat.functions.text import fold_latin
+    from cagestat.plans import documents
+    t = Tables(spark, tables_dir)
+    valid = sc.filter_valid_scorecards(t.judge_cards).withColumns({
+        "judge_name": fold_latin(F.col("judge_name")), "fighter1": fold_latin(F.col("fighter1")),
+        "fighter2": fold_latin(F.col("fighter2"))})
+    matched = lk.match_decision_events(t.decision_events, t.fight_events)
+    docs = documents.nest_scorecard_documents(valid, t.decision_events, matched)
+    path = run_dir(spark, "scorecard_documents")
+    docs.write.mode("overwrite").json(path)
+    return spark.read.schema(docs.schema).json(path)
+
+
+def nest_odds_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cagestat.plans import documents
+    t = Tables(spark, tables_dir)
+    return documents.nest_odds_documents(t.fight_events, t.fights, t.fighters, _book_prices(t))
+
+
+def attach_historical_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match, price and nest historical odds per event; log events without usable odds."""
+    from cagestat.plans import documents
+    t = Tables(spark, tables_dir)
+    shared_dir(spark)
+    prices = _book_prices(t).checkpoint(eager=True)
+    docs = documents.nest_odds_documents(t.fight_events, t.fights, t.fighters, prices)
+    path = run_dir(spark, "odds_documents")
+    documents.write_event_documents(docs, f"{path}/documents")
+    split = od.split_priced_events(t.fight_events, t.fights, prices)
+    od.reject_lines(t.fight_events, split).write.mode("append").text(f"{path}/rejects")
+    return spark.read.schema(docs.schema).json(f"{path}/documents")
