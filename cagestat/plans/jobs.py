@@ -554,3 +554,11 @@ def attach_historical_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = od.split_priced_events(t.fight_events, t.fights, prices)
     od.reject_lines(t.fight_events, split).write.mode("append").text(f"{path}/rejects")
     return spark.read.schema(docs.schema).json(f"{path}/documents")
+
+
+# --- landed pages --------------------------------------------------------------------
+
+def scan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed pages tagged by kind (without the page text)."""
+    from cagestat.sources import pages as pg
+    return pg.scan_pages(Tables(spark, tables_dir).pages).drop("html")
