@@ -80,6 +80,15 @@ def _tokens(processed: Column) -> Column:
         F.filter(F.split(processed, " +"), lambda t: t != F.lit(""))))
 
 
+def token_set(text: Column) -> Column:
+    """The sorted distinct tokens of a text after fuzzy processing.
+
+    Compute it once per row before a join, then score pairs with
+    ``token_set_score_of``.
+    """
+    return _tokens(fuzzy_process(text))
+
+
 def _lcs_length(a: Column, b: Column) -> Column:
     """Longest common subsequence length of ``a`` and ``b`` from ``levenshtein``.
 
@@ -112,7 +121,11 @@ def token_set_score(left: Column, right: Column) -> Column:
     ``r = round_half_even(200 * lcs / (len + len))``; an empty side scores 0.
     Since ``i`` is a prefix of ``a`` and ``b``, ``lcs(i, a) = len(i)``.
     """
-    ta, tb = _tokens(fuzzy_process(left)), _tokens(fuzzy_process(right))
+    return token_set_score_of(token_set(left), token_set(right))
+
+
+def token_set_score_of(ta: Column, tb: Column) -> Column:
+    """``token_set_score`` of two precomputed token sets (see ``token_set``)."""
     inter = F.array_join(F.array_intersect(ta, tb), " ")
     a = F.trim(F.concat_ws(" ", inter, F.array_join(F.array_except(ta, tb), " ")))
     b = F.trim(F.concat_ws(" ", inter, F.array_join(F.array_except(tb, ta), " ")))

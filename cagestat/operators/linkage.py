@@ -5,7 +5,9 @@ text.  The date band (within one day) is turned into an equi-join: each
 left row is exploded into the three days it may match, and the join key is
 the day.  No cartesian product is formed; the only pairs scored are those
 sharing a day block.  Scores use the native token-set expression from
-``cagestat.functions.text``, and the best candidate per row is chosen with
+``cagestat.functions.text``; each row is tokenised once before the join, so
+a pair only pays for the set operations and the subsequence length.  The
+best candidate per row is chosen with
 ``max_by``, an aggregate that combines partially before the shuffle.
 """
 
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cagestat.functions.dates import parse_dmy, parse_iso
-from cagestat.functions.text import full_name, token_set_score
+from cagestat.functions.text import full_name, token_set, token_set_score_of
 from cagestat.operators.results import distinct_fights
 
 
@@ -42,12 +44,11 @@ def match_decision_events(decision_events: DataFrame, fight_events: DataFrame,
     whose location scores best; ties go to the later stats event."""
     cards = scorecard_events(decision_events)
     taking_part = cards.where(F.col("event_name").contains(name_marker) & F.col("card_date").isNotNull())
-    keyed = taking_part.select("event_url", "event_location",
+    keyed = taking_part.select("event_url", token_set(_location(F.col("event_location"))).alias("ta"),
                                F.explode(day_band(F.col("card_date"), tolerance)).alias("day"))
     stats = fight_events.select("event_id", F.col("event_date").alias("day"),
-                                F.col("event_location").alias("stats_location"))
-    pairs = keyed.join(stats, "day").withColumn(
-        "score", token_set_score(_location(F.col("event_location")), _location(F.col("stats_location"))))
+                                token_set(_location(F.col("event_location"))).alias("tb"))
+    pairs = keyed.join(stats, "day").withColumn("score", token_set_score_of(F.col("ta"), F.col("tb")))
     best = pairs.groupBy("event_url").agg(F.max_by(
         F.struct("event_id", "score"), F.struct("score", "day", "event_id")).alias("b"))
     return (cards.select("event_url").join(best, "event_url", "left")
@@ -62,12 +63,11 @@ def backfill_scorecard_event_ids(decision_events: DataFrame, fight_events: DataF
     when several pick one scorecard event, the earliest-dated stats event keeps it."""
     cards = scorecard_events(decision_events)
     dated = cards.where(F.col("card_date").isNotNull()).select(
-        "event_url", "list_pos", F.col("event_location").alias("card_location"),
+        "event_url", "list_pos", token_set(_location(F.col("event_location"))).alias("ta"),
         F.explode(day_band(F.col("card_date"), tolerance)).alias("day"))
     stats = fight_events.where(F.col("event_date") >= F.lit(since)).select(
-        "event_id", F.col("event_date").alias("day"), "event_location")
-    pairs = stats.join(dated, "day").withColumn(
-        "score", token_set_score(_location(F.col("card_location")), _location(F.col("event_location"))))
+        "event_id", F.col("event_date").alias("day"), token_set(_location(F.col("event_location"))).alias("tb"))
+    pairs = stats.join(dated, "day").withColumn("score", token_set_score_of(F.col("ta"), F.col("tb")))
     # Each stats event: best score, ties to the smaller list position.
     picks = pairs.groupBy("event_id").agg(F.max_by(
         F.struct("event_url", "score", F.col("day").alias("event_date")),
@@ -100,13 +100,14 @@ def match_fighter_odds_rows(fights: DataFrame, fight_events: DataFrame, fighters
     ``threshold``; carries all odds row columns for price resolution."""
     corners = (fight_corners(fights, fight_events, fighters)
                .where(F.col("event_date").isNotNull() & F.col("name").isNotNull())
-               .select("fight_id", "fighter_id", "event_date", "name").distinct())
+               .select("fight_id", "fighter_id", "event_date", "name").distinct()
+               .withColumn("_ta", token_set(F.lower(F.col("name")))))
     odds = american_odds.withColumn("_card_day", parse_iso(F.col("card_date"))) \
-        .where(F.col("_card_day").isNotNull())
+        .where(F.col("_card_day").isNotNull()).withColumn("_tb", token_set(F.lower(F.col("fighter"))))
     keyed = odds.withColumn("event_date", F.explode(day_band(F.col("_card_day"), tolerance)))
     pairs = corners.join(keyed, "event_date").withColumn(
-        "score", token_set_score(F.lower(F.col("name")), F.lower(F.col("fighter"))))
-    return pairs.where(F.col("score") >= threshold)
+        "score", token_set_score_of(F.col("_ta"), F.col("_tb")))
+    return pairs.where(F.col("score") >= threshold).drop("_ta", "_tb")
 
 
 def match_fighter_odds(fights: DataFrame, fight_events: DataFrame, fighters: DataFrame,

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -424,7 +425,7 @@ def variance_inflation(model_features: DataFrame, cols: list[str] | None = None)
 
 
 def kmeans_sweep(standardized: DataFrame, ks: range = range(2, 30), seed: int = SEED,
-                 cols: list[str] | None = None) -> list[tuple[int, float, float]]:
+                 cols: list[str] | None = None, parallel_fits: int = 4) -> list[tuple[int, float, float]]:
     """Inertia and silhouette (squared Euclidean, MLlib's evaluator) for each k."""
     cols = cols or MODEL_FEATURES
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(standardized).select("features")
@@ -433,10 +434,12 @@ def kmeans_sweep(standardized: DataFrame, ks: range = range(2, 30), seed: int =
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="prediction",
                                     distanceMeasure="squaredEuclidean")
     n_points = vec.distinct().count()
-    out = []
-    for k in ks:
-        if k >= n_points:
-            break
+
+    def fit(k: int) -> tuple[int, float, float]:
         model = KMeans(k=k, seed=seed, maxIter=100).fit(vec)
-        out.append((k, float(model.summary.trainingCost), float(evaluator.evaluate(model.transform(vec)))))
-    return out
+        return k, float(model.summary.trainingCost), float(evaluator.evaluate(model.transform(vec)))
+
+    # The fits are independent Spark jobs; submitting a few at once keeps the
+    # cluster busy while each fit waits on its small iterations.
+    with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
+        return list(pool.map(fit, [k for k in ks if k < n_points]))
