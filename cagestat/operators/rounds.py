@@ -242,25 +242,29 @@ def mirror_opponent_stats(round_results: DataFrame) -> DataFrame:
     """Give each round row its opponent's statistics as the ``*_taken``/``*_seen`` columns.
 
     Instead of a self-join, which would pair every row of a round with every
-    other, one aggregate per round keeps the statistics of the smallest and
-    the largest fighter id; a round with exactly two fighters then gives each
-    row the other's values.  The aggregate has one row per round, so a join
-    back on ``rd_id`` stays skew-safe under adaptive execution.
+    other, one aggregate per round keeps the number of rows and, per
+    statistic, the sum and the count of non-NULL values.  In a round with
+    exactly two fighters the opponent's value is then the sum less my own
+    (or the sum itself when mine is NULL), and NULL when the opponent's is
+    NULL.  The aggregate is a hash aggregate of fixed-width buffers, partial
+    before the shuffle, and has one row per round, so the join back on
+    ``rd_id`` stays skew-safe under adaptive execution.
     """
     rows = round_results.select("rd_id", "fighter_id", *OWN_STATS).dropDuplicates()
     per_round = rows.groupBy("rd_id").agg(
-        F.count_distinct("fighter_id").alias("_n"),
-        F.min("fighter_id").alias("_lo"),
-        *[F.min_by(c, "fighter_id").alias(f"_lo_{c}") for c in OWN_STATS],
-        *[F.max_by(c, "fighter_id").alias(f"_hi_{c}") for c in OWN_STATS])
-    joined = rows.select("rd_id", "fighter_id").join(per_round, "rd_id")
-    two = F.col("_n") == 2
-    is_lo = F.col("fighter_id") == F.col("_lo")
+        F.count(F.lit(1)).alias("_n"),
+        *[F.sum(c).alias(f"_s_{c}") for c in OWN_STATS],
+        *[F.count(c).alias(f"_c_{c}") for c in OWN_STATS])
+    joined = rows.join(per_round, "rd_id")
     own_of = {opp: own for own, opp in OPPONENT_OF.items()}
-    mirrored = [F.when(two, F.when(is_lo, F.col(f"_hi_{own_of[o]}"))
-                       .otherwise(F.col(f"_lo_{own_of[o]}"))).cast("int").alias(o)
-                for o in OPP_STATS]
-    return joined.select("rd_id", "fighter_id", *mirrored)
+
+    def other(c: str) -> Column:
+        mine, total, known = F.col(c), F.col(f"_s_{c}"), F.col(f"_c_{c}")
+        value = (F.when(mine.isNull() & (known == 1), total)
+                 .when(mine.isNotNull() & (known == 2), total - mine))
+        return F.when(F.col("_n") == 2, value).cast("int")
+
+    return joined.select("rd_id", "fighter_id", *[other(own_of[o]).alias(o) for o in OPP_STATS])
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests to
