@@ -29,8 +29,9 @@ def filter_events_by_date(fight_events: DataFrame, cutoff: datetime.date = DEFAU
 def latest_events(fight_events: DataFrame, as_of: datetime.date | None = None) -> DataFrame:
     """Every event held on the latest event day on or before ``as_of`` (today by default).
 
-    The latest day is a global maximum (a partial aggregate), then a
-    broadcast-free equi-join on the day picks the events of that day.
+    The latest day is a global maximum (a partial aggregate, one row), then
+    an equi-join on that day picks its events; the one-row side is the only
+    thing broadcast.
     """
     day = F.lit(as_of) if as_of is not None else F.current_date()
     past = fight_events.where(F.col("event_date") <= day).select(*EVENT_COLUMNS)
@@ -38,6 +39,11 @@ def latest_events(fight_events: DataFrame, as_of: datetime.date | None = None) -
     return past.join(last, "event_date").select(*EVENT_COLUMNS)
 
 
+def latest_decision_events(decision_events: DataFrame, n: int = 1) -> DataFrame:
+    """The ``n`` scorecard events listed first (the listing is newest first)."""
+    return decision_events.orderBy("list_pos").limit(n)
+
+
 def enrich_event_locations(fight_events: DataFrame, places: DataFrame) -> DataFrame:
     """Coordinates and elevation of each event from its location's first geocoder candidate.
 

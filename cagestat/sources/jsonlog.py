@@ -46,3 +46,18 @@ def odds_log_lines(objects: DataFrame) -> DataFrame:
         F.col("record.timestamp").alias("timestamp"), F.col("record.bout_id").alias("bout_id"),
         F.col("record.commence_time").alias("commence_time"), F.explode("record.lines").alias("l")) \
         .select("timestamp", "bout_id", "commence_time", "l.*")
+
+
+def scan_json_documents(spark: SparkSession, path: str, schema: StructType,
+                        one_array_per_file: bool = False) -> DataFrame:
+    """Nested documents written as JSON, read with a declared schema.
+
+    Documents written one per line (as the document jobs write them) are
+    read line by line; files that each hold one JSON array of documents are
+    read whole (``multiLine``) and the array is expanded to rows.
+    """
+    if not one_array_per_file:
+        return spark.read.schema(schema).json(path)
+    text = spark.read.option("wholetext", True).text(path)
+    docs = F.from_json("value", ArrayType(schema))
+    return text.select(F.explode(docs).alias("d")).select("d.*")

@@ -84,3 +84,25 @@ def test_cells_and_typing_of_a_small_page(spark):
     assert rs[(1, "Sig. str.")].round == 1 and rs[(1, "Sig. str.")].landed == 10
     bad = spark.createDataFrame([(8, "http://s.test/fight-details/z", None)], "page_id bigint, url string, html string")
     assert pg.extract_page_cells(bad).where(F.col("error").isNotNull()).count() == 0
+
+
+def test_json_documents_read_back_both_layouts(spark, sf001):
+    docs = jobs.nest_scorecard_documents(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="run-")
+    docs.write.json(os.path.join(folder, "lines"))
+    back = jsonlog.scan_json_documents(spark, os.path.join(folder, "lines"), docs.schema)
+    assert back.count() == docs.count()
+    # one file holding a JSON array of documents
+    rows = [r.j for r in docs.select(F.to_json(F.struct(*docs.columns)).alias("j")).collect()]
+    os.makedirs(os.path.join(folder, "array"))
+    with open(os.path.join(folder, "array", "docs.json"), "w") as fh:
+        fh.write("[\n" + ",\n".join(rows) + "\n]\n")
+    arr = jsonlog.scan_json_documents(spark, os.path.join(folder, "array"), docs.schema, one_array_per_file=True)
+    assert sorted(r.event_url for r in arr.collect()) == sorted(r.event_url for r in docs.collect())
+
+
+def test_latest_decision_event_is_first_listed(spark, sf001):
+    from cagestat.operators import events as ev
+    de = spark.read.parquet(os.path.join(sf001, "decision_events.parquet"))
+    top = ev.latest_decision_events(de).collect()
+    assert [r.list_pos for r in top] == [duck("SELECT min(list_pos) AS m FROM decision_events", sf001).m[0]]
