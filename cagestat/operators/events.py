@@ -122,3 +122,24 @@ SELECT url, kind,
   NULLIF(regexp_extract(url, CASE WHEN kind = 'event' THEN 'event-details/([A-Za-z0-9]+)'
                                   ELSE 'fight-details/([A-Za-z0-9]+)' END, 1), '') AS entity_id
 FROM u"""
+
+LATEST_EVENTS_SQL = """
+WITH past AS (SELECT event_id, event_name, event_date, event_location FROM fight_events
+              WHERE event_date <= current_date)
+SELECT * FROM past WHERE event_date = (SELECT max(event_date) FROM past)"""
+
+NORMALIZE_DATES_SQL = r"""
+WITH t AS (
+  SELECT 'decision_events' AS source, event_url AS ref, event_date AS raw FROM decision_events
+  UNION ALL SELECT 'american_odds', CAST(row_no AS VARCHAR), card_date FROM american_odds
+  UNION ALL SELECT 'fighters', fighter_id, dob FROM fighters),
+d AS (
+  SELECT source, ref, raw, trim(raw) AS x FROM t),
+p AS (
+  SELECT source, ref, raw, CAST(coalesce(
+    CASE WHEN regexp_matches(x, '^[A-Za-z]+ \d{1,2}, \d{4}$') THEN try_strptime(x, '%B %d, %Y') END,
+    CASE WHEN regexp_matches(x, '^[A-Za-z]{3} \d{1,2}, \d{4}$') THEN try_strptime(x, '%b %d, %Y') END,
+    CASE WHEN regexp_matches(x, '^\d{2}/\d{2}/\d{4}$') THEN try_strptime(x, '%d/%m/%Y') END,
+    CASE WHEN regexp_matches(x, '^\d{4}-\d{2}-\d{2}$') THEN try_strptime(x, '%Y-%m-%d') END) AS DATE) AS date
+  FROM d)
+SELECT source, ref, raw, date, strftime(date, '%Y-%m-%d') AS iso, strftime(date, '%d/%m/%Y') AS ddmmyyyy FROM p"""

@@ -245,3 +245,31 @@ SELECT e.event_id, e.event_date,
   {", ".join(f"CAST(coalesce(c.{k}, 0) AS BIGINT) AS {k}" for k in
              ["n_fights", "n_decision", "n_tko", "n_sub", "n_exclude", "n_title", "n_five_round"])}
 FROM fight_events e LEFT JOIN c ON c.event_id = e.event_id"""
+
+FIGHTER_RECORD_RECONCILE_SQL = r"""
+WITH b AS (
+  SELECT fighter_id, string_split(trim(replace(record, 'Record:', '')), '-') AS parts FROM fighters),
+p AS (SELECT *, list_transform(parts, lambda x: trim(regexp_replace(x, '\([^)]*\)', '', 'g'))) AS clean FROM b),
+r AS (
+  SELECT fighter_id, len(clean) = 3 AND list_bool_and(list_transform(clean, lambda x: regexp_matches(x, '^\d+$'))) AS ok,
+    clean FROM p),
+page AS (
+  SELECT fighter_id, CASE WHEN ok THEN CAST(clean[1] AS INTEGER) ELSE 0 END AS wins,
+    CASE WHEN ok THEN CAST(clean[2] AS INTEGER) ELSE 0 END AS losses,
+    CASE WHEN ok THEN CAST(clean[3] AS INTEGER) ELSE 0 END AS draws FROM r),
+df AS (SELECT DISTINCT fight_id, fighter_1_id, fighter_2_id, winner_id FROM fights),
+c AS (
+  SELECT fighter_1_id AS fighter_id, fighter_2_id AS opponent_id, winner_id FROM df
+  UNION ALL SELECT fighter_2_id, fighter_1_id, winner_id FROM df),
+counted AS (
+  SELECT fighter_id, count(*) FILTER (WHERE winner_id = fighter_id) AS c_wins,
+    count(*) FILTER (WHERE winner_id = opponent_id) AS c_losses,
+    count(*) FILTER (WHERE winner_id = 'Draw') AS c_draws,
+    count(*) FILTER (WHERE winner_id = 'NC') AS c_nc
+  FROM c GROUP BY fighter_id)
+SELECT p.fighter_id, p.wins, p.losses, p.draws,
+  CAST(coalesce(c.c_wins, 0) AS BIGINT) AS c_wins, CAST(coalesce(c.c_losses, 0) AS BIGINT) AS c_losses,
+  CAST(coalesce(c.c_draws, 0) AS BIGINT) AS c_draws, CAST(coalesce(c.c_nc, 0) AS BIGINT) AS c_nc,
+  coalesce(p.wins = coalesce(c.c_wins, 0) AND p.losses = coalesce(c.c_losses, 0)
+           AND p.draws = coalesce(c.c_draws, 0), false) AS matches
+FROM page p LEFT JOIN counted c ON c.fighter_id = p.fighter_id"""
