@@ -144,3 +144,83 @@ def quarantine_judge_cards(judge_cards: DataFrame) -> tuple[DataFrame, DataFrame
 # Reference SQL (DuckDB dialect) used by the tests.
 
 DISTINCT_DECISION_LINKS_SQL = "SELECT DISTINCT event_url, fight_url FROM judge_cards"
+
+_IS_INT = "coalesce(regexp_matches(trim({x}), '^[+-]?\\d+$'), false)"
+
+RANKED_CARDS_CTE = """
+cards AS (SELECT DISTINCT * FROM judge_cards),
+ranked AS (SELECT *, dense_rank() OVER (PARTITION BY fight_url ORDER BY table_no) AS position FROM cards),
+counted AS (SELECT *, max(position) OVER (PARTITION BY fight_url) AS n_tables FROM ranked)"""
+
+VALID_CARDS_CTE = RANKED_CARDS_CTE + f""",
+valid AS (
+  SELECT event_url, fight_url, position AS judge_no, judge_name, rounds,
+    CASE WHEN {_IS_INT.format(x='total_fighter1')} AND {_IS_INT.format(x='total_fighter2')}
+         THEN CAST(trim(total_fighter1) AS INTEGER) END AS t1,
+    CASE WHEN {_IS_INT.format(x='total_fighter1')} AND {_IS_INT.format(x='total_fighter2')}
+         THEN CAST(trim(total_fighter2) AS INTEGER) END AS t2
+  FROM counted WHERE n_tables >= 3 AND position <= 3 AND trim(coalesce(judge_name, '')) <> '')"""
+
+DECISION_TYPE_FROM_CARDS_SQL = f"""
+WITH {VALID_CARDS_CTE},
+picks AS (
+  SELECT fight_url, judge_no,
+    CASE WHEN t1 > t2 THEN 'fighter1' WHEN t1 < t2 THEN 'fighter2' ELSE 'even' END AS pick
+  FROM valid WHERE judge_no BETWEEN 1 AND 3 AND t1 IS NOT NULL),
+agg AS (
+  SELECT fight_url, count(DISTINCT judge_no) AS judges,
+    count(*) FILTER (WHERE pick = 'fighter1') AS f1, count(*) FILTER (WHERE pick = 'fighter2') AS f2,
+    count(*) FILTER (WHERE pick = 'even') AS ev
+  FROM picks GROUP BY fight_url),
+k AS (
+  SELECT fight_url, f1, f2,
+    CASE WHEN f1 = 3 OR f2 = 3 THEN 'unanimous'
+         WHEN (f1 = 2 AND f2 = 1) OR (f2 = 2 AND f1 = 1) THEN 'split'
+         WHEN (f1 = 2 OR f2 = 2) AND ev = 1 THEN 'majority' ELSE 'draw' END AS kind
+  FROM agg WHERE judges = 3)
+SELECT fight_url, kind,
+  CASE WHEN kind = 'draw' THEN NULL WHEN f1 > f2 THEN 'fighter1' ELSE 'fighter2' END AS winner_side
+FROM k"""
+
+JUDGE_AGREEMENT_SQL = f"""
+WITH {VALID_CARDS_CTE},
+s AS (SELECT fight_url, judge_no, judge_name, unnest(rounds) AS r FROM valid WHERE judge_no BETWEEN 1 AND 3),
+picks AS (
+  SELECT fight_url, judge_no, judge_name, r.round AS round,
+    CASE WHEN CAST(trim(r.fighter1) AS INTEGER) > CAST(trim(r.fighter2) AS INTEGER) THEN 'fighter1'
+         WHEN CAST(trim(r.fighter1) AS INTEGER) < CAST(trim(r.fighter2) AS INTEGER) THEN 'fighter2'
+         ELSE 'even' END AS pick
+  FROM s WHERE {_IS_INT.format(x='r.fighter1')} AND {_IS_INT.format(x='r.fighter2')}),
+per_round AS (
+  SELECT fight_url, round, count(DISTINCT judge_no) AS judges,
+    CASE WHEN count(*) FILTER (WHERE pick = 'fighter1') >= 2 THEN 'fighter1'
+         WHEN count(*) FILTER (WHERE pick = 'fighter2') >= 2 THEN 'fighter2'
+         WHEN count(*) FILTER (WHERE pick = 'even') >= 2 THEN 'even' END AS majority
+  FROM picks GROUP BY fight_url, round)
+SELECT p.judge_name, count(*) AS n_rounds, count(*) FILTER (WHERE p.pick = m.majority) AS n_agree,
+  count(*) FILTER (WHERE p.pick = m.majority) / count(*) AS agree_share
+FROM picks p JOIN per_round m ON m.fight_url = p.fight_url AND m.round = p.round
+WHERE m.judges = 3 AND m.majority IS NOT NULL
+GROUP BY p.judge_name"""
+
+_ALL_SCORES_INT = ("coalesce(list_bool_and(list_transform(rounds, lambda r: "
+                   + _IS_INT.format(x="r.fighter1") + " AND " + _IS_INT.format(x="r.fighter2") + ")), true)")
+
+VALIDATE_JUDGE_CARDS_SQL = f"""
+WITH {RANKED_CARDS_CTE},
+f AS (
+  SELECT *, {_ALL_SCORES_INT} AS scores_ok,
+    {_IS_INT.format(x='total_fighter1')} AND {_IS_INT.format(x='total_fighter2')} AS totals_ok
+  FROM counted),
+rules AS (
+  SELECT fight_url, table_no, 'few_tables' AS rule FROM f WHERE n_tables < 3
+  UNION SELECT fight_url, table_no, 'extra_table' FROM f WHERE position > 3
+  UNION SELECT fight_url, table_no, 'no_judge' FROM f WHERE trim(coalesce(judge_name, '')) = ''
+  UNION SELECT fight_url, table_no, 'bad_score' FROM f WHERE NOT scores_ok
+  UNION SELECT fight_url, table_no, 'bad_total' FROM f WHERE NOT totals_ok
+  UNION SELECT fight_url, table_no, 'total_mismatch' FROM f WHERE scores_ok AND totals_ok AND (
+    coalesce(list_sum(list_transform(rounds, lambda r: CAST(trim(r.fighter1) AS BIGINT))), 0)
+      <> CAST(trim(total_fighter1) AS BIGINT)
+    OR coalesce(list_sum(list_transform(rounds, lambda r: CAST(trim(r.fighter2) AS BIGINT))), 0)
+      <> CAST(trim(total_fighter2) AS BIGINT)))
+SELECT DISTINCT fight_url, table_no, rule FROM rules"""

@@ -5,6 +5,7 @@ import pytest
 from cagestat.operators import events as ev
 from cagestat.operators import fighters as fx
 from cagestat.operators import results as res
+from cagestat.operators import scorecards as sc
 from cagestat.plans import jobs
 from conftest import assert_same, duck
 
@@ -21,3 +22,16 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, sf):
     d = os.path.join(os.environ["TEST_DATA_DIR"], sf)
     assert_same(job(spark, d), duck(sql, d))
+
+CARD_CASES = [
+    (jobs.decision_type_from_cards, sc.DECISION_TYPE_FROM_CARDS_SQL),
+    (jobs.judge_agreement, sc.JUDGE_AGREEMENT_SQL),
+    (jobs.validate_judge_cards, sc.VALIDATE_JUDGE_CARDS_SQL),
+]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CARD_CASES, ids=[c[0].__name__ for c in CARD_CASES])
+def test_cards_match_reference_sql(spark, job, sql, sf):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], sf)
+    assert_same(job(spark, d), duck(sql, d))
