@@ -241,8 +241,8 @@ WITH b AS (SELECT bout_id, commence_time, min(snapshot_ts) AS first_seen FROM od
            GROUP BY bout_id, commence_time)
 SELECT e.event_id, e.event_date, b.bout_id, max(b.commence_time) AS commence_time
 FROM fight_events e JOIN b
-  ON CAST(b.commence_time AS DATE) BETWEEN e.event_date - 1 AND e.event_date + 1
- AND b.first_seen <= CAST(e.event_date AS TIMESTAMP) + INTERVAL 10 HOUR + INTERVAL 5 MINUTE
+  ON CAST(timezone('UTC', b.commence_time) AS DATE) BETWEEN e.event_date - 1 AND e.event_date + 1
+ AND timezone('UTC', b.first_seen) <= CAST(e.event_date AS TIMESTAMP) + INTERVAL 10 HOUR + INTERVAL 5 MINUTE
 GROUP BY e.event_id, e.event_date, b.bout_id"""
 
 PULL_CLOSING_ODDS_SQL = f"""
@@ -251,7 +251,7 @@ p AS (
   SELECT r.event_id, s.bout_id, s.book, s.market, s.name, s.price, s.point, s.snapshot_ts, s.ingested_at
   FROM odds_snapshots s JOIN refs r ON r.bout_id = s.bout_id
   WHERE s.market IN ('h2h', 'spreads') AND s.price IS NOT NULL AND NOT isnan(s.price)
-    AND s.snapshot_ts <= CAST(r.event_date AS TIMESTAMP)),
+    AND timezone('UTC', s.snapshot_ts) <= CAST(r.event_date AS TIMESTAMP)),
 l AS (SELECT *, max(snapshot_ts) OVER (PARTITION BY event_id, bout_id, book, market) AS last_ts FROM p),
 k AS (SELECT *, row_number() OVER (PARTITION BY event_id, bout_id, book, market, name
                                    ORDER BY ingested_at DESC, price DESC, point DESC NULLS LAST) AS rn
