@@ -9,7 +9,7 @@ are recognised by their URL marker.  Values stay text; the typing jobs
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cagestat.functions.dates import parse_date_text
@@ -108,3 +108,128 @@ def extract_fighter_bios(elements: DataFrame) -> DataFrame:
     return heads.join(pivot, "page_id", "left").select(
         ident.alias("fighter_id"), "name", F.nullif(F.col("nickname"), F.lit("")).alias("nickname"),
         "record", *BIO_LABELS.values())
+
+
+def extract_fight_corners(elements: DataFrame) -> DataFrame:
+    """Fight pages to one row per corner: result flag, name, fighter URL and nickname."""
+    f = elements.where(F.col("kind") == "fight")
+    status = f.where(F.coalesce(F.col("cls"), F.lit("")).contains("person-status")).select(
+        "page_id", "url", "seq", F.col("text").alias("result"))
+    links = f.where((F.col("tag") == "a") & F.col("href").contains("fighter-details/")
+                    & F.col("table_seq").isNull()).select(
+        "page_id", F.col("seq").alias("link_seq"), F.col("text").alias("name"), F.col("href").alias("fighter_url"))
+    nick = f.where(F.coalesce(F.col("cls"), F.lit("")).contains("person-title")).select(
+        "page_id", F.col("seq").alias("nick_seq"), F.col("text").alias("nickname"))
+    # within one person block the status, the link and the nickname follow each other
+    people = (status.withColumn("link_seq", F.col("seq") + 2).join(links, ["page_id", "link_seq"])
+              .withColumn("nick_seq", F.col("link_seq") + 1).join(nick, ["page_id", "nick_seq"], "left"))
+    corner = F.dense_rank().over(Window.partitionBy("page_id").orderBy("seq"))
+    return people.select(entity_id(F.col("url"), "fight-details/").alias("fight_id"), corner.alias("corner"),
+                         "result", "name", "fighter_url", F.nullif(F.col("nickname"), F.lit("")).alias("nickname"))
+
+
+def extract_fight_outcomes(elements: DataFrame) -> DataFrame:
+    """Fight pages to method, round, time and referee from the labelled details."""
+    f = elements.where(F.col("kind") == "fight")
+    items = labelled_items(f)
+    urls = f.select("page_id", "url").distinct()
+    pivot = items.groupBy("page_id").agg(*[
+        F.max(F.when(F.col("label") == k, F.col("value"))).alias(v)
+        for k, v in (("method", "method"), ("round", "round"), ("time", "time"), ("referee", "referee"))])
+    return urls.join(pivot, "page_id").select(
+        entity_id(F.col("url"), "fight-details/").alias("fight_id"), "method",
+        F.col("round").try_cast("int").alias("round"), "time", F.nullif(F.col("referee"), F.lit("")).alias("referee"))
+
+
+
+# --- judges' scorecard site -------------------------------------------------------------------
+
+def extract_decision_index(elements: DataFrame, first_year: int = 2000, last_year: int = 2025) -> DataFrame:
+    """Yearly decision listings to absolute scorecard event URLs, for years in range (inclusive)."""
+    f = elements.where(F.col("kind") == "decision_listing")
+    year = F.regexp_extract("url", r"/decisions/(\d{4})", 1).try_cast("int")
+    origin = F.regexp_extract("url", r"^(https?://[^/]+)", 1)
+    links = f.where((F.col("tag") == "a") & F.trim("href").startswith("event/")).select(
+        year.alias("year"), F.concat(origin, F.lit("/"), F.trim("href")).alias("event_url"))
+    return links.where(F.col("year").between(first_year, last_year)).distinct()
+
+
+def extract_decision_events(elements: DataFrame) -> DataFrame:
+    """Scorecard event pages to name (the heading), location (the other parts joined by ', ') and date."""
+    f = elements.where(F.col("kind") == "decision_event")
+    parts = f.where(F.coalesce(F.col("cls"), F.lit("")).contains("location-part")).groupBy("page_id").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("seq", "text"))), lambda x: x["text"]),
+                     ", ").alias("event_location"))
+    heads = f.groupBy("page_id", "url").agg(
+        _first_in_row(F.col("tag") == "h3", F.col("text")).alias("event_name"),
+        _first_in_row(F.coalesce(F.col("cls"), F.lit("")).contains("event-date"), F.col("text")).alias("event_date"))
+    return heads.join(parts, "page_id", "left").select(
+        F.col("url").alias("event_url"), "event_name", F.coalesce("event_location", F.lit("")).alias("event_location"),
+        "event_date")
+
+
+def extract_scorecards(elements: DataFrame) -> DataFrame:
+    """Decision pages to one row per judge table: judge, both names, round scores and totals (text)."""
+    f = elements.where(F.col("kind") == "decision")
+    names = f.where(F.coalesce(F.col("cls"), F.lit("")).contains("decision-top")).groupBy("page_id").agg(
+        F.sort_array(F.collect_list(F.struct("seq", "text"))).alias("n"))
+    tables = f.where(F.col("table_seq").isNotNull() & F.coalesce(F.col("cls"), F.lit("")).contains("judge-table"))
+    judge_tables = tables.where(F.col("tag") == "th").select("page_id", "table_seq", F.col("text").alias("judge"))
+    cells = f.where((F.col("tag") == "td") & F.col("row_seq").isNotNull() & F.col("table_seq").isNotNull())
+    rows = cells.groupBy("page_id", "table_seq", "row_seq").agg(
+        F.sort_array(F.collect_list(F.struct("seq", "text"))).alias("c"))
+    row = F.struct(F.col("c")[0]["text"].alias("round"), F.col("c")[1]["text"].alias("fighter1"),
+                   F.col("c")[2]["text"].alias("fighter2"))
+    per_table = rows.where(F.size("c") >= 3).groupBy("page_id", "table_seq").agg(
+        F.sort_array(F.collect_list(F.struct("row_seq", row.alias("r")))).alias("rs"))
+    body = F.filter("rs", lambda x: x["r"]["round"] != "Total")
+    total = F.filter("rs", lambda x: x["r"]["round"] == "Total")
+    out = judge_tables.join(per_table, ["page_id", "table_seq"], "left").join(names, "page_id", "left")
+    urls = f.select("page_id", "url").distinct()
+    table_no = F.dense_rank().over(Window.partitionBy("page_id").orderBy("table_seq"))
+    two = F.size("n") >= 2
+    return out.join(urls, "page_id").select(
+        F.col("url").alias("fight_url"), table_no.alias("table_no"),
+        F.nullif(F.col("judge"), F.lit("")).alias("judge_name"),
+        F.when(two, F.col("n")[0]["text"]).otherwise(F.lit("")).alias("fighter1"),
+        F.when(two, F.col("n")[1]["text"]).otherwise(F.lit("")).alias("fighter2"),
+        F.transform(body, lambda x: x["r"]).alias("rounds"),
+        F.coalesce(F.get(total, 0)["r"]["fighter1"], F.lit("-")).alias("total_fighter1"),
+        F.coalesce(F.get(total, 0)["r"]["fighter2"], F.lit("-")).alias("total_fighter2"))
+
+
+# --- broadcast card ------------------------------------------------------------------------------
+
+def extract_card_bouts(elements: DataFrame) -> DataFrame:
+    """Broadcast card snapshots to one row per bout: names, status text and winner mark (NULL if none)."""
+    f = elements.where(F.col("kind") == "card")
+    cls = F.coalesce(F.col("cls"), F.lit(""))
+    bout_no = F.regexp_extract("url", r"[?&]bout=(\d+)", 1).try_cast("int")
+    g = f.groupBy("page_id", "url").agg(
+        F.sort_array(F.collect_list(F.when(cls.contains("competitor"), F.struct("seq", "text")))).alias("n"),
+        _first_in_row(cls.contains("bout-status"), F.col("text")).alias("status"),
+        _first_in_row(cls.contains("victory"), F.col("text")).alias("victory_mark"))
+    return g.select(F.regexp_replace("url", r"\?.*$", "").alias("card_url"), bout_no.alias("bout_no"),
+                    F.regexp_extract("url", r"[?&]t=(\d+)", 1).try_cast("bigint").alias("fetched_us"),
+                    F.col("n")[0]["text"].alias("fighter1"), F.col("n")[1]["text"].alias("fighter2"),
+                    "status", F.nullif(F.col("victory_mark"), F.lit("")).alias("victory_mark"))
+
+
+def extract_card_stats(elements: DataFrame) -> DataFrame:
+    """Matchup items with exactly two values: label, left and right; a repeated label keeps the last."""
+    f = elements.where(F.col("kind") == "card")
+    cls = F.coalesce(F.col("cls"), F.lit(""))
+    items = f.where((F.col("tag") == "li") & cls.contains("stat")).select("page_id", "url", F.col("seq").alias("item"))
+    spans = f.where(F.col("tag") == "span").select("page_id", "seq", "text", "cls")
+    # the label and the two values are the item's next three elements
+    lab = spans.select("page_id", (F.col("seq") - 1).alias("item"), F.col("text").alias("label"))
+    left = spans.select("page_id", (F.col("seq") - 2).alias("item"), F.col("text").alias("left"))
+    right = spans.select("page_id", (F.col("seq") - 3).alias("item"), F.col("text").alias("right"))
+    stats = items.join(lab, ["page_id", "item"]).join(left, ["page_id", "item"]).join(right, ["page_id", "item"])
+    last = stats.groupBy("page_id", "url", "label").agg(
+        F.max_by(F.struct("left", "right"), "item").alias("v"))
+    return last.select(F.regexp_replace("url", r"\?.*$", "").alias("card_url"),
+                       F.regexp_extract("url", r"[?&]bout=(\d+)", 1).try_cast("int").alias("bout_no"),
+                       F.regexp_extract("url", r"[?&]t=(\d+)", 1).try_cast("bigint").alias("fetched_us"),
+                       "label", F.nullif(F.col("v.left"), F.lit("")).alias("left"),
+                       F.nullif(F.col("v.right"), F.lit("")).alias("right"))

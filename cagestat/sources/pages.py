@@ -23,6 +23,7 @@ PAGE_KINDS = [
     ("fight", "fight-details/"),
     ("fighter", "fighter-details/"),
     ("event_listing", "statistics/events"),
+    ("decision_listing", "/decisions/"),
     ("decision", "/decision/"),
     ("decision_event", "/event/"),
     ("card_listing", "/schedule/"),
