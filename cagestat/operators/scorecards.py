@@ -130,9 +130,12 @@ def validate_judge_cards(judge_cards: DataFrame) -> DataFrame:
     return broken.distinct()
 
 
-def quarantine_judge_cards(judge_cards: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split judge tables into valid ones and broken ones with their rules."""
-    broken = validate_judge_cards(judge_cards)
+def quarantine_judge_cards(judge_cards: DataFrame, broken: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split judge tables into valid ones and broken ones with their rules.
+
+    ``broken`` is the result of ``validate_judge_cards`` when already computed.
+    """
+    broken = broken if broken is not None else validate_judge_cards(judge_cards)
     keys = broken.select("fight_url", "table_no").distinct()
     clean = judge_cards.distinct().join(keys, ["fight_url", "table_no"], "left_anti")
     bad = judge_cards.distinct().join(

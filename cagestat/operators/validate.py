@@ -38,20 +38,28 @@ def round_rule_flags(round_results: DataFrame, rounds: DataFrame) -> DataFrame:
     return rows.withColumn("rules", F.filter(rules, lambda r: r.isNotNull()))
 
 
+def violations(flagged: DataFrame) -> DataFrame:
+    """One row per (round, fighter, rule) from flagged rows."""
+    return flagged.select("rd_id", "fighter_id", F.explode("rules").alias("rule")).distinct()
+
+
 def validate_round_results(round_results: DataFrame, rounds: DataFrame) -> DataFrame:
     """One row per (round, fighter, rule) broken by some statistics row."""
-    flagged = round_rule_flags(round_results, rounds)
-    return (flagged.select("rd_id", "fighter_id", F.explode("rules").alias("rule")).distinct())
+    return violations(round_rule_flags(round_results, rounds))
 
 
-def quarantine_round_results(round_results: DataFrame, rounds: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clean rows (one copy each) and broken rows with their rules."""
-    flagged = round_rule_flags(round_results, rounds)
+def quarantine(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean rows (one copy each) and broken rows with their rules, from flagged rows."""
     clean = flagged.where(F.size("rules") == 0).select(*ROUND_RESULT_COLUMNS)
     broken = flagged.where(F.size("rules") > 0).select(*ROUND_RESULT_COLUMNS, "copies", "rules")
     return clean, broken
 
 
+def quarantine_round_results(round_results: DataFrame, rounds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean rows (one copy each) and broken rows with their rules."""
+    return quarantine(round_rule_flags(round_results, rounds))
+
+
 # Reference SQL (DuckDB dialect) used by the tests.
 
 VALIDATE_ROUND_RESULTS_SQL = """

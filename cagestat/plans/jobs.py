@@ -23,7 +23,7 @@ from cagestat.operators import scorecards as sc
 from cagestat.operators import upsert
 from cagestat.operators import validate as va
 from cagestat.plans import styles as st
-from cagestat.session import run_dir, shared_dir
+from cagestat.session import materialize, run_dir
 from cagestat.streaming import feeds
 from cagestat.sources.tables import Tables
 
@@ -198,10 +198,11 @@ def validate_judge_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rules broken by each judge table; valid and broken tables are written apart."""
     cards = Tables(spark, tables_dir).judge_cards
     out = run_dir(spark, "judge_cards")
-    clean, broken = sc.quarantine_judge_cards(cards)
+    rules = materialize(sc.validate_judge_cards(cards))
+    clean, broken = sc.quarantine_judge_cards(cards, rules)
     clean.write.parquet(f"{out}/clean")
     broken.write.parquet(f"{out}/quarantine")
-    return sc.validate_judge_cards(cards)
+    return rules
 
 
 # --- round checks and broadcast card -----------------------------------------
@@ -210,10 +211,11 @@ def validate_round_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rules broken by each round row; clean rows and quarantined rows are written apart."""
     t = Tables(spark, tables_dir)
     out = run_dir(spark, "round_results")
-    clean, broken = va.quarantine_round_results(t.round_results, t.rounds)
+    flagged = materialize(va.round_rule_flags(t.round_results, t.rounds))
+    clean, broken = va.quarantine(flagged)
     clean.write.parquet(f"{out}/clean")
     broken.write.parquet(f"{out}/quarantine")
-    return va.validate_round_results(t.round_results, t.rounds)
+    return va.violations(flagged)
 
 
 def type_bout_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,7 +263,7 @@ def resolve_book_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_priced_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Priced and rejected events; one reject line per rejected event goes to the reject log."""
     t = Tables(spark, tables_dir)
-    split = od.split_priced_events(t.fight_events, t.fights, _book_prices(t)).cache()
+    split = materialize(od.split_priced_events(t.fight_events, t.fights, _book_prices(t)))
     od.reject_lines(t.fight_events, split).write.mode("append").text(run_dir(spark, "rejects"))
     return split
 
@@ -276,7 +278,7 @@ def union_fight_books(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pull_odds_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bouts referenced by each event; one record per event is appended to the reference log."""
     t = Tables(spark, tables_dir)
-    refs = od.pull_odds_references(t.fight_events, t.odds_snapshots)
+    refs = materialize(od.pull_odds_references(t.fight_events, t.odds_snapshots))
     od.reference_records(refs).write.mode("append").json(run_dir(spark, "odds_references"))
     return refs
 
@@ -289,7 +291,7 @@ def _closing(t: Tables) -> DataFrame:
 def pull_closing_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closing lines per referenced bout; one record per event is appended to the closing log."""
     t = Tables(spark, tables_dir)
-    closing = _closing(t)
+    closing = materialize(_closing(t))
     od.closing_records(closing).write.mode("append").json(run_dir(spark, "closing_odds"))
     return closing
 
@@ -341,8 +343,7 @@ def _fitted(spark: SparkSession, tables_dir: str):
     key = (spark.sparkContext.applicationId, tables_dir,
            _fingerprint(spark, tables_dir, ["round_results", "rounds", "fights"]))
     if key not in _FITTED:
-        shared_dir(spark)
-        smf = select_model_features(spark, tables_dir).checkpoint(eager=True)
+        smf = materialize(select_model_features(spark, tables_dir))
         model, projected = st.fit_style_model(smf)
         path = run_dir(spark, "style_model")
         st.save_model(spark, model, path)
@@ -546,8 +547,7 @@ def attach_historical_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match, price and nest historical odds per event; log events without usable odds."""
     from cagestat.plans import documents
     t = Tables(spark, tables_dir)
-    shared_dir(spark)
-    prices = _book_prices(t).checkpoint(eager=True)
+    prices = materialize(_book_prices(t))
     docs = documents.nest_odds_documents(t.fight_events, t.fights, t.fighters, prices)
     path = run_dir(spark, "odds_documents")
     documents.write_event_documents(docs, f"{path}/documents")

@@ -52,3 +52,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder for one run of job ``name`` under the shared folder."""
     return os.path.join(shared_dir(spark), name, uuid.uuid4().hex)
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one result feeds several outputs (a log and the returned
+    table, clean and quarantined rows), so it is not computed twice; the
+    reliable checkpoint survives the loss of the executors that made it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
