@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cagestat.functions.dates import parse_date_text, render_dmy, render_iso
-from cagestat.functions.text import fold_latin
+from cagestat.functions.text import SPECIAL_FOLDS, fold_latin
 
 EVENT_COLUMNS = ["event_id", "event_name", "event_date", "event_location"]
 
@@ -143,3 +143,12 @@ p AS (
     CASE WHEN regexp_matches(x, '^\d{4}-\d{2}-\d{2}$') THEN try_strptime(x, '%Y-%m-%d') END) AS DATE) AS date
   FROM d)
 SELECT source, ref, raw, date, strftime(date, '%Y-%m-%d') AS iso, strftime(date, '%d/%m/%Y') AS ddmmyyyy FROM p"""
+
+FOLD_NAMES_SQL = """
+WITH n AS (
+  SELECT first_name AS name FROM fighters UNION SELECT last_name FROM fighters
+  UNION SELECT judge_name FROM judge_cards UNION SELECT fighter1 FROM judge_cards
+  UNION SELECT fighter2 FROM judge_cards)
+SELECT name, strip_accents(""" + "".join("replace(" for _ in SPECIAL_FOLDS) + "name" + "".join(
+    f", '{k}', '{v}')" for k, v in SPECIAL_FOLDS.items()) + """) AS folded
+FROM n WHERE name IS NOT NULL"""

@@ -35,3 +35,9 @@ CARD_CASES = [
 def test_cards_match_reference_sql(spark, job, sql, sf):
     d = os.path.join(os.environ["TEST_DATA_DIR"], sf)
     assert_same(job(spark, d), duck(sql, d))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_fold_names_matches_reference_sql(spark, sf):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], sf)
+    assert_same(jobs.fold_names(spark, d), duck(ev.FOLD_NAMES_SQL, d))
