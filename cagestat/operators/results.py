@@ -273,3 +273,7 @@ SELECT p.fighter_id, p.wins, p.losses, p.draws,
   coalesce(p.wins = coalesce(c.c_wins, 0) AND p.losses = coalesce(c.c_losses, 0)
            AND p.draws = coalesce(c.c_draws, 0), false) AS matches
 FROM page p LEFT JOIN counted c ON c.fighter_id = p.fighter_id"""
+
+UPSERT_FIGHTS_SQL = """
+SELECT DISTINCT fight_id, event_id, weightclass, method, fighter_1_id, fighter_2_id, winner_id,
+  rds_sched, rd_ended, end_time FROM fights"""

@@ -275,3 +275,10 @@ def extract_links(elements: DataFrame, marker: str, cls: str | None = None) -> D
     if cls:
         a = a.where(F.array_contains(F.split(F.coalesce("cls", F.lit("")), " "), cls))
     return a.select("page_id", F.trim("href").alias("href"), "text", "seq")
+
+
+# Reference SQL (DuckDB dialect) of the scan job (kind tags, no page text).
+
+SCAN_PAGES_SQL = ("SELECT page_id, url, CASE "
+                  + " ".join(f"WHEN contains(url, '{marker}') THEN '{kind}'" for kind, marker in PAGE_KINDS)
+                  + " ELSE 'other' END AS kind, length(html) AS n_chars FROM pages")
