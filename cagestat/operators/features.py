@@ -47,7 +47,7 @@ def fighter_features(round_results: DataFrame, rounds: DataFrame, fights: DataFr
     totals = rd.career_totals_from_rows(rows)
     per_fighter = totals.select(
         "fighter_id",
-        *[rd._rate(s, t).alias(n) for n, s, t in rd.PER_MINUTE],
+        *[rd.rate_per_minute(s, t).alias(n) for n, s, t in rd.PER_MINUTE],
         *[F.try_divide(F.col(n), F.col(d)).alias(name) for name, n, d in rd.RATIOS])
     finish = results.finish_rates(fights).where(F.col("num_fights") >= min_fights)
     eligible = known.where(F.col("_valid_rounds") >= min_rounds).select("fighter_id")
@@ -114,8 +114,8 @@ vr AS (
   GROUP BY fighter_id),
 features AS (
   SELECT finish.*,
-    {rd._RATES_SQL},
-    {rd._RATIOS_SQL}
+    {rd.RATE_SQL_COLUMNS},
+    {rd.RATIO_SQL_COLUMNS}
   FROM finish JOIN career c ON c.fighter_id = finish.fighter_id
   JOIN vr ON vr.fighter_id = finish.fighter_id
   WHERE finish.num_fights >= 10 AND vr.n >= 15)"""

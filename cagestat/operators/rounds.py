@@ -125,7 +125,7 @@ def totals_by_round(round_results: DataFrame, rounds: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rounds"), *_sums(SUMMED))
 
 
-def _rate(num: str, den: str) -> Column:
+def rate_per_minute(num: str, den: str) -> Column:
     return F.try_divide(F.col(num), F.col(den)) * F.lit(60.0)
 
 
@@ -149,7 +149,7 @@ PER_MINUTE = [
 
 
 def per_minute_rates_from_totals(totals: DataFrame) -> DataFrame:
-    return totals.select("fighter_id", *[_rate(s, t).alias(n) for n, s, t in PER_MINUTE])
+    return totals.select("fighter_id", *[rate_per_minute(s, t).alias(n) for n, s, t in PER_MINUTE])
 
 
 def per_minute_rates(round_results: DataFrame, rounds: DataFrame) -> DataFrame:
@@ -312,21 +312,21 @@ career AS (
   {_SUMS_SQL}
   FROM round_rows GROUP BY fighter_id)"""
 
-_RATES_SQL = ",\n  ".join(
+RATE_SQL_COLUMNS = ",\n  ".join(
     f"CAST({s} AS DOUBLE) / NULLIF({t}, 0) * 60 AS {n}" for n, s, t in PER_MINUTE)
-_RATIOS_SQL = ",\n  ".join(
+RATIO_SQL_COLUMNS = ",\n  ".join(
     f"CAST({a} AS DOUBLE) / NULLIF({b}, 0) AS {n}" for n, a, b in RATIOS)
 
 PER_MINUTE_RATES_SQL = f"""
 WITH {CAREER_CTE}
 SELECT fighter_id,
-  {_RATES_SQL}
+  {RATE_SQL_COLUMNS}
 FROM career"""
 
 FIGHT_RATIOS_SQL = f"""
 WITH {CAREER_CTE}
 SELECT fighter_id,
-  {_RATIOS_SQL}
+  {RATIO_SQL_COLUMNS}
 FROM career"""
 
 PACE_METRICS_SQL = f"""
