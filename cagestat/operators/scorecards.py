@@ -1,15 +1,14 @@
 """Judges' scorecards: validation, valid cards, decision types and agreement.
 
 A fight's judge tables are few (three, sometimes two or four), but the jobs
-never collect a fight's tables into one group: the "first three tables"
-rule is a ``dense_rank`` over ``table_no`` within the fight, which Spark
-evaluates in a sorted window partition, and per-round comparisons are
-grouped by (fight, round).
+never collect or sort a fight's tables in one place: the "first three
+tables" rule comes from successive partial aggregates (see
+``ranked_tables``), and per-round comparisons are grouped by (fight, round).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INT = r"^[+-]?\d+$"
@@ -23,13 +22,32 @@ def _as_int(c: Column) -> Column:
     return F.when(_is_int(c), F.trim(c).try_cast("int"))
 
 
-def ranked_tables(judge_cards: DataFrame) -> DataFrame:
-    """Distinct judge tables with their position in the fight and the fight's table count."""
+def ranked_tables(judge_cards: DataFrame, first: int = 3) -> DataFrame:
+    """Distinct judge tables with their position in the fight and the fight's table count.
+
+    Only the first ``first`` positions matter, so instead of sorting every
+    fight's tables in one window partition, the smallest, second-smallest
+    and third-smallest table numbers come from successive partial
+    aggregates over the distinct (fight, table) pairs, each joined back
+    through a one-row-per-fight table.  A fight holding a large share of all
+    tables is then combined map-side like any other key.  Positions beyond
+    ``first`` are reported as ``first + 1``.
+    """
     cards = judge_cards.distinct()
-    by_fight = Window.partitionBy("fight_url")
-    ordered = by_fight.orderBy("table_no")
-    return (cards.withColumn("position", F.dense_rank().over(ordered))
-            .withColumn("n_tables", F.max("position").over(by_fight)))
+    pairs = cards.select("fight_url", "table_no").distinct()
+    ranks = pairs.groupBy("fight_url").agg(F.count(F.lit(1)).alias("n_tables"),
+                                           F.min("table_no").alias("t1"))
+    for k in range(2, first + 1):
+        prev = F.col(f"t{k - 1}")
+        nxt = (pairs.join(ranks.select("fight_url", prev.alias("_prev")), "fight_url")
+               .where(F.col("table_no") > F.col("_prev"))
+               .groupBy("fight_url").agg(F.min("table_no").alias(f"t{k}")))
+        ranks = ranks.join(nxt, "fight_url", "left")
+    position = F.lit(first + 1)
+    for k in range(first, 0, -1):
+        position = F.when(F.col("table_no") == F.col(f"t{k}"), F.lit(k)).otherwise(position)
+    out = cards.join(ranks, "fight_url").withColumn("position", position)
+    return out.drop(*[f"t{k}" for k in range(1, first + 1)])
 
 
 def filter_valid_scorecards(judge_cards: DataFrame) -> DataFrame:
