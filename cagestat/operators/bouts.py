@@ -71,7 +71,7 @@ def current_bout_state(bout_status: DataFrame) -> DataFrame:
         .select(*state_columns())
 
 
-# Reference SQL (DuckDB dialect) used by the tests.
+# The result of each job above stated in SQL (DuckDB dialect); the tests compare the jobs with it.
 
 TYPE_BOUT_STATUS_SQL = r"""
 WITH s AS (SELECT card_url, bout_no, fetched_at, trim(status) AS status FROM bout_status),

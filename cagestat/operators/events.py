@@ -102,7 +102,7 @@ def fold_names(fighters: DataFrame, judge_cards: DataFrame) -> DataFrame:
     return names.select("name", fold_latin(F.col("name")).alias("folded"))
 
 
-# Reference SQL (DuckDB dialect) used by the tests.
+# The result of each job above stated in SQL (DuckDB dialect); the tests compare the jobs with it.
 
 FILTER_EVENTS_BY_DATE_SQL = """
 SELECT event_id, event_name, event_date, event_location FROM fight_events

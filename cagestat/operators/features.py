@@ -104,7 +104,7 @@ def feature_correlations(features: DataFrame, columns: list[str] | None = None)
     return moments.select("feature_a", "feature_b", n.cast("bigint").alias("n"), r.alias("r"))
 
 
-# Reference SQL (DuckDB dialect) used by the tests.
+# The result of each job above stated in SQL (DuckDB dialect); the tests compare the jobs with it.
 
 FIGHTER_FEATURES_CTE = f"""{rd.CAREER_CTE},
 {results.FINISH_RATES_CTE.strip()},

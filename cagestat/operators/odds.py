@@ -215,7 +215,7 @@ def late_arrivals_report(odds_snapshots: DataFrame, late_after_s: int = 3600) ->
         F.max("d").alias("max_delay_s"))
 
 
-# Reference SQL (DuckDB dialect) used by the tests.
+# The result of each job above stated in SQL (DuckDB dialect); the tests compare the jobs with it.
 
 _CELLS_SQL = "\n  UNION ALL ".join(
     f"SELECT row_no, '{b}' AS book, {b} AS raw FROM american_odds" for b in AMERICAN_BOOKS)

@@ -156,7 +156,7 @@ def fighter_record_reconcile(bios: DataFrame, fights: DataFrame) -> DataFrame:
                          F.coalesce(matches, F.lit(False)).alias("matches"))
 
 
-# Reference SQL (DuckDB dialect) used by the tests.
+# The result of each job above stated in SQL (DuckDB dialect); the tests compare the jobs with it.
 
 DISTINCT_FIGHTS_CTE = """
 df AS (SELECT fight_id, any_value(event_id) AS event_id, any_value(weightclass) AS weightclass,

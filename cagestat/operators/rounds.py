@@ -267,8 +267,8 @@ def mirror_opponent_stats(round_results: DataFrame) -> DataFrame:
     return joined.select("rd_id", "fighter_id", *[other(own_of[o]).alias(o) for o in OPP_STATS])
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests to
-# check the jobs above.  Each statement states the job's result directly.
+# The results of the jobs above stated in SQL (DuckDB dialect) over the raw
+# tables; the tests compare each job with its statement.
 
 _Z = ", ".join(ROUND_RESULT_COLUMNS)
 

@@ -162,7 +162,7 @@ def quarantine_judge_cards(judge_cards: DataFrame, broken: DataFrame | None = No
     return clean, bad
 
 
-# Reference SQL (DuckDB dialect) used by the tests.
+# The result of each job above stated in SQL (DuckDB dialect); the tests compare the jobs with it.
 
 DISTINCT_DECISION_LINKS_SQL = "SELECT DISTINCT event_url, fight_url FROM judge_cards"
 

@@ -60,7 +60,7 @@ def quarantine_round_results(round_results: DataFrame, rounds: DataFrame) -> tup
     return quarantine(round_rule_flags(round_results, rounds))
 
 
-# Reference SQL (DuckDB dialect) used by the tests.
+# The result of each job above stated in SQL (DuckDB dialect); the tests compare the jobs with it.
 
 VALIDATE_ROUND_RESULTS_SQL = """
 WITH c AS (SELECT *, count(*) OVER (PARTITION BY """ + ", ".join(ROUND_RESULT_COLUMNS) + """) AS copies

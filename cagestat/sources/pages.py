@@ -277,7 +277,7 @@ def extract_links(elements: DataFrame, marker: str, cls: str | None = None) -> D
     return a.select("page_id", F.trim("href").alias("href"), "text", "seq")
 
 
-# Reference SQL (DuckDB dialect) of the scan job (kind tags, no page text).
+# The scan job stated in SQL (DuckDB dialect): kind tags, no page text.
 
 SCAN_PAGES_SQL = ("SELECT page_id, url, CASE "
                   + " ".join(f"WHEN contains(url, '{marker}') THEN '{kind}'" for kind, marker in PAGE_KINDS)

@@ -109,7 +109,7 @@ def test_match_fighter_odds_brute_force(spark, sf):
     assert got == expected
 
 
-def test_approximate_aggregates_within_contract(spark, sf001):
+def test_approximate_aggregates_within_tolerance(spark, sf001):
     exact = duck("""SELECT book, CAST(snapshot_ts AS DATE) AS day, count(*) AS n,
                     count(DISTINCT bout_id) AS b FROM odds_snapshots GROUP BY 1, 2""", sf001)
     got = jobs.approx_distinct_bouts_per_day(spark, sf001).toPandas()
