@@ -25,7 +25,7 @@ from cagestat.operators import upsert
 from cagestat.operators import validate as va
 from cagestat.plans import documents
 from cagestat.plans import styles as st
-from cagestat.session import materialize, run_dir
+from cagestat.session import log_dir, materialize, run_dir
 from cagestat.sources import pages as pg
 from cagestat.sources.tables import Tables
 from cagestat.streaming import feeds
@@ -235,7 +235,7 @@ def match_decision_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_scorecard_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match recent stats events to scorecard events and rewrite the scorecard documents."""
     t = Tables(spark, tables_dir)
-    matched = lk.backfill_scorecard_event_ids(t.decision_events, t.fight_events)
+    matched = materialize(lk.backfill_scorecard_event_ids(t.decision_events, t.fight_events))
     docs = documents.nest_scorecard_documents(
         sc.filter_valid_scorecards(t.judge_cards), t.decision_events, matched)
     docs.write.mode("overwrite").json(run_dir(spark, "scorecard_documents"))
@@ -266,7 +266,7 @@ def split_priced_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Priced and rejected events; one reject line per rejected event goes to the reject log."""
     t = Tables(spark, tables_dir)
     split = materialize(od.split_priced_events(t.fight_events, t.fights, _book_prices(t)))
-    od.reject_lines(t.fight_events, split).write.mode("append").text(run_dir(spark, "rejects"))
+    od.reject_lines(t.fight_events, split).write.mode("append").text(log_dir(spark, "rejects"))
     return split
 
 
@@ -281,7 +281,7 @@ def pull_odds_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bouts referenced by each event; one record per event is appended to the reference log."""
     t = Tables(spark, tables_dir)
     refs = materialize(od.pull_odds_references(t.fight_events, t.odds_snapshots))
-    od.reference_records(refs).write.mode("append").json(run_dir(spark, "odds_references"))
+    od.reference_records(refs).write.mode("append").json(log_dir(spark, "odds_references"))
     return refs
 
 
@@ -294,7 +294,7 @@ def pull_closing_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closing lines per referenced bout; one record per event is appended to the closing log."""
     t = Tables(spark, tables_dir)
     closing = materialize(_closing(t))
-    od.closing_records(closing).write.mode("append").json(run_dir(spark, "closing_odds"))
+    od.closing_records(closing).write.mode("append").json(log_dir(spark, "closing_odds"))
     return closing
 
 
@@ -546,7 +546,7 @@ def attach_historical_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_dir(spark, "odds_documents")
     documents.write_event_documents(docs, f"{path}/documents")
     split = od.split_priced_events(t.fight_events, t.fights, prices)
-    od.reject_lines(t.fight_events, split).write.mode("append").text(f"{path}/rejects")
+    od.reject_lines(t.fight_events, split).write.mode("append").text(log_dir(spark, "rejects"))
     return spark.read.schema(docs.schema).json(f"{path}/documents")
 
 

@@ -54,6 +54,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), name, uuid.uuid4().hex)
 
 
+def log_dir(spark: SparkSession, name: str) -> str:
+    """The stable folder of append-only log ``name``; every run appends to it."""
+    return os.path.join(shared_dir(spark), "logs", name)
+
+
 def materialize(df):
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
