@@ -148,3 +148,49 @@ def test_feature_correlations_match_pandas(spark, sf01):
         assert r.n == len(pair)
         if len(pair) >= 2 and pair[r.feature_a].std() > 0 and pair[r.feature_b].std() > 0:
             assert math.isclose(r.r, pair[r.feature_a].corr(pair[r.feature_b]), abs_tol=1e-9)
+
+
+def test_kmeans_sweep_ranges(spark, sf01):
+    rows = jobs.kmeans_sweep(spark, sf01).collect()
+    assert [r.k for r in rows] == list(range(2, 30))
+    assert all(r.inertia >= 0 and -1 <= r.silhouette <= 1 for r in rows)
+
+
+def test_cluster_profiles_match_pandas(spark, sf01):
+    feats = duck(feat.FIGHTER_FEATURES_SQL, sf01)
+    cl = jobs.assign_styles(spark, sf01).toPandas()
+    data = feats.merge(cl, on="fighter_id")
+    got = jobs.cluster_profiles(spark, sf01).toPandas()
+    assert len(got) == 10 * len(feat.FEATURE_COLUMNS)
+    for r in got.sample(60, random_state=2).itertuples():
+        v = data.loc[data.cluster == r.cluster, r.feature].astype(float).replace([np.inf, -np.inf], np.nan).dropna()
+        assert r.n_fighters == (data.cluster == r.cluster).sum()
+        assert (len(v) == 0 and pd.isna(r.mean_value)) or math.isclose(r.mean_value, v.mean(), rel_tol=1e-9)
+
+
+def test_cluster_exemplars_are_nearest(spark, sf01):
+    proj = jobs.pca_project(spark, sf01).toPandas().set_index("fighter_id")
+    cl = jobs.assign_styles(spark, sf01).toPandas().set_index("fighter_id")["cluster"]
+    pts = proj[[f"pc{k + 1}" for k in range(10)]]
+    cents = {c: pts.loc[cl[cl == c].index].mean().to_numpy() for c in range(10)}
+    got = jobs.cluster_exemplars(spark, sf01).toPandas()
+    for c in range(10):
+        d = np.sqrt(((pts.to_numpy() - cents[c]) ** 2).sum(axis=1))
+        order = sorted(zip(d, pts.index))[:10]
+        mine = got[got.cluster == c].sort_values("rank")
+        assert list(mine.fighter_id) == [f for _, f in order]
+        assert np.allclose(mine.distance, [x for x, _ in order])
+
+
+def test_label_matchups_match_pandas(spark, sf01):
+    cl = jobs.assign_styles(spark, sf01).toPandas().set_index("fighter_id")["cluster"].to_dict()
+    fights = duck("SELECT DISTINCT fight_id, fighter_1_id, fighter_2_id, winner_id, method FROM fights", sf01)
+    expected = set()
+    for f in fights.itertuples():
+        if f.winner_id not in (f.fighter_1_id, f.fighter_2_id):
+            continue
+        loser = f.fighter_2_id if f.winner_id == f.fighter_1_id else f.fighter_1_id
+        if f.winner_id in cl and loser in cl:
+            expected.add((f.fight_id, f.winner_id, loser, cl[f.winner_id], cl[loser], f.method))
+    got = {tuple(r) for r in jobs.label_matchups(spark, sf01).collect()}
+    assert got == expected
