@@ -130,3 +130,26 @@ def test_approximate_aggregates_within_tolerance(spark, sf001):
             target = math.ceil(qq * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9
+
+
+def test_split_and_union_agree_with_resolved_prices(spark, sf001):
+    prices = jobs.resolve_book_prices(spark, sf001).toPandas()
+    fights = duck("SELECT DISTINCT fight_id, event_id, fighter_1_id, fighter_2_id FROM fights", sf001)
+    events = duck("SELECT event_id FROM fight_events", sf001)
+    priced = set(prices.fight_id)
+    split = {r.event_id: (r.n_fights, r.n_priced, r.status) for r in jobs.split_priced_events(spark, sf001).collect()}
+    for e in events.event_id:
+        f = fights[fights.event_id == e]
+        n_priced = int(f.fight_id.isin(priced).sum())
+        assert split[e] == (len(f), n_priced, "priced" if n_priced else "rejected")
+    books = jobs.union_fight_books(spark, sf001).toPandas()
+    by_fight = fights.set_index("fight_id")
+    for r in books[books.book != "novig_mean"].itertuples():
+        f1, f2 = by_fight.loc[r.fight_id, "fighter_1_id"], by_fight.loc[r.fight_id, "fighter_2_id"]
+        q = prices[(prices.fight_id == r.fight_id) & (prices.book == r.book)].set_index("fighter_id").price
+        assert (pd.isna(r.price_1) and f1 not in q.index) or math.isclose(r.price_1, q[f1])
+        assert (pd.isna(r.price_2) and f2 not in q.index) or math.isclose(r.price_2, q[f2])
+    for r in books[books.book == "novig_mean"].itertuples():
+        both = books[(books.fight_id == r.fight_id) & (books.book != "novig_mean")].dropna(subset=["price_1", "price_2"])
+        over = 1 / both.price_1 + 1 / both.price_2
+        assert math.isclose(r.price_1, 1 / ((1 / both.price_1) / over).mean())
