@@ -34,67 +34,81 @@ from cagestat.streaming import feeds
 # --- round statistics ------------------------------------------------------
 
 def career_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum every round statistic per fighter over all valid rounds, and count them."""
     t = Tables(spark, tables_dir)
     return rd.career_totals(t.round_results, t.rounds)
 
 
 def derive_round_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid round row: significant-strike totals by target and the time bases."""
     t = Tables(spark, tables_dir)
     return rd.derive_round_columns(t.round_results, t.rounds)
 
 
 def totals_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The career sums split by round number (rows without a round number drop)."""
     t = Tables(spark, tables_dir)
     return rd.totals_by_round(t.round_results, t.rounds)
 
 
 def per_minute_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fourteen per-minute rates per fighter from career sums."""
     t = Tables(spark, tables_dir)
     return rd.per_minute_rates(t.round_results, t.rounds)
 
 
 def fight_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty-three career ratios per fighter (ratios of sums, NULL on a zero denominator)."""
     t = Tables(spark, tables_dir)
     return rd.fight_ratios(t.round_results, t.rounds)
 
 
 def pace_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late-versus-early ratios of control rate and significant-strike rate."""
     t = Tables(spark, tables_dir)
     return rd.pace_metrics(t.round_results, t.rounds, t.fights)
 
 
 def attach_round_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct round statistics row with its fight, round number, length and schedule."""
     t = Tables(spark, tables_dir)
     return rd.attach_round_context(t.round_results, t.rounds, t.fights)
 
 
 def mirror_opponent_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give each round row its opponent's statistics as the ``*_taken``/``*_seen`` columns."""
     return rd.mirror_opponent_stats(Tables(spark, tables_dir).round_results)
 
 
 # --- fight results ---------------------------------------------------------
 
 def fights_by_fighter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per fighter per fight: corner 1 and corner 2 with the opponent."""
     return res.fights_by_fighter(Tables(spark, tables_dir).fights)
 
 
 def classify_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fighter's fight labelled win/loss/draw with its method class."""
     return res.classify_results(Tables(spark, tables_dir).fights)
 
 
 def result_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero-filled counts of each fighter's kept fights by result and method class."""
     return res.result_counts(Tables(spark, tables_dir).fights)
 
 
 def finish_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counted fights and the win and loss rates by method, plus finish rates."""
     return res.finish_rates(Tables(spark, tables_dir).fights)
 
 
 def most_active_fighters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``n`` fighters with the most counted fights (ties: smaller id first)."""
     return res.most_active_fighters(Tables(spark, tables_dir).fights)
 
 
 def event_card_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event: fights, decisions, stoppages, submissions, excluded, title and five-round fights."""
     t = Tables(spark, tables_dir)
     return res.event_card_summary(t.fight_events, t.fights)
 
@@ -102,25 +116,30 @@ def event_card_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- features --------------------------------------------------------------
 
 def fighter_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finish rates, per-minute rates and ratios of experienced fighters."""
     t = Tables(spark, tables_dir)
     return feat.fighter_features(t.round_results, t.rounds, t.fights)
 
 
 def select_model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fourteen clustering features with missing or infinite values set to zero."""
     return feat.select_model_features(fighter_features(spark, tables_dir))
 
 
 def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of feature columns, before any fill."""
     return feat.feature_correlations(fighter_features(spark, tables_dir))
 
 
 # --- fighters --------------------------------------------------------------
 
 def normalize_fighter_bios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type the fighter page text: measures, stance, birth date, record and rates."""
     return fx.normalize_fighter_bios(Tables(spark, tables_dir).fighters)
 
 
 def fighter_record_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page record (wins, losses, draws) against the counts from the fight table."""
     t = Tables(spark, tables_dir)
     return res.fighter_record_reconcile(fx.normalize_fighter_bios(t.fighters), t.fights)
 
@@ -152,29 +171,35 @@ def upsert_fights(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- events, dates and names ------------------------------------------------
 
 def filter_events_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events dated on or before ``cutoff`` or on or after ``recent_from``; undated ones drop."""
     return ev.filter_events_by_date(Tables(spark, tables_dir).fight_events)
 
 
 def latest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event held on the latest event day on or before ``as_of`` (today by default)."""
     return ev.latest_events(Tables(spark, tables_dir).fight_events)
 
 
 def enrich_event_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates and elevation of each event from its location's first geocoder candidate."""
     t = Tables(spark, tables_dir)
     return ev.enrich_event_locations(t.fight_events, t.places)
 
 
 def derive_entity_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event ids from event URLs and fight ids from fight URLs."""
     t = Tables(spark, tables_dir)
     return ev.derive_entity_keys(t.fight_events, t.fights)
 
 
 def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All source date texts as dates, with ISO and dd/mm/yyyy renderings."""
     t = Tables(spark, tables_dir)
     return ev.normalize_dates(t.decision_events, t.american_odds, t.fighters)
 
 
 def fold_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct fighter and judge name with its ASCII transliteration."""
     t = Tables(spark, tables_dir)
     return ev.fold_names(t.fighters, t.judge_cards)
 
@@ -182,18 +207,22 @@ def fold_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- scorecards --------------------------------------------------------------
 
 def filter_valid_scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid judge cards: fights with 3+ tables, first three tables, named judges, integer scores."""
     return sc.filter_valid_scorecards(Tables(spark, tables_dir).judge_cards)
 
 
 def distinct_decision_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct decision page links of each scorecard event."""
     return sc.distinct_decision_links(Tables(spark, tables_dir).judge_cards)
 
 
 def decision_type_from_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unanimous, split or majority decision, or draw, from three valid judges' totals."""
     return sc.decision_type_from_cards(filter_valid_scorecards(spark, tables_dir))
 
 
 def judge_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each judge's round pick agrees with the majority of the three judges."""
     return sc.judge_agreement(filter_valid_scorecards(spark, tables_dir))
 
 
@@ -222,12 +251,14 @@ def validate_round_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def type_bout_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phase, method, round, clock and elapsed fight seconds of every status poll."""
     return bouts.type_bout_status(Tables(spark, tables_dir).bout_status)
 
 
 # --- linkage -----------------------------------------------------------------
 
 def match_decision_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each UFC scorecard event with the stats event within a day whose location scores best."""
     t = Tables(spark, tables_dir)
     return lk.match_decision_events(t.decision_events, t.fight_events)
 
@@ -243,6 +274,7 @@ def backfill_scorecard_event_ids(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def match_fighter_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Historical odds rows of every fight corner: one row per matching (fight, fighter, row)."""
     t = Tables(spark, tables_dir)
     return lk.match_fighter_odds(t.fights, t.fight_events, t.fighters, t.american_odds)
 
@@ -250,6 +282,7 @@ def match_fighter_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- historical odds ------------------------------------------------------------
 
 def convert_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per odds row and book column: the raw cell and its decimal odds."""
     return od.convert_odds(Tables(spark, tables_dir).american_odds)
 
 
@@ -259,6 +292,7 @@ def _book_prices(t: Tables) -> DataFrame:
 
 
 def resolve_book_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One decimal price per fight corner and book: the valid cell of the latest matching odds row."""
     return _book_prices(Tables(spark, tables_dir))
 
 
@@ -271,6 +305,7 @@ def split_priced_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_fight_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per priced fight, every book quoting either corner, plus a no-vig mean book."""
     t = Tables(spark, tables_dir)
     return od.union_fight_books(t.fights, _book_prices(t))
 
@@ -299,22 +334,27 @@ def pull_closing_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def book_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Margin of each book's closing winner market per bout: 1/p1 + 1/p2 - 1."""
     return od.book_margins(_closing(Tables(spark, tables_dir)))
 
 
 def closing_consensus_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Margin-free closing win probability of each name, averaged over two-way books."""
     return od.closing_consensus_probability(_closing(Tables(spark, tables_dir)))
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate deciles and quartiles of valid prices per book and market."""
     return od.approx_price_quantiles(Tables(spark, tables_dir).odds_snapshots)
 
 
 def approx_distinct_bouts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and approximate distinct bouts per book and UTC day (HyperLogLog++ sketches)."""
     return od.approx_distinct_bouts_per_day(Tables(spark, tables_dir).odds_snapshots)
 
 
 def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per book: rows, rows arriving more than ``late_after_s`` after their poll, worst delay."""
     return od.late_arrivals_report(Tables(spark, tables_dir).odds_snapshots)
 
 
@@ -354,54 +394,65 @@ def _fitted(spark: SparkSession, tables_dir: str):
 
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Centre each column on its mean and divide by its deviation."""
     smf = select_model_features(spark, tables_dir)
     means, scales = st.fit_scaler(smf)
     return st.standardize(smf, means, scales)
 
 
 def pca_explained_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of variance explained by each principal component, and the running total."""
     model = _fitted(spark, tables_dir)[0]
     return spark.createDataFrame(st.explained_variance(model.eigenvalues),
                                  "component int, explained_ratio double, cumulative_ratio double")
 
 
 def pca_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates of each experienced fighter on the first ten principal components."""
     return _fitted(spark, tables_dir)[1]
 
 
 def assign_styles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The style cluster of each experienced fighter (k-means, k = 10, seed 13); the model is saved."""
     model, projected, _, _ = _fitted(spark, tables_dir)
     return st.assign(projected, model.centroids)
 
 
 def style_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Soft membership: ``s_c = 1 - d_c / max(d)``, ``share_c = s_c / sum(s)``."""
     model, projected, _, _ = _fitted(spark, tables_dir)
     return st.membership(projected, model.centroids)
 
 
 def cluster_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cluster and feature: mean of finite values, and the cluster's size."""
     return st.cluster_profiles(fighter_features(spark, tables_dir), assign_styles(spark, tables_dir))
 
 
 def cluster_distributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot statistics of each clustering feature within each style cluster."""
     smf = _fitted(spark, tables_dir)[2]
     return st.cluster_distributions(smf, assign_styles(spark, tables_dir))
 
 
 def one_vs_rest_distributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box statistics of each cluster ('IN') against all other clustered fighters ('REST')."""
     smf = _fitted(spark, tables_dir)[2]
     return st.one_vs_rest_distributions(smf, assign_styles(spark, tables_dir))
 
 
 def membership_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """count, mean, sample deviation, min, quartiles and max of each style's share."""
     return st.membership_summary(style_membership(spark, tables_dir))
 
 
 def membership_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal-width histogram of the top share, all bins listed."""
     return st.membership_histogram(style_membership(spark, tables_dir))
 
 
 def cluster_exemplars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``top`` fighters nearest each centroid, drawn from all projected fighters."""
     model, projected, _, _ = _fitted(spark, tables_dir)
     return st.cluster_exemplars(projected, model.centroids, Tables(spark, tables_dir).fighters)
 
@@ -420,19 +471,23 @@ def membership_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Winner and loser styles of decided fights between two clustered fighters."""
     return st.label_matchups(Tables(spark, tables_dir).fights, assign_styles(spark, tables_dir))
 
 
 def style_matchup_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wins, meetings and win share for each ordered pair of clusters."""
     return st.style_matchup_matrix(label_matchups(spark, tables_dir))
 
 
 def variance_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """VIF of each feature regressed on the others with an intercept (least squares)."""
     smf = select_model_features(spark, tables_dir)
     return spark.createDataFrame(st.variance_inflation(smf), "feature string, vif double")
 
 
 def kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inertia and silhouette (squared Euclidean, MLlib's evaluator) for each k."""
     std = standardize_features(spark, tables_dir)
     return spark.createDataFrame(st.kmeans_sweep(std), "k int, inertia double, silhouette double")
 
@@ -473,18 +528,21 @@ def dedup_odds_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def odds_line_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening and latest price per bout, book, market and outcome from the batch log."""
     out = run_dir(spark, "odds_lines")
     feeds.line_movement_batches(_odds_stream(spark, tables_dir), f"{out}/batches", f"{out}/checkpoint")
     return feeds.line_movement_table(spark, f"{out}/batches")
 
 
 def odds_volume_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct bouts and valid prices per book and one-minute window."""
     out = run_dir(spark, "odds_volume")
     feeds.volume_batches(_odds_stream(spark, tables_dir), f"{out}/batches", f"{out}/checkpoint")
     return feeds.volume_table(spark, f"{out}/batches")
 
 
 def track_live_bouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state per bout from the update log (the newest poll, clock carried forward)."""
     out = run_dir(spark, "bout_state")
     stream = feeds.read_stream(spark, tables_dir, "bout_status", feeds.BOUT_STATUS_SCHEMA)
     feeds.bout_state_batches(stream, f"{out}/batches", f"{out}/checkpoint")
@@ -500,6 +558,7 @@ def assemble_fight_corners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nest_event_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One document per stats event: coordinates, then fights with both corners and their rounds."""
     t = Tables(spark, tables_dir)
     return documents.nest_event_documents(t.fight_events, t.fights, t.rounds, t.round_results,
                                           t.fighters, t.places)
@@ -514,6 +573,7 @@ def ingest_event_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nest_scorecard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event -> fights -> ``JudgeN`` -> rounds and total, one document per scorecard event."""
     t = Tables(spark, tables_dir)
     matched = lk.match_decision_events(t.decision_events, t.fight_events)
     return documents.nest_scorecard_documents(sc.filter_valid_scorecards(t.judge_cards),
@@ -534,6 +594,7 @@ def ingest_scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nest_odds_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event -> fights -> bookmakers -> winner market -> outcomes, from resolved closing prices."""
     t = Tables(spark, tables_dir)
     return documents.nest_odds_documents(t.fight_events, t.fights, t.fighters, _book_prices(t))
 
