@@ -33,7 +33,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     known = available_jobs()
     if args.list:
-        print("\n".join(sorted(known)))
+        width = max(map(len, known))
+        for name in sorted(known):
+            summary = (known[name].__doc__ or "").strip().split("\n")[0]
+            print(f"{name:<{width}}  {summary}")
         return
     if not (args.job and args.tables_dir and args.output):
         parser.error("job, tables_dir and output are required")
