@@ -11,6 +11,7 @@ Everything after it (typing, pivots, merges) is native.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -38,6 +39,23 @@ def page_kind(url: Column) -> Column:
     return out
 
 
+def read_page_files(spark, path: str, pattern: str = "*.html", url_prefix: str | None = None) -> DataFrame:
+    """Landed pages stored as files: one row per file with ``page_id``, ``url`` and ``html``.
+
+    Read with the ``binaryFile`` source (one file per row, files spread over
+    tasks).  The URL is the file's path, or ``url_prefix`` followed by the
+    path below ``path`` when a prefix is given; ``page_id`` hashes the URL.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", True).load(path))
+    url = F.col("path")
+    if url_prefix is not None:
+        below = F.regexp_extract(F.col("path"), re.escape(path.rstrip("/")) + r"/(.*)$", 1)
+        url = F.concat(F.lit(url_prefix.rstrip("/") + "/"), below)
+    return files.select(F.xxhash64(url).alias("page_id"), url.alias("url"),
+                        F.decode(F.col("content"), "UTF-8").alias("html"))
+
+
 def scan_pages(pages: DataFrame) -> DataFrame:
     """Landed pages with their kind; pages with a non-200 ``status`` (when present) are dropped."""
     kept = pages.where(F.col("status") == 200) if "status" in pages.columns else pages

@@ -106,3 +106,18 @@ def test_latest_decision_event_is_first_listed(spark, sf001):
     de = spark.read.parquet(os.path.join(sf001, "decision_events.parquet"))
     top = ev.latest_decision_events(de).collect()
     assert [r.list_pos for r in top] == [duck("SELECT min(list_pos) AS m FROM decision_events", sf001).m[0]]
+
+
+def test_page_files_read_like_a_pages_table(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    os.makedirs(os.path.join(folder, "fight-details"))
+    # made-up page files
+    with open(os.path.join(folder, "fight-details", "abc.html"), "w") as fh:
+        fh.write("<html><body><p>é</p></body></html>")
+    with open(os.path.join(folder, "notes.txt"), "w") as fh:
+        fh.write("not a page")
+    pages = pg.read_page_files(spark, folder, url_prefix="http://s.test")
+    rows = pages.collect()
+    assert [(r.url, r.html) for r in rows] == [("http://s.test/fight-details/abc.html",
+                                                "<html><body><p>é</p></body></html>")]
+    assert [r.kind for r in pg.scan_pages(pages).collect()] == ["fight"]
