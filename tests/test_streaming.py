@@ -90,3 +90,12 @@ def test_restart_from_checkpoint_equals_single_run(spark, sf001, kind):
     else:
         batch = bouts.current_bout_state(spark.read.parquet(os.path.join(sf001, "bout_status.parquet")))
         assert_same(resumed, batch.drop("stats").toPandas())
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_live_bout_stream_equals_batch_state(spark, sf):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], sf)
+    streamed = {(r.card_url, r.bout_no): r.asDict(recursive=True) for r in jobs.track_live_bouts(spark, d).collect()}
+    batch = {(r.card_url, r.bout_no): r.asDict(recursive=True)
+             for r in bouts.current_bout_state(spark.read.parquet(os.path.join(d, "bout_status.parquet"))).collect()}
+    assert streamed == batch
