@@ -109,10 +109,12 @@ def test_match_fighter_odds_brute_force(spark, sf):
     assert got == expected
 
 
-def test_approximate_aggregates_within_tolerance(spark, sf001):
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_approximate_aggregates_within_tolerance(spark, sf):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], sf)
     exact = duck("""SELECT book, CAST(snapshot_ts AS DATE) AS day, count(*) AS n,
-                    count(DISTINCT bout_id) AS b FROM odds_snapshots GROUP BY 1, 2""", sf001)
-    got = jobs.approx_distinct_bouts_per_day(spark, sf001).toPandas()
+                    count(DISTINCT bout_id) AS b FROM odds_snapshots GROUP BY 1, 2""", d)
+    got = jobs.approx_distinct_bouts_per_day(spark, d).toPandas()
     exact["day"] = pd.to_datetime(exact["day"]).dt.strftime("%Y-%m-%d")
     got["day"] = pd.to_datetime(got["day"]).dt.strftime("%Y-%m-%d")
     m = got.merge(exact, on=["book", "day"], how="outer")
@@ -120,8 +122,8 @@ def test_approximate_aggregates_within_tolerance(spark, sf001):
     assert (m["n_rows"] == m["n"]).all()
     within = (abs(m["approx_bouts"] - m["b"]) <= 0.05 * m["b"]).mean()
     assert within >= 0.95
-    q = jobs.approx_price_quantiles(spark, sf001).toPandas()
-    prices = duck("SELECT book, market, price FROM odds_snapshots WHERE price IS NOT NULL AND NOT isnan(price)", sf001)
+    q = jobs.approx_price_quantiles(spark, d).toPandas()
+    prices = duck("SELECT book, market, price FROM odds_snapshots WHERE price IS NOT NULL AND NOT isnan(price)", d)
     for row in q.itertuples():
         vals = sorted(prices[(prices.book == row.book) & (prices.market == row.market)].price)
         n = len(vals)
