@@ -107,6 +107,7 @@ def _card(fight, table, judge, rounds, t1, t2):
 
 
 def test_scorecards_rules(spark, sf001):
+    # made-up judge tables, including broken ones
     rs = [("1", "10", "9"), ("2", "9", "10"), ("3", "10", "9")]
     cards = [
         _card("f1", 1, "J1", rs, "29", "28"), _card("f1", 2, "J2", rs, "29", "28"),
@@ -135,6 +136,7 @@ def test_scorecards_rules(spark, sf001):
 
 
 def test_current_bout_state(spark, sf001):
+    # made-up broadcast polls, one arriving out of order
     t = datetime.datetime
     stats = [Row(label="Sig. Strikes", left="1", right="2"), Row(label="Sig. Strikes", left="3", right="4")]
     rows = [
