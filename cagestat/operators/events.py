@@ -152,3 +152,7 @@ WITH n AS (
 SELECT name, strip_accents(""" + "".join("replace(" for _ in SPECIAL_FOLDS) + "name" + "".join(
     f", '{k}', '{v}')" for k, v in SPECIAL_FOLDS.items()) + """) AS folded
 FROM n WHERE name IS NOT NULL"""
+
+LATEST_DECISION_EVENTS_SQL = """
+SELECT event_url, list_pos, event_name, event_location, event_date FROM decision_events
+ORDER BY list_pos LIMIT 1"""

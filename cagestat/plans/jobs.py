@@ -180,6 +180,11 @@ def latest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.latest_events(Tables(spark, tables_dir).fight_events)
 
 
+def latest_decision_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scorecard event listed first on the scorecard site (its listing is newest first)."""
+    return ev.latest_decision_events(Tables(spark, tables_dir).decision_events)
+
+
 def enrich_event_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coordinates and elevation of each event from its location's first geocoder candidate."""
     t = Tables(spark, tables_dir)

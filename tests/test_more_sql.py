@@ -14,6 +14,7 @@ CASES = [
     (jobs.normalize_fighter_bios, fx.NORMALIZE_FIGHTER_BIOS_SQL),
     (jobs.fighter_record_reconcile, res.FIGHTER_RECORD_RECONCILE_SQL),
     (jobs.latest_events, ev.LATEST_EVENTS_SQL),
+    (jobs.latest_decision_events, ev.LATEST_DECISION_EVENTS_SQL),
     (jobs.normalize_dates, ev.NORMALIZE_DATES_SQL),
 ]
 
