@@ -9,11 +9,10 @@ fresh private folder, as in tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -36,8 +35,6 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if path:
-        if path.startswith("file:"):
-            path = path[len("file:"):]
         return path.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
@@ -45,18 +42,17 @@ def shared_dir(spark: SparkSession) -> str:
             "stateful or persisting jobs on a cluster")
     path = tempfile.mkdtemp(prefix="cagestat-")
     sc.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    return sc.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder for one run of job ``name`` under the shared folder."""
-    return os.path.join(shared_dir(spark), name, uuid.uuid4().hex)
+    return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
 def log_dir(spark: SparkSession, name: str) -> str:
     """The stable folder of append-only log ``name``; every run appends to it."""
-    return os.path.join(shared_dir(spark), "logs", name)
+    return f"{shared_dir(spark)}/logs/{name}"
 
 
 def materialize(df):
@@ -68,3 +64,14 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Like ``materialize`` it cuts the lineage and survives lost executors, but
+    the table is compressed and later reads take only the columns they use.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
