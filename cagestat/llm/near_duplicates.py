@@ -11,8 +11,8 @@ How it holds up at scale:
 
 * Equal sets are one representative from the start, so a group of exact
   copies, however large, costs one row.
-* Only documents that share a node with another one have their text read
-  again, and nodes with the same members are compared once.
+* Only documents that share nodes with others have their text read again, and
+  nodes with the same members are compared once.
 * Later trees skip nodes whose documents are already connected.
 * Within a node, a search over the not yet reached documents confirms the
   links that connect groups instead of listing all pairs.
@@ -69,19 +69,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.min("id").alias("first"), F.first("minwise").alias("minwise")), "distinct_sets")
 
     members = stored(_members(distinct, trees, node_documents, node_shingles), "nodes")
-    wanted = members.select(F.col("id")).distinct()
-    held = stored(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidates")
-    links, linked = None, None
-    for wave in (F.col("tree") < 2, F.col("tree") >= 2):
-        at = members.filter(wave)
-        if linked is not None:
-            at = at.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
-            open_nodes = at.groupBy("node").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b")
-            at = at.join(open_nodes, "node", "left_semi")
-        found = stored(at.select("node", "id").join(held, "id").repartition("node").sortWithinPartitions("node")
-                       .mapInArrow(partial(_compare, words=words, percent=percent), "a long, b long"), "confirmed")
-        links = found if links is None else links.union(found)
-        linked = connected_components(links)
+    nodes = members.groupBy("id").agg(F.collect_list(F.struct("tree", "node")).alias("nodes"))
+    held = stored(texts.join(nodes, "id"), "candidates")
+    first = F.filter("nodes", lambda n: n["tree"] < 2)["node"]
+    links = _confirmed(held.select("id", "text", F.explode(first).alias("node")), words, percent)
+    linked = connected_components(links)
+    later = members.filter("tree >= 2").join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    apart = later.groupBy("node").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b")
+    later = stored(later.join(apart, "node", "left_semi").select("id", "node"), "open_nodes")
+    links = links.union(_confirmed(held.select("id", "text").join(later, "id"), words, percent))
+    linked = connected_components(links)
     component = F.coalesce("component", "first")
     return (signed.drop("minwise").join(distinct.drop("minwise"), key, "left")
             .join(linked.withColumnRenamed("id", "first"), "first", "left")
@@ -91,11 +88,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True))))
 
 
+def _confirmed(at: DataFrame, words: int, percent: int) -> DataFrame:
+    """The links found in nodes, from rows of node, id and text."""
+    return stored(at.select("node", "id", "text").repartition("node").sortWithinPartitions("node")
+                  .mapInArrow(partial(_compare, words=words, percent=percent), "a long, b long"), "confirmed")
+
+
 def _members(distinct: DataFrame, trees: int, most: int, most_shingles: int, levels: int = 3) -> DataFrame:
-    """Which documents meet in which node: tree, node, id."""
+    """Which documents meet in which node: tree, node, id.
+
+    Documents that meet others in one tree only are left out: similar ones do
+    so with a probability of three in a hundred thousand.
+    """
     here = distinct.select(F.col("first").alias("id"), "n_shingles",
                            F.posexplode(F.slice("minwise", 1, trees)).alias("tree", "value")).select(
         "tree", F.xxhash64("tree", "value").alias("node"), "id", "n_shingles")
+    shared = here.groupBy("node").count().filter("count > 1")
+    often = here.join(shared, "node", "left_semi").groupBy("id").count().filter("count > 1")
+    here = stored(here.join(often, "id", "left_semi"), "branches")
     minwise = distinct.select(F.col("first").alias("id"), "minwise")
     done = []
     for level in range(levels + 1):

@@ -27,8 +27,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from cagestat.session import stored
 
-#: Text parts whose ids a task remembers; common words are then encoded once.
-REMEMBERED = 400_000
+#: Text parts whose ids a Python worker remembers, by tokenizer, so that words are
+#: encoded once for many tasks; beyond this number it starts anew.
+REMEMBERED = 1_000_000
+_KNOWN: dict[int, dict[str, bytes]] = {}
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text",
@@ -80,18 +82,18 @@ def _tokenize(batches: Iterator[pa.RecordBatch], sent: Broadcast, size: int, end
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(sent.value)
-    known: dict[str, bytes] = {}
+    known = _KNOWN.setdefault(hash(sent.value), {"": b""})
     end, width = np.uint32(end_id).tobytes(), 4 * size
     for batch in batches:
         rows = []
         for doc, text in zip(batch["id"].to_pylist(), batch["text"]):
             parts = (text.as_py() or "").replace("\n", " ").split(" ")
-            new = list(set(parts).difference(known))
+            new = set(parts).difference(known)
             if new:
                 if len(known) > REMEMBERED:
-                    known, new = {}, list(set(parts))
-                for part, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    known[part] = np.array(found.ids, "<u4").tobytes()
+                    known.clear()
+                    known[""], new = b"", set(parts) - {""}
+                _learn(new, known, tokenizer)
             ids = b"".join(map(known.__getitem__, parts)) + end
             rows += [(doc, k, k * size, len(ids[at:at + width]) // 4, ids[at:at + width])
                      for k, at in enumerate(range(0, len(ids), width))]
@@ -101,6 +103,31 @@ def _tokenize(batches: Iterator[pa.RecordBatch], sent: Broadcast, size: int, end
         yield _pieces(rows)
 
 
+def _learn(parts: set[str], known: dict[str, bytes], tokenizer) -> None:
+    """Add the ids of text parts without white space.
+
+    A Latin word is encoded in lower case and apart from a full stop or comma
+    behind it, as the tokenizer does itself; so its spellings share one entry,
+    and many words are encoded in one call.
+    """
+    spelt = {part: (word.lower(), part[len(word):]) for part in parts
+             if (word := part[:-1] if part[-1] in ".," else part).isalpha() and max(word) < "\u0130"}
+    words = list({word for word, _ in spelt.values()}.difference(known))
+    others = [*parts.difference(spelt), *{".", ","}.difference(known, parts)]
+    if words:
+        found = tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = 4 * np.append(np.flatnonzero(np.diff(found.word_ids)) + 1, len(found.ids))
+        start = 0
+        for word, stop in zip(words, ends.tolist(), strict=True):
+            known[word] = ids[start:stop]
+            start = stop
+    for part, found in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+        known[part] = np.array(found.ids, "<u4").tobytes()
+    for part, (word, tail) in spelt.items():
+        known[part] = known[word] + known[tail]
+
+
 def _pieces(rows: list[tuple]) -> pa.RecordBatch:
     kinds = {"id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
     return pa.RecordBatch.from_arrays(
