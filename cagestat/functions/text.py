@@ -6,6 +6,7 @@ the JVM and inside whole-stage code generation.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 from pyspark.sql import Column
@@ -17,7 +18,17 @@ SPECIAL_FOLDS = {
     "ł": "l", "Ł": "L", "ø": "o", "Ø": "O", "ß": "ss", "æ": "ae", "Æ": "AE",
     "œ": "oe", "Œ": "OE", "đ": "d", "Đ": "D", "ı": "i", "ð": "d", "Ð": "D",
     "þ": "th", "Þ": "Th", "ħ": "h", "Ħ": "H", "ŀ": "l", "Ŀ": "L", "ŧ": "t",
-    "Ŧ": "T", "ſ": "s",
+    "Ŧ": "T", "ſ": "s", "Ĳ": "IJ", "ĳ": "ij", "ŉ": "'n", "ƍ": "d", "ƛ": "l", "Ʉ": "U",
+}
+
+#: Letters that Unicode names by a word, and their customary spelling.
+LETTER_NAMES = {
+    "SCHWA": "e", "REVERSED E": "e", "OPEN E": "e", "TURNED E": "e", "OPEN O": "o", "ENG": "n", "KRA": "q", "SHARP S": "ss",
+    "LONG S": "s", "ESH": "s", "EZH": "zh", "EZH REVERSED": "zh", "YOGH": "y", "WYNN": "w", "HWAIR": "hv", "GAMMA": "g",
+    "IOTA": "i", "UPSILON": "u", "TURNED M": "m", "AFRICAN D": "d", "TURNED V": "v", "DOTLESS J": "j", "OU": "ou",
+    "GLOTTAL STOP": "'", "REVERSED ESH LOOP": "s", "YR": "r", "TONE TWO": "2", "TONE FIVE": "5", "TONE SIX": "6",
+    "DELTA": "d", "MIDDLE-WELSH LL": "ll", "MIDDLE-WELSH V": "v", "Y WITH LOOP": "y", "ETH": "d",
+    "TWO": "2", "INVERTED GLOTTAL STOP": "'", "DENTAL CLICK": "!", "LATERAL CLICK": "!", "ALVEOLAR CLICK": "!", "RETROFLEX CLICK": "!",
 }
 
 #: Unicode blocks holding precomposed Latin letters (Latin-1 Supplement,
@@ -25,6 +36,22 @@ SPECIAL_FOLDS = {
 _LATIN_BLOCKS = [(0x00C0, 0x0250), (0x1E00, 0x1F00)]
 
 
+def _named_fold(ch: str) -> str | None:
+    """ASCII spelling by the letter's Unicode name, for those that don't decompose."""
+    m = re.fullmatch(r"LATIN (?:(CAPITAL|SMALL) )?LETTER (.+?)(?: WITH .+| DIGRAPH)?", unicodedata.name(ch, ""))
+    if not m:
+        return None
+    last = m[2].split()[-1]
+    plain = LETTER_NAMES.get(m[2]) or (last.lower() if len(last) <= 2 and last.isascii() else None)
+    return plain.capitalize() if plain and m[1] == "CAPITAL" else plain
+
+
+for _cp in (cp for lo, hi in _LATIN_BLOCKS for cp in range(lo, hi)):
+    _base = "".join(c for c in unicodedata.normalize("NFD", chr(_cp)) if not unicodedata.combining(c))
+    if len(_base) == 1 and not _base.isascii() and (_fold := SPECIAL_FOLDS.get(_base) or _named_fold(_base)):
+        SPECIAL_FOLDS[chr(_cp)] = _fold
+
+
 def _single_letter_folds() -> tuple[str, str]:
     """``translate`` tables built by rule: a precomposed Latin letter maps to
     the ASCII base letter of its canonical decomposition."""

@@ -48,8 +48,8 @@ def merge_by_key(spark: SparkSession, table: str, updates: DataFrame, key: list[
     """Merge ``updates`` into ``table`` on ``key`` and return the new version.
 
     ``newer`` orders rows of one key (for example a scrape timestamp); the
-    greatest wins and the stored row wins ties.  Without it, stored rows win
-    and new keys are added, so re-scraped copies never duplicate a key.
+    greatest wins and the stored row wins ties.  Without it, updates replace
+    the stored rows of their keys; either way a key never has two rows.
     """
     current = read_latest(spark, table)
     cols = updates.columns
@@ -60,8 +60,9 @@ def merge_by_key(spark: SparkSession, table: str, updates: DataFrame, key: list[
                                 F.lit(1).alias("_stored"))
         incoming = stored.unionByName(incoming)
     others = [c for c in cols if c not in key]
+    order = F.struct("_rank", "_stored") if newer is not None else -F.col("_stored")
     merged = incoming.groupBy(*key).agg(
-        F.max_by(F.struct(*others), F.struct("_rank", "_stored")).alias("r"))
+        F.max_by(F.struct(*others), order).alias("r"))
     result = merged.select(*key, *[F.col(f"r.{c}").alias(c) for c in others]).select(*cols)
     versions = _versions(spark, table)
     target = os.path.join(table, f"v={(versions[-1] + 1) if versions else 0}")

@@ -529,7 +529,7 @@ def dedup_odds_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the odds feed into a de-duplicated table and return it."""
     out = run_dir(spark, "odds_dedup")
     feeds.dedup_odds_stream(_odds_stream(spark, tables_dir), f"{out}/table", f"{out}/checkpoint")
-    return spark.read.schema(feeds.ODDS_SCHEMA).parquet(f"{out}/table")
+    return feeds.dedup_table(spark, f"{out}/table")
 
 
 def odds_line_movement(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -140,17 +140,17 @@ def nearest(centroids: list[list[float]], cols: list[str]) -> Column:
     return (F.array_position(d, F.array_min(d)) - 1).cast("int")
 
 
-def _lloyd(points: DataFrame, centroids: list[list[float]], cols: list[str],
-           max_rounds: int = 300) -> list[list[float]]:
-    """Lloyd iterations from ``centroids`` until the assignment is a fixed point.
+def _lloyd(points: DataFrame, centroids: list[list[float]], cols: list[str]) -> list[list[float]]:
+    """Lloyd iterations from ``centroids`` until no point changes its cluster.
 
     An emptied cluster is re-seeded with the point farthest from its nearest
     centroid.  Only the k centroids travel between the driver and the job.
     """
-    k = len(centroids)
-    for _ in range(max_rounds):
+    k, before = len(centroids), None
+    while True:
         assigned = points.select(*cols, nearest(centroids, cols).alias("cluster"))
-        rows = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
+        rows = assigned.groupBy("cluster").agg(
+            F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("_members"), *[F.avg(c).alias(c) for c in cols]).collect()
         new = [list(c) for c in centroids]
         for r in rows:
             new[r["cluster"]] = [float(r[c]) for c in cols]
@@ -160,11 +160,11 @@ def _lloyd(points: DataFrame, centroids: list[list[float]], cols: list[str],
                    .orderBy(F.desc("_d"), *cols).limit(len(empty)).collect())
             for idx, r in zip(empty, far):
                 new[idx] = [float(r[c]) for c in cols]
-        moved = max(abs(a - b) for c0, c1 in zip(centroids, new) for a, b in zip(c0, c1))
         centroids = new
-        if moved <= 1e-12:
+        members = {r["cluster"]: r["_members"] for r in rows}
+        if members == before and not empty:
             return centroids
-    return centroids
+        before = members
 
 
 def fit_kmeans(projected: DataFrame, k: int = N_STYLES, seed: int = SEED,
@@ -172,7 +172,9 @@ def fit_kmeans(projected: DataFrame, k: int = N_STYLES, seed: int = SEED,
     """Centroids of a converged k-means, numbered by ascending first coordinate."""
     cols = _pc_cols(n)
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(projected)
-    k = min(k, projected.select(*cols).distinct().count())
+    distinct = projected.select(*cols).distinct().count()
+    if distinct < k:
+        raise ValueError(f"{k} clusters need as many different fighters; there are {distinct}")
     init = KMeans(k=k, seed=seed, maxIter=50, tol=0.0).fit(vec)
     centroids = [[float(x) for x in c] for c in init.clusterCenters()]
     centroids = _lloyd(projected.select(*cols), centroids, cols)
@@ -425,8 +427,11 @@ def variance_inflation(model_features: DataFrame, cols: list[str] | None = None)
 
 
 def kmeans_sweep(standardized: DataFrame, ks: range = range(2, 30), seed: int = SEED,
-                 cols: list[str] | None = None, parallel_fits: int = 4) -> list[tuple[int, float, float]]:
-    """Inertia and silhouette (squared Euclidean, MLlib's evaluator) for each k."""
+                 cols: list[str] | None = None, parallel_fits: int = 4) -> list[tuple[int, float | None, float | None]]:
+    """Inertia and silhouette (squared Euclidean, MLlib's evaluator) for each k.
+
+    Both are None where k isn't below the number of different points.
+    """
     cols = cols or MODEL_FEATURES
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(standardized).select("features")
     shared_dir(standardized.sparkSession)
@@ -435,11 +440,13 @@ def kmeans_sweep(standardized: DataFrame, ks: range = range(2, 30), seed: int =
                                     distanceMeasure="squaredEuclidean")
     n_points = vec.distinct().count()
 
-    def fit(k: int) -> tuple[int, float, float]:
+    def fit(k: int) -> tuple[int, float | None, float | None]:
+        if k >= n_points:
+            return k, None, None
         model = KMeans(k=k, seed=seed, maxIter=100).fit(vec)
         return k, float(model.summary.trainingCost), float(evaluator.evaluate(model.transform(vec)))
 
     # The fits are independent Spark jobs; submitting a few at once keeps the
     # cluster busy while each fit waits on its small iterations.
     with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
-        return list(pool.map(fit, [k for k in ks if k < n_points]))
+        return list(pool.map(fit, ks))

@@ -161,7 +161,7 @@ def _extract_batches(batches):
                 rows.extend(_cells_of_page(pid, url, html))
             except Exception as exc:  # a malformed page becomes one error row
                 rows.append((pid, url, None, None, None, None, None, None, None, None,
-                             f"{type(exc).__name__}: {exc}"[:500]))
+                             f"{type(exc).__name__}: {exc}"))
         yield pa.RecordBatch.from_pylist(
             [dict(zip(CELL_SCHEMA.names, r)) for r in rows], schema=CELL_SCHEMA)
 
@@ -269,7 +269,7 @@ def _element_batches(batches):
                 rows.extend(_elements_of_page(pid, url, kind, html))
             except Exception as exc:  # a malformed page becomes one error row
                 rows.append((pid, url, kind, None, None, None, None, None, None, None, None, None,
-                             f"{type(exc).__name__}: {exc}"[:500]))
+                             f"{type(exc).__name__}: {exc}"))
         yield pa.RecordBatch.from_pylist([dict(zip(ELEMENT_SCHEMA.names, r)) for r in rows],
                                          schema=ELEMENT_SCHEMA)
 

@@ -163,3 +163,14 @@ def test_upserts_are_idempotent(spark, sf001):
     assert a.count() == a.select("fight_id").distinct().count()
     p = jobs.refresh_fighter_profiles(spark, sf001)
     assert p.count() == p.select("fighter_id").distinct().count()
+
+
+def test_every_latin_letter_folds_to_ascii(spark):
+    letters = [chr(c) for lo, hi in ((0xC0, 0x250), (0x1E00, 0x1F00)) for c in range(lo, hi) if chr(c).isalpha()]
+    rows = spark.createDataFrame([(x,) for x in letters], "x string").select("x", fold_latin(F.col("x")).alias("y")).collect()
+    assert [r.x for r in rows if not (r.y and r.y.isascii())] == []
+
+
+def test_height_without_closing_quote(spark):
+    rows = spark.createDataFrame([("6' 1",), ("5'11\"",), ("--",)], "h string").select(fx.height_inches(F.col("h"))).collect()
+    assert [r[0] for r in rows] == [73, 71, None]

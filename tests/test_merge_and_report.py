@@ -31,7 +31,7 @@ def test_merge_keeps_newer_rows_and_is_idempotent(spark):
 
 def test_membership_report_csv_is_sorted(spark, sf001):
     report = jobs.membership_report(spark, sf001)
-    folders = sorted(glob.glob(os.path.join(shared_dir(spark), "membership_report", "*")), key=os.path.getmtime)
+    folders = sorted(glob.glob(os.path.join(shared_dir(spark).removeprefix("file:"), "membership_report", "*")), key=os.path.getmtime)
     parts = sorted(glob.glob(os.path.join(folders[-1], "part-*.csv")))
     csv = pd.concat([pd.read_csv(p) for p in parts], ignore_index=True)
     assert len(csv) == report.count()

@@ -63,7 +63,7 @@ def test_restart_from_checkpoint_equals_single_run(spark, sf001, kind):
             return spark.read.schema(schema).parquet(out)
         if kind == "dedup":
             feeds.dedup_odds_stream(stream, out, ck)
-            return spark.read.schema(schema).parquet(out)
+            return feeds.dedup_table(spark, out)
         if kind == "lines":
             feeds.line_movement_batches(stream, out, ck)
             return feeds.line_movement_table(spark, out)
@@ -99,3 +99,18 @@ def test_live_bout_stream_equals_batch_state(spark, sf):
     batch = {(r.card_url, r.bout_no): r.asDict(recursive=True)
              for r in bouts.current_bout_state(spark.read.parquet(os.path.join(d, "bout_status.parquet"))).collect()}
     assert streamed == batch
+
+
+def test_late_files_lose_no_rows(spark, sf001):
+    """Files in reverse order of time give the rows and counts of one batch."""
+    parts = _split_table(spark, sf001, "odds_snapshots", 4, "snapshot_ts")[::-1]
+    work = tempfile.mkdtemp(prefix="run-")
+    _land(parts, os.path.join(work, "landing", "odds_snapshots.parquet"))
+
+    def stream():
+        return feeds.read_stream(spark, os.path.join(work, "landing"), "odds_snapshots", feeds.ODDS_SCHEMA, files_per_batch=1)
+
+    feeds.dedup_odds_stream(stream(), os.path.join(work, "rows"), os.path.join(work, "ck1"))
+    assert_same(feeds.dedup_table(spark, os.path.join(work, "rows")), duck(feeds.DEDUP_ODDS_STREAM_SQL, sf001))
+    feeds.volume_batches(stream(), os.path.join(work, "volume"), os.path.join(work, "ck2"))
+    assert_same(feeds.volume_table(spark, os.path.join(work, "volume")), duck(feeds.ODDS_VOLUME_BY_MINUTE_SQL, sf001))

@@ -194,3 +194,11 @@ def test_label_matchups_match_pandas(spark, sf01):
             expected.add((f.fight_id, f.winner_id, loser, cl[f.winner_id], cl[loser], f.method))
     got = {tuple(r) for r in jobs.label_matchups(spark, sf01).collect()}
     assert got == expected
+
+
+def test_sweep_has_every_k_and_too_few_points_are_an_error(spark):
+    points = spark.createDataFrame([(float(i), 0.0) for i in range(4)], "pc1 double, pc2 double")
+    sweep = st.kmeans_sweep(points, range(2, 7), cols=["pc1", "pc2"])
+    assert [r[0] for r in sweep] == [2, 3, 4, 5, 6] and [r[1] is None for r in sweep] == [False, False, True, True, True]
+    with pytest.raises(ValueError, match="10 clusters"):
+        st.fit_kmeans(points, 10, n=2)
