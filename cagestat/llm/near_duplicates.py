@@ -11,8 +11,9 @@ How it holds up at scale:
 
 * Equal sets are one representative from the start, so a group of exact
   copies, however large, costs one row.
-* Only documents that share nodes with others have their text read again, and
-  nodes with the same members are compared once.
+* Only documents that share nodes with others have their text read again;
+  bitmaps of fixed size keep most other texts out of the shuffle.  Nodes with
+  the same members are compared once.
 * Later trees skip nodes whose documents are already connected.
 * Within a node, a search over the not yet reached documents confirms the
   links that connect groups instead of listing all pairs.
@@ -43,6 +44,9 @@ FACTORS = powers(np.uint64(0xD6E8FEB86659FD93), VALUES + 1)[1:]
 SPACED = _byte_table([range(0x20, 0x21), range(0x09, 0x0E)])
 SPACED[0] = 0xFF
 
+#: Bitmaps of 4 KB that mark which documents have candidates.
+BITMAPS = 1024
+
 #: Documents closest to a crowded node's common values that join all its blocks.
 CENTRES = 32
 
@@ -70,7 +74,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     members = stored(_members(distinct, trees, node_documents, node_shingles), "nodes")
     nodes = members.groupBy("id").agg(F.collect_list(F.struct("tree", "node")).alias("nodes"))
-    held = stored(texts.join(nodes, "id"), "candidates")
+    held = stored(_marked(texts, members).join(nodes, "id"), "candidates")
     first = F.filter("nodes", lambda n: n["tree"] < 2)["node"]
     links = _confirmed(held.select("id", "text", F.explode(first).alias("node")), words, percent)
     linked = connected_components(links)
@@ -88,6 +92,22 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True))))
 
 
+def _marked(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id is in ``ids``, and some others.
+
+    Ids are marked by their hash in bitmaps of at most 4 MB in all, which are
+    broadcast, so most texts that meet no others are left out before the
+    shuffle.  The more ids there are, the more others pass.
+    """
+    spread = F.xxhash64("id")
+    bitmap = F.pmod(spread, F.lit(BITMAPS)).alias("bitmap")
+    position = F.shiftrightunsigned(spread, 49).alias("position")
+    marks = ids.select(bitmap, position).groupBy("bitmap").agg(F.bitmap_construct_agg("position").alias("marks"))
+    byte = F.conv(F.hex(F.expr("substring(marks, cast(position div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    return (texts.select("*", bitmap, position).join(F.broadcast(marks), "bitmap")
+            .filter(F.getbit(byte, (F.col("position") % 8).cast("int")) == 1).select(texts.columns))
+
+
 def _confirmed(at: DataFrame, words: int, percent: int) -> DataFrame:
     """The links found in nodes, from rows of node, id and text."""
     return stored(at.select("node", "id", "text").repartition("node").sortWithinPartitions("node")

@@ -42,6 +42,14 @@ def test_near_duplicates(docs):
     assert got[4] == (0, 4, True) and got[7] == (1, 7, True) and got[8][2] is False and got[1][0] == 196
 
 
+def test_marked_documents_pass_and_most_others_do_not(spark):
+    texts = spark.range(20_000)
+    wanted = spark.range(0, 20_000, 7)
+    passed = near_duplicates._marked(texts, wanted)
+    assert wanted.join(passed, "id", "left_anti").count() == 0
+    assert passed.count() < 1.05 * wanted.count()
+
+
 def test_crowded_nodes_give_the_same_groups(spark):
     base = words(100, 9)
     rows = [(i, " ".join([*base[:i], f"x{i}", *base[i + 1:]])) for i in range(100)] + [(200, " ".join(words(90, 8)))]
