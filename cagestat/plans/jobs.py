@@ -619,5 +619,5 @@ def attach_historical_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- landed pages --------------------------------------------------------------------
 
 def scan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed pages tagged by kind (without the page text)."""
-    return pg.scan_pages(Tables(spark, tables_dir).pages).drop("html")
+    """Landed pages that were answered with status 200, tagged by kind."""
+    return pg.scan_pages(Tables(spark, tables_dir).pages).select("url", "kind", "html")

@@ -18,24 +18,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Page kinds by URL marker, checked in order.
+#: Page kinds by the text their URL contains (% stands for anything), checked in order.
 PAGE_KINDS = [
-    ("event", "event-details/"),
-    ("fight", "fight-details/"),
-    ("fighter", "fighter-details/"),
-    ("event_listing", "statistics/events"),
-    ("decision_listing", "/decisions/"),
-    ("decision", "/decision/"),
-    ("decision_event", "/event/"),
-    ("card_listing", "/schedule/"),
+    ("event", "/event-details/"),
+    ("fight", "/fight-details/"),
+    ("fighter", "/fighter-details/"),
+    ("event_list", "/statistics/events/"),
+    ("scorecard_list", "/decisions-by-event/"),
+    ("scorecard", "/decision/"),
+    ("scorecard_event", "/event/"),
+    ("card_list", "/fightcenter/%/year/"),
+    ("card", "/fightcenter/"),
     ("card", "/card/"),
 ]
 
 
 def page_kind(url: Column) -> Column:
+    """The first kind that fits the URL; ``other`` if none does or the URL is NULL."""
     out = F.lit("other")
     for kind, marker in reversed(PAGE_KINDS):
-        out = F.when(url.contains(marker), F.lit(kind)).otherwise(out)
+        out = F.when(url.like(f"%{marker}%"), F.lit(kind)).otherwise(out)
     return out
 
 
@@ -57,10 +59,9 @@ def read_page_files(spark, path: str, pattern: str = "*.html", url_prefix: str |
 
 
 def scan_pages(pages: DataFrame) -> DataFrame:
-    """Landed pages with their kind; pages with a non-200 ``status`` (when present) are dropped."""
+    """Landed pages with their kind; pages with a ``status`` other than 200 are dropped, if they carry one."""
     kept = pages.where(F.col("status") == 200) if "status" in pages.columns else pages
-    return kept.select("page_id", "url", page_kind(F.col("url")).alias("kind"),
-                       F.length("html").alias("n_chars"), "html")
+    return kept.withColumn("kind", page_kind(F.col("url")))
 
 
 CELL_SCHEMA = pa.schema([
@@ -89,7 +90,9 @@ class _Tables(HTMLParser):
             self.tables.append({"head": [], "rows": []})
         elif tag == "tr" and self._depth:
             self._row = []
-        elif tag in ("td", "th") and self._row is not None:
+        elif tag in ("td", "th") and self._depth:
+            if self._row is None:  # a heading cell straight inside thead
+                self._row = []
             self._cell = {"tag": tag, "ps": [], "text": ""}
         elif tag == "p" and self._cell is not None:
             self._p = ""
@@ -107,7 +110,7 @@ class _Tables(HTMLParser):
         elif tag in ("td", "th") and self._cell is not None and self._row is not None:
             self._row.append(self._cell)
             self._cell = None
-        elif tag == "tr" and self._row is not None and self.tables:
+        elif tag in ("tr", "thead") and self._row is not None and self.tables:
             table = self.tables[-1]
             if self._row and all(c["tag"] == "th" for c in self._row) and not table["head"] \
                     and len(self._row) > 1:
@@ -179,7 +182,7 @@ def extract_card_index(pages: DataFrame, first_year: int = 1993, last_year: int
     The ``option data-url`` values are pulled with a native
     ``regexp_extract_all``; relative paths are joined to the page's origin.
     """
-    listings = scan_pages(pages).where(F.col("kind") == "card_listing")
+    listings = scan_pages(pages).where(F.col("kind") == "card_list")
     year = F.regexp_extract("url", r"/year/(\d{4})", 1).try_cast("int")
     listings = listings.withColumn("year", year).where(F.col("year").between(first_year, last_year))
     origin = F.lit(base) if base else F.regexp_extract("url", r"^(https?://[^/]+)", 1)
@@ -190,113 +193,3 @@ def extract_card_index(pages: DataFrame, first_year: int = 1993, last_year: int
         F.concat(F.col("origin"), F.when(F.col("path").startswith("/"), F.lit("")).otherwise(F.lit("/")),
                  F.col("path")))
     return links.select("year", absolute.alias("card_url")).distinct()
-
-
-# --- generic page elements -----------------------------------------------------------------
-
-ELEMENT_DDL = ("page_id bigint, url string, kind string, seq int, tag string, cls string, href string, "
-               "data_url string, onclick string, text string, table_seq int, row_seq int, "
-               "error string")
-ELEMENT_SCHEMA = pa.schema([
-    ("page_id", pa.int64()), ("url", pa.string()), ("kind", pa.string()), ("seq", pa.int32()),
-    ("tag", pa.string()),
-    ("cls", pa.string()), ("href", pa.string()), ("data_url", pa.string()), ("onclick", pa.string()),
-    ("text", pa.string()), ("table_seq", pa.int32()), ("row_seq", pa.int32()), ("error", pa.string()),
-])
-
-#: Elements kept by ``page_elements``.
-ELEMENT_TAGS = {"a", "li", "td", "th", "tr", "option", "i", "span", "p", "h1", "h2", "h3", "title"}
-
-
-class _Elements(HTMLParser):
-    """Elements in document order with their whole text and enclosing table row."""
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.out, self.stack = [], []
-        self.seq = self.table = self.row = 0
-        self.tables, self.rows = [], []
-
-    def handle_starttag(self, tag, attrs):
-        if tag == "table":
-            self.table += 1
-            self.tables.append(self.table)
-        if tag == "tr":
-            self.row += 1
-            self.rows.append(self.row)
-        if tag in ELEMENT_TAGS:
-            self.seq += 1
-            a = dict(attrs)
-            self.stack.append({"seq": self.seq, "tag": tag, "cls": a.get("class"), "href": a.get("href"),
-                               "data_url": a.get("data-url"), "onclick": a.get("onclick"), "text": [],
-                               "table": self.tables[-1] if self.tables else None,
-                               "row": self.rows[-1] if self.rows else None})
-
-    def handle_endtag(self, tag):
-        if tag in ELEMENT_TAGS:
-            for i in range(len(self.stack) - 1, -1, -1):
-                if self.stack[i]["tag"] == tag:
-                    for rec in self.stack[i:][::-1]:
-                        self.out.append(rec)
-                    del self.stack[i:]
-                    break
-        if tag == "tr" and self.rows:
-            self.rows.pop()
-        if tag == "table" and self.tables:
-            self.tables.pop()
-
-    def handle_data(self, data):
-        for rec in self.stack:
-            rec["text"].append(data)
-
-
-def _elements_of_page(page_id, url, kind, html):
-    parser = _Elements()
-    parser.feed(html or "")
-    parser.close()
-    recs = parser.out + parser.stack[::-1]
-    return [(page_id, url, kind, r["seq"], r["tag"], r["cls"], r["href"], r["data_url"], r["onclick"],
-             " ".join("".join(r["text"]).split()), r["table"], r["row"], None)
-            for r in sorted(recs, key=lambda r: r["seq"])]
-
-
-def _element_batches(batches):
-    for batch in batches:
-        cols = {name: batch.column(name).to_pylist() for name in ("page_id", "url", "kind", "html")}
-        rows = []
-        for pid, url, kind, html in zip(cols["page_id"], cols["url"], cols["kind"], cols["html"]):
-            try:
-                rows.extend(_elements_of_page(pid, url, kind, html))
-            except Exception as exc:  # a malformed page becomes one error row
-                rows.append((pid, url, kind, None, None, None, None, None, None, None, None, None,
-                             f"{type(exc).__name__}: {exc}"))
-        yield pa.RecordBatch.from_pylist([dict(zip(ELEMENT_SCHEMA.names, r)) for r in rows],
-                                         schema=ELEMENT_SCHEMA)
-
-
-def page_elements(pages: DataFrame, kinds: list[str] | None = None) -> DataFrame:
-    """Elements of the pages of the given kinds: one row per element, in document order.
-
-    Each element carries its tag, class, link targets, its whole text
-    (whitespace collapsed) and the table and row it sits in.  Extractors are
-    selections over these rows.
-    """
-    scanned = scan_pages(pages)
-    if kinds:
-        scanned = scanned.where(F.col("kind").isin(kinds))
-    return scanned.select("page_id", "url", "kind", "html").mapInArrow(_element_batches, ELEMENT_DDL)
-
-
-def extract_links(elements: DataFrame, marker: str, cls: str | None = None) -> DataFrame:
-    """Anchors whose trimmed href contains ``marker`` (and, if given, whose class list has ``cls``)."""
-    a = elements.where((F.col("tag") == "a") & F.trim("href").contains(marker))
-    if cls:
-        a = a.where(F.array_contains(F.split(F.coalesce("cls", F.lit("")), " "), cls))
-    return a.select("page_id", F.trim("href").alias("href"), "text", "seq")
-
-
-# The scan job stated in SQL (DuckDB dialect): kind tags, no page text.
-
-SCAN_PAGES_SQL = ("SELECT page_id, url, CASE "
-                  + " ".join(f"WHEN contains(url, '{marker}') THEN '{kind}'" for kind, marker in PAGE_KINDS)
-                  + " ELSE 'other' END AS kind, length(html) AS n_chars FROM pages")

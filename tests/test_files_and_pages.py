@@ -57,8 +57,8 @@ def test_concatenated_json_flags_bad_objects(spark):
 
 def test_scan_pages_tags_every_page(spark, sf001):
     got = jobs.scan_pages(spark, sf001)
+    assert got.columns == ["url", "kind", "html"]
     assert got.count() == duck("SELECT count(*) AS n FROM pages", sf001).n[0]
-    assert "html" not in got.columns
     df = spark.createDataFrame([(1, "http://s.test/fight-details/ab", "", 200), (2, "http://s.test/x", "", 404)],
                                "page_id bigint, url string, html string, status int")
     assert [(r.page_id, r.kind) for r in pg.scan_pages(df).collect()] == [(1, "fight")]
@@ -71,7 +71,7 @@ def test_cells_and_typing_of_a_small_page(spark):
             '<tbody><tr><td><p>A</p><p>B</p></td><td><p>1</p><p>0</p></td><td><p>10 of 20</p><p>---</p></td>'
             '<td><p>50%</p><p>---</p></td><td><p>1:05</p><p>--</p></td></tr></tbody></table>'
             '<table><thead><tr><th>Fighter</th><th>KD</th><th>Sig. str.</th></tr></thead><tbody>'
-            '<tr><th colspan="3">Round 1</th></tr><tr><td><p>A</p><p>B</p></td><td><p>1</p><p>0</p></td>'
+            '<thead><th colspan="3">Round 1</th></thead><tr><td><p>A</p><p>B</p></td><td><p>1</p><p>0</p></td>'
             '<td><p>10 of 20</p><p>x of y</p></td></tr></tbody></table>')
     pages = spark.createDataFrame([(7, "http://s.test/fight-details/abc", html)], "page_id bigint, url string, html string")
     cells = pg.extract_page_cells(pages)

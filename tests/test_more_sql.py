@@ -7,7 +7,6 @@ from cagestat.operators import fighters as fx
 from cagestat.operators import results as res
 from cagestat.operators import scorecards as sc
 from cagestat.plans import jobs
-from cagestat.sources import pages as pg
 from conftest import assert_same, duck
 
 CASES = [
@@ -46,9 +45,9 @@ def test_fold_names_matches_reference_sql(spark, sf):
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["scan_pages", "upsert_fights", "refresh_fighter_profiles"])
-def test_scans_and_merges_match_reference_sql(spark, sf, name):
-    sql = {"scan_pages": pg.SCAN_PAGES_SQL, "upsert_fights": res.UPSERT_FIGHTS_SQL,
+@pytest.mark.parametrize("name", ["upsert_fights", "refresh_fighter_profiles"])
+def test_merges_match_reference_sql(spark, sf, name):
+    sql = {"upsert_fights": res.UPSERT_FIGHTS_SQL,
            "refresh_fighter_profiles": fx.REFRESH_FIGHTER_PROFILES_SQL}[name]
     d = os.path.join(os.environ["TEST_DATA_DIR"], sf)
     assert_same(getattr(jobs, name)(spark, d), duck(sql, d))
