@@ -150,7 +150,7 @@ WITH n AS (
   UNION SELECT judge_name FROM judge_cards UNION SELECT fighter1 FROM judge_cards
   UNION SELECT fighter2 FROM judge_cards)
 SELECT name, strip_accents(""" + "".join("replace(" for _ in SPECIAL_FOLDS) + "name" + "".join(
-    f", '{k}', '{v}')" for k, v in SPECIAL_FOLDS.items()) + """) AS folded
+    ", '{}', '{}')".format(k, v.replace("'", "''")) for k, v in SPECIAL_FOLDS.items()) + """) AS folded
 FROM n WHERE name IS NOT NULL"""
 
 LATEST_DECISION_EVENTS_SQL = """

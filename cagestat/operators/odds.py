@@ -46,6 +46,26 @@ def resolve_book_prices(matches: DataFrame) -> DataFrame:
                        F.col("b.row_no").alias("row_no"))
 
 
+def bookmaker_accuracy(fights: DataFrame, prices: DataFrame) -> DataFrame:
+    """How well each book's prices foretold the winners: Brier score, log loss, favourites' share of wins.
+
+    Counts fights won by one of two different corners that the book both
+    priced; the winner's probability is freed of the book's margin.  Equal
+    prices have no favourite.
+    """
+    won = distinct_fights(fights, "fight_id", "fighter_1_id", "fighter_2_id", "winner_id").where(
+        "fighter_1_id <> fighter_2_id AND winner_id IN (fighter_1_id, fighter_2_id)")
+    corner = F.col("fighter_id").isin(F.col("fighter_1_id"), F.col("fighter_2_id"))
+    winner = F.col("fighter_id") == F.col("winner_id")
+    both = prices.join(won, "fight_id").where(corner).groupBy("fight_id", "book").agg(
+        F.max(F.when(winner, F.col("price"))).alias("won"), F.max(F.when(~winner, F.col("price"))).alias("lost"))
+    p = 1 / F.col("won") / (1 / F.col("won") + 1 / F.col("lost"))
+    uneven = F.when(F.col("won") != F.col("lost"), (F.col("won") < F.col("lost")).cast("double"))
+    return both.where("won IS NOT NULL AND lost IS NOT NULL").groupBy("book").agg(
+        F.count("*").alias("n_fights"), F.avg((1 - p) * (1 - p)).alias("brier"), F.avg(-F.log(p)).alias("log_loss"),
+        F.avg(uneven).alias("favourite_share"))
+
+
 def split_priced_events(fight_events: DataFrame, fights: DataFrame, prices: DataFrame) -> DataFrame:
     """Events with at least one priced fight are 'priced'; the others are 'rejected'."""
     priced_fights = prices.select("fight_id").distinct().withColumn("_priced", F.lit(True))

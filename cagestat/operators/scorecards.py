@@ -127,6 +127,29 @@ def judge_agreement(valid: DataFrame) -> DataFrame:
         (F.col("n_agree") / F.col("n_rounds")).alias("agree_share"))
 
 
+def judge_consistency_by_event(decision_events: DataFrame, valid: DataFrame) -> DataFrame:
+    """Per scorecard event, how often all three judges pick the same side of a round.
+
+    A round counts if all three judges scored it; a judge's repeated round
+    counts once, by its first entry.  Events without counted rounds have NULL shares.
+    """
+    scores = valid.select("event_url", "fight_url", "judge_no", F.posexplode("rounds").alias("at", "r"))
+    pick = _pick(F.col("r.fighter1"), F.col("r.fighter2"), "fighter1", "fighter2")
+    picks = scores.groupBy("event_url", "fight_url", F.col("r.round").alias("round"), "judge_no").agg(
+        F.min_by(pick, "at").alias("pick"))
+    rounds = picks.groupBy("event_url", "fight_url", "round").agg(
+        F.count("*").alias("judges"), (F.min("pick") == F.max("pick")).alias("agreed")).where("judges = 3")
+    fights = rounds.groupBy("event_url", "fight_url").agg(
+        F.count("*").alias("n"), F.count_if("agreed").alias("n_agreed"))
+    events = fights.groupBy("event_url").agg(
+        F.sum("n").alias("n_rounds"), F.sum("n_agreed").alias("n_agreed_rounds"), F.count("*").alias("n_fights"),
+        F.count_if(F.col("n") == F.col("n_agreed")).alias("n_agreed_fights"))
+    counted = decision_events.select("event_url", "event_name").join(events, "event_url", "left").fillna(0)
+    return counted.select("event_url", "event_name", "n_rounds", "n_agreed_rounds",
+                          F.try_divide("n_agreed_rounds", "n_rounds").alias("round_share"), "n_fights", "n_agreed_fights",
+                          F.try_divide("n_agreed_fights", "n_fights").alias("fight_share"))
+
+
 def validate_judge_cards(judge_cards: DataFrame) -> DataFrame:
     """The rules each judge table breaks: one row per (fight, table, rule)."""
     t = ranked_tables(judge_cards)
@@ -224,6 +247,22 @@ FROM picks p JOIN per_round m ON m.fight_url = p.fight_url AND m.round = p.round
 WHERE m.judges = 3 AND m.majority IS NOT NULL
 GROUP BY p.judge_name"""
 
+JUDGE_CONSISTENCY_BY_EVENT_SQL = f"""
+WITH {VALID_CARDS_CTE},
+s AS (SELECT fight_url, judge_no, generate_subscripts(rounds, 1) AS pos, unnest(rounds) AS r FROM valid),
+picks AS (
+  SELECT fight_url, judge_no, r.round AS round,
+         arg_min(sign(CAST(trim(r.fighter1) AS INTEGER) - CAST(trim(r.fighter2) AS INTEGER)), pos) AS pick
+  FROM s WHERE {_IS_INT.format(x='r.fighter1')} AND {_IS_INT.format(x='r.fighter2')} GROUP BY ALL),
+scored AS (SELECT fight_url, round, count(DISTINCT pick) = 1 AS agreed FROM picks GROUP BY ALL HAVING count(*) = 3),
+fights AS (SELECT fight_url, count(*) AS n, count(*) FILTER (WHERE agreed) AS ok FROM scored GROUP BY ALL),
+events AS (
+  SELECT event_url, sum(n) AS n, sum(ok) AS ok, count(*) AS f, count(*) FILTER (WHERE n = ok) AS f_ok
+  FROM fights JOIN (SELECT DISTINCT fight_url, event_url FROM judge_cards) USING (fight_url) GROUP BY ALL)
+SELECT d.event_url, event_name, CAST(coalesce(n, 0) AS BIGINT) AS n_rounds, CAST(coalesce(ok, 0) AS BIGINT) AS n_agreed_rounds,
+       ok / n AS round_share, coalesce(f, 0) AS n_fights, coalesce(f_ok, 0) AS n_agreed_fights, f_ok / f AS fight_share
+FROM decision_events d LEFT JOIN events e ON e.event_url = d.event_url"""
+
 _ALL_SCORES_INT = ("coalesce(list_bool_and(list_transform(rounds, lambda r: "
                    + _IS_INT.format(x="r.fighter1") + " AND " + _IS_INT.format(x="r.fighter2") + ")), true)")
 

@@ -8,6 +8,7 @@ and ``cagestat.streaming``.
 
 from __future__ import annotations
 
+import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,8 @@ from cagestat.plans import documents
 from cagestat.plans import styles as st
 from cagestat.session import log_dir, materialize, run_dir
 from cagestat.sources import pages as pg
-from cagestat.sources.tables import Tables
+from cagestat.sources import tables
+from cagestat.sources.tables import Tables, filled_values
 from cagestat.streaming import feeds
 
 
@@ -231,6 +233,12 @@ def judge_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.judge_agreement(filter_valid_scorecards(spark, tables_dir))
 
 
+def judge_consistency_by_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scorecard event, how often the three judges agree on every round."""
+    t = Tables(spark, tables_dir)
+    return sc.judge_consistency_by_event(t.decision_events, filter_valid_scorecards(spark, tables_dir))
+
+
 def validate_judge_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rules broken by each judge table; valid and broken tables are written apart."""
     cards = Tables(spark, tables_dir).judge_cards
@@ -301,6 +309,12 @@ def resolve_book_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _book_prices(Tables(spark, tables_dir))
 
 
+def bookmaker_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each bookmaker's historical prices foretold the winners."""
+    t = Tables(spark, tables_dir)
+    return od.bookmaker_accuracy(t.fights, _book_prices(t))
+
+
 def split_priced_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Priced and rejected events; one reject line per rejected event goes to the reject log."""
     t = Tables(spark, tables_dir)
@@ -621,3 +635,9 @@ def attach_historical_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed pages that were answered with status 200, tagged by kind."""
     return pg.scan_pages(Tables(spark, tables_dir).pages).select("url", "kind", "html")
+
+
+def scan_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and filled values of every column the style analytics read."""
+    reports = [filled_values(name, table) for name, table in tables.scan_tables(spark, tables_dir).items()]
+    return functools.reduce(DataFrame.union, reports)

@@ -10,6 +10,7 @@ reader options.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cagestat.session import prepare
 
@@ -19,8 +20,9 @@ RELATIONAL_COLUMNS = {
                "fighter_2_id", "winner_id", "rds_sched", "rd_ended", "bonus"],
     "rounds": ["rd_id", "fight_id", "rd_num", "rd_length"],
     "fight_events": ["event_id", "event_date"],
-    "fighters": ["fighter_id", "first_name", "last_name"],
 }
+#: Relational tables read with all their columns.
+WHOLE_TABLES = ["fighters", "round_results"]
 
 
 class Tables:
@@ -57,5 +59,13 @@ def scan_tables(spark: SparkSession, path: str, fmt: str = "parquet",
     tables = Tables(spark, path, fmt, options)
     out = {name: tables.table(name).select(*cols)
            for name, cols in RELATIONAL_COLUMNS.items()}
-    out["round_results"] = tables.table("round_results")
-    return out
+    return out | {name: tables.table(name) for name in WHOLE_TABLES}
+
+
+def filled_values(name: str, table: DataFrame) -> DataFrame:
+    """One row per column of ``table``: its rows and its values that aren't NULL."""
+    counts = table.agg(F.count(F.lit(1)).alias("n"), F.array(*[
+        F.struct(F.lit(c.lower()).alias("column_name"), F.count(F.col(f"`{c}`")).alias("n_filled"))
+        for c in table.columns]).alias("columns"))
+    return counts.select("n", F.inline("columns")).select(
+        F.lit(name).alias("table_name"), "column_name", F.col("n").alias("n_rows"), "n_filled")
