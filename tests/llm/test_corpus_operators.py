@@ -75,6 +75,18 @@ def test_repeated_passages(docs):
     assert got[9] == [(80, 140)] and got[10] == [(90, 150)]
 
 
+def test_passages_around_a_phrase_that_many_documents_hold(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BLOCK", 100)
+    phrase, rows = words(24, 1), []
+    for k in range(300):
+        before, after = words(13, 100 + k // 2), words(13, 500 + k // 2)
+        if k >= 200:                       # these share the phrase only
+            before, after = words(13, 1000 + k), words(13, 2000 + k)
+        rows.append((k, " ".join([*words(40, 3000 + k), *before, *phrase, *after, *words(40, 4000 + k)])))
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.twin, r.first_word, r.end_word) for r in found.collect()} == {(i, i ^ 1, 40, 90) for i in range(200)}
+
+
 def test_decontamination_in_one_or_many_blocks(spark, docs):
     item = " ".join(words(60, 2)[10:40])
     items = spark.createDataFrame([("a", item.upper()), ("b", item), (None, "two  words"), ("c", None), ("d", "!")], "item_id string, text string")
