@@ -75,6 +75,18 @@ def test_repeated_passages(docs):
     assert got[9] == [(80, 140)] and got[10] == [(90, 150)]
 
 
+def test_edited_passages_of_the_least_length(spark):
+    """One changed word in fifty leaves a similarity of at least 0.8, wherever it is."""
+    rows = []
+    for k in range(200):
+        shared = words(50, 1000 + k)
+        edited = [*shared[:k % 50], "changed", *shared[k % 50 + 1:]]
+        rows += [(2 * k, " ".join([*words(70, 2000 + k), *shared, *words(70, 3000 + k)])),
+                 (2 * k + 1, " ".join([*words(60, 4000 + k), *edited, *words(80, 5000 + k)]))]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.twin) for r in found.collect()} == {(i, i ^ 1) for i in range(400)}
+
+
 def test_passages_around_a_phrase_that_many_documents_hold(spark, monkeypatch):
     monkeypatch.setattr(repeated_passages, "BLOCK", 100)
     phrase, rows = words(24, 1), []
