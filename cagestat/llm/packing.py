@@ -7,14 +7,15 @@ packing of everything would, and no task grows with the corpus.
 
 A group starts from best-fit decreasing.  If that takes more sequences than
 the total length needs, a bin completion search tries to beat it: it fills one
-sequence at a time around the longest piece left and gives up once the waste
-rules out a better packing.
+sequence at a time around the longest piece left.  Once the waste rules out a
+better packing, it goes back and tries the other fillings of earlier sequences.
 """
 
 from __future__ import annotations
 
 import os
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
@@ -138,8 +139,11 @@ def _pack_group(table: pa.Table, size: int) -> pa.Table:
     lengths = table["length"].to_numpy()
     order = np.argsort(-lengths, kind="stable")
     bins = _best_fit(lengths[order].tolist(), size)
-    if len(bins) > -(-int(lengths.sum()) // size):
-        bins = _complete(lengths[order].tolist(), size, len(bins)) or bins
+    while len(bins) > -(-int(lengths.sum()) // size):
+        better = _complete(lengths[order].tolist(), size, len(bins))
+        if not better:
+            break
+        bins = better
     sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     for number, members in enumerate(bins):
         rows = order[members]
@@ -172,27 +176,78 @@ def _best_fit(lengths: list[int], size: int) -> list[list[int]]:
     return bins
 
 
-def _complete(lengths: list[int], size: int, best: int, steps: int = 500) -> list[list[int]] | None:
-    """A packing into fewer than ``best`` sequences, or None if the search finds none."""
+def _complete(lengths: list[int], size: int, best: int, steps: int = 500, turns: int = 2000) -> list[list[int]] | None:
+    """A packing into fewer than ``best`` sequences, or None if the search finds none.
+
+    Each sequence first gets its fullest filling.  Where the waste gets too
+    high, the last sequence with another undominated filling takes that one,
+    up to ``turns`` times; ``steps`` bounds the search for fillings.
+    """
     spare = (best - 1) * size - sum(lengths)      # what may be wasted to beat the best packing
-    stock: dict[int, list[int]] = {}
-    for piece, length in enumerate(lengths):
-        stock.setdefault(length, []).append(piece)
-    kinds = sorted(stock)                         # lengths left, ascending
-    bins = []
+    if spare < 0:
+        return None
+    left = Counter(lengths)
+    kinds = sorted(left)                          # lengths left, ascending
+    path: list[tuple[list[int], list[list[int]] | None]] = []     # fillings, and the others not tried yet
     while kinds:
-        filling = [kinds[-1], *_fill(kinds, stock, size - kinds[-1], steps)]
+        filling, others = [kinds[-1], *_fill(kinds, left, size - kinds[-1], steps)], None
+        while not filling or size - sum(filling) > spare:
+            if not path or not turns:
+                return None
+            turns -= 1
+            tried, others = path.pop()
+            spare += size - sum(tried)
+            for length in tried:
+                if not left[length]:
+                    insort(kinds, length)
+                left[length] += 1
+            if others is None:
+                others = [f for f in _fillings(kinds, left, size, spare, steps) if f != tried]
+                others.sort(key=sum)
+            filling = others.pop() if others else []
         spare -= size - sum(filling)
-        if spare < 0:
-            return None
-        bins.append([stock[length].pop() for length in filling])
-        for length in set(filling):
-            if not stock[length]:
+        path.append((filling, others))
+        for length in filling:
+            left[length] -= 1
+            if not left[length]:
                 kinds.pop(bisect_left(kinds, length))
-    return bins
+    stock: dict[int, list[int]] = {}
+    for piece, length in enumerate(lengths):
+        stock.setdefault(length, []).append(piece)
+    return [[stock[length].pop() for length in filling] for filling, _ in path]
+
+
+def _fillings(kinds: list[int], left: Counter[int], size: int, spare: int, steps: int) -> list[list[int]]:
+    """Fillings around the longest piece that waste at most ``spare``.
+
+    Leaves out those where a longer piece fits in place of one or of nothing:
+    what such a filling leaves over is never easier to pack.
+    """
+    out, chosen, used = [], [kinds[-1]], Counter(kinds[-1:])
+
+    def search(room: int, upto: int) -> None:
+        nonlocal steps
+        if room <= spare and not any(
+                used[longer] < left[longer] for length in {0, *chosen[1:]}
+                for longer in kinds[bisect_right(kinds, length):bisect_right(kinds, length + room)]):
+            out.append(list(chosen))
+        at = bisect_right(kinds, room, 0, upto) - 1
+        while at >= 0 and steps > 0:
+            length = kinds[at]
+            if used[length] < left[length]:
+                steps -= 1
+                used[length] += 1
+                chosen.append(length)
+                search(room - length, at + 1)
+                chosen.pop()
+                used[length] -= 1
+            at -= 1
+
+    search(size - kinds[-1], len(kinds))
+    return out
 
 
-def _fill(kinds: list[int], stock: dict[int, list[int]], room: int, steps: int) -> list[int]:
+def _fill(kinds: list[int], left: Counter[int], room: int, steps: int) -> list[int]:
     """The fullest filling of ``room`` besides one piece of the longest kind.
 
     Tries fillings in order of their longest pieces, the first being the
@@ -210,7 +265,7 @@ def _fill(kinds: list[int], stock: dict[int, list[int]], room: int, steps: int)
         at = bisect_left(kinds, room + 1, 0, upto) - 1
         while at >= 0 and waste and steps > 0:
             length = kinds[at]
-            if used.get(length, 0) < len(stock[length]):
+            if used.get(length, 0) < left[length]:
                 steps -= 1
                 used[length] = used.get(length, 0) + 1
                 chosen.append(length)

@@ -139,6 +139,14 @@ def test_bin_completion_beats_best_fit():
     assert sorted(i for b in better for i in b) == list(range(2000)) and all(sum(lengths[i] for i in b) <= 4096 for b in better)
 
 
+def test_bin_completion_reconsiders_earlier_sequences():
+    lengths = [50, 45, 40, 40, 35, 26, 25, 24, 15]
+    assert len(packing._best_fit(lengths, 100)) == 4
+    found = packing._complete(lengths, 100, 4)
+    assert len(found) == 3 and sorted(i for b in found for i in b) == list(range(9))
+    assert all(sum(lengths[i] for i in b) == 100 for b in found)
+
+
 def test_toxicity_ignores_groups_and_learns_insults(spark):
     rnd = random.Random(1)
     rows = []
