@@ -28,9 +28,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from cagestat.session import stored
 
-#: Text parts whose ids a Python worker remembers, by tokenizer, so that words are
-#: encoded once for many tasks; beyond this number it starts anew.
-REMEMBERED = 1_000_000
+#: Bytes of text parts with their ids that a task remembers, and that a Python worker
+#: keeps of them, by tokenizer, so that common words are encoded once for many tasks.
+IN_TASK, KEPT = 192_000_000, 64_000_000
 _KNOWN: dict[int, dict[str, bytes]] = {}
 
 
@@ -85,23 +85,46 @@ def _tokenize(batches: Iterator[pa.RecordBatch], sent: Broadcast, size: int, end
     tokenizer = Tokenizer.from_str(sent.value)
     known = _KNOWN.setdefault(hash(sent.value), {"": b""})
     end, width = np.uint32(end_id).tobytes(), 4 * size
-    for batch in batches:
-        rows = []
-        for doc, text in zip(batch["id"].to_pylist(), batch["text"]):
-            parts = (text.as_py() or "").replace("\n", " ").split(" ")
-            new = set(parts).difference(known)
-            if new:
-                if len(known) > REMEMBERED:
-                    known.clear()
-                    known[""], new = b"", set(parts) - {""}
-                _learn(new, known, tokenizer)
-            ids = b"".join(map(known.__getitem__, parts)) + end
-            rows += [(doc, k, k * size, len(ids[at:at + width]) // 4, ids[at:at + width])
-                     for k, at in enumerate(range(0, len(ids), width))]
-            if len(rows) >= 2000:
-                yield _pieces(rows)
-                rows = []
-        yield _pieces(rows)
+    held = KEPT
+    try:
+        for batch in batches:
+            rows = []
+            for doc, text in zip(batch["id"].to_pylist(), batch["text"]):
+                parts = (text.as_py() or "").replace("\n", " ").split(" ")
+                new = set(parts).difference(known)
+                if new:
+                    held += sum(map(_size, new))
+                    if held > IN_TASK:
+                        _forget(known)
+                        new = set(parts).difference(known)
+                        held = KEPT + sum(map(_size, new))
+                    _learn(new, known, tokenizer)
+                ids = b"".join(map(known.__getitem__, parts)) + end
+                rows += [(doc, k, k * size, len(ids[at:at + width]) // 4, ids[at:at + width])
+                         for k, at in enumerate(range(0, len(ids), width))]
+                if len(rows) >= 2000:
+                    yield _pieces(rows)
+                    rows = []
+            yield _pieces(rows)
+    finally:
+        _forget(known)
+
+
+def _size(part: str) -> int:
+    """About the bytes that a text part and its ids take in memory."""
+    return 200 + 3 * len(part)
+
+
+def _forget(known: dict[str, bytes]) -> None:
+    """Keep the parts met first, as common words are, up to ``KEPT`` bytes."""
+    kept, held = {}, 0
+    for part, ids in known.items():
+        held += _size(part)
+        if held > KEPT:
+            break
+        kept[part] = ids
+    known.clear()
+    known.update(kept)
 
 
 def _learn(parts: set[str], known: dict[str, bytes], tokenizer) -> None:
