@@ -1,14 +1,11 @@
 """Record linkage between sources that share no key.
 
 Scorecard events, stats events and odds rows are linked by date and fuzzy
-text.  The date band (within one day) is turned into an equi-join: each
-left row is exploded into the three days it may match, and the join key is
-the day.  No cartesian product is formed; the only pairs scored are those
-sharing a day block.  Scores use the native token-set expression from
-``cagestat.functions.text``; each row is tokenised once before the join, so
-a pair only pays for the set operations and the subsequence length.  The
-best candidate per row is chosen with
-``max_by``, an aggregate that combines partially before the shuffle.
+text.  The date band (within one day) is turned into an equi-join: each row
+of one side is exploded into the days it may match.  Texts are scored apart
+from the rows that hold them: two locations or names once, however many
+events or odds rows they stand in, and names only if ``operators.names``
+finds that they can reach the threshold.
 """
 
 from __future__ import annotations
@@ -20,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cagestat.functions.dates import parse_dmy, parse_iso
 from cagestat.functions.text import full_name, token_set, token_set_score_of
+from cagestat.operators.names import name_key, similar_names
 from cagestat.operators.results import distinct_fights
 
 
@@ -34,26 +32,33 @@ def scorecard_events(decision_events: DataFrame) -> DataFrame:
                                   parse_dmy(F.col("event_date")).alias("card_date"))
 
 
-def _location(c: Column) -> Column:
-    return F.coalesce(c, F.lit(""))
+def _place(location: Column) -> Column:
+    """A location's sorted words: locations with equal words score the same with any other."""
+    return F.array_join(token_set(location), " ")
+
+
+def _scored(met: DataFrame) -> DataFrame:
+    """``met`` with the score of ``card_place`` and ``stats_place``, each pair of places scored once."""
+    pairs = met.select("card_place", "stats_place").distinct().withColumn("score", token_set_score_of(
+        F.split("card_place", " "), F.split("stats_place", " ")))
+    return met.join(pairs, ["card_place", "stats_place"])
 
 
 def match_decision_events(decision_events: DataFrame, fight_events: DataFrame,
                           name_marker: str = "UFC", tolerance: int = 1) -> DataFrame:
     """Each scorecard event naming ``name_marker`` gets the stats event within a day
     whose location scores best; ties go to the later stats event."""
-    cards = scorecard_events(decision_events)
+    cards = scorecard_events(decision_events).withColumn("card_place", _place(F.col("event_location")))
     taking_part = cards.where(F.col("event_name").contains(name_marker) & F.col("card_date").isNotNull())
-    keyed = taking_part.select("event_url", token_set(_location(F.col("event_location"))).alias("ta"),
-                               F.explode(day_band(F.col("card_date"), tolerance)).alias("day"))
-    stats = fight_events.select("event_id", F.col("event_date").alias("day"),
-                                token_set(_location(F.col("event_location"))).alias("tb"))
-    pairs = keyed.join(stats, "day").withColumn("score", token_set_score_of(F.col("ta"), F.col("tb")))
-    best = pairs.groupBy("event_url").agg(F.max_by(
+    asked = taking_part.select("card_date", "card_place").distinct()
+    stats = fight_events.groupBy(F.col("event_date").alias("day"), _place(F.col("event_location")).alias("stats_place")).agg(
+        F.max("event_id").alias("event_id"))
+    met = asked.withColumn("day", F.explode(day_band(F.col("card_date"), tolerance))).join(stats, "day")
+    best = _scored(met).groupBy("card_date", "card_place").agg(F.max_by(
         F.struct("event_id", "score"), F.struct("score", "day", "event_id")).alias("b"))
-    return (cards.select("event_url").join(best, "event_url", "left")
-            .select("event_url", F.col("b.event_id").alias("event_id"),
-                    F.col("b.score").alias("match_score")))
+    found = taking_part.join(best, ["card_date", "card_place"]).select("event_url", "b.*")
+    return cards.select("event_url").join(found, "event_url", "left").select(
+        "event_url", "event_id", F.col("score").alias("match_score"))
 
 
 def backfill_scorecard_event_ids(decision_events: DataFrame, fight_events: DataFrame,
@@ -62,23 +67,20 @@ def backfill_scorecard_event_ids(decision_events: DataFrame, fight_events: DataF
     """Each recent stats event picks its best scorecard event (ties: listed earlier);
     when several pick one scorecard event, the earliest-dated stats event keeps it."""
     cards = scorecard_events(decision_events)
+    # of the scorecard events at one place that a day can match, only the one listed first is ever picked
     dated = cards.where(F.col("card_date").isNotNull()).select(
-        "event_url", "list_pos", token_set(_location(F.col("event_location"))).alias("ta"),
-        F.explode(day_band(F.col("card_date"), tolerance)).alias("day"))
-    stats = fight_events.where(F.col("event_date") >= F.lit(since)).select(
-        "event_id", F.col("event_date").alias("day"), token_set(_location(F.col("event_location"))).alias("tb"))
-    pairs = stats.join(dated, "day").withColumn("score", token_set_score_of(F.col("ta"), F.col("tb")))
-    # Each stats event: best score, ties to the smaller list position.
-    picks = pairs.groupBy("event_id").agg(F.max_by(
-        F.struct("event_url", "score", F.col("day").alias("event_date")),
-        F.struct("score", (-F.col("list_pos")).alias("pos"))).alias("p")).select(
-        "event_id", "p.event_url", "p.score", "p.event_date")
-    # Each scorecard event: the earliest-dated stats event that picked it.
-    winners = picks.groupBy("event_url").agg(F.min_by(
-        F.struct("event_id", "score"), F.struct("event_date", "event_id")).alias("w"))
-    return (cards.select("event_url").join(winners, "event_url", "left")
-            .select("event_url", F.col("w.event_id").alias("event_id"),
-                    F.col("w.score").alias("match_score")))
+        "event_url", "list_pos", _place(F.col("event_location")).alias("card_place"),
+        F.explode(day_band(F.col("card_date"), tolerance)).alias("day")).groupBy("day", "card_place").agg(
+        F.min(F.struct("list_pos", "event_url")).alias("card"))
+    # and of the stats events at one place and day, one wins
+    stats = fight_events.where(F.col("event_date") >= F.lit(since)).groupBy(
+        F.col("event_date").alias("day"), _place(F.col("event_location")).alias("stats_place")).agg(F.min("event_id").alias("event_id"))
+    picks = _scored(stats.join(dated, "day")).groupBy("event_id", "day").agg(F.max_by(
+        F.struct("card.event_url", "score"), F.struct("score", -F.col("card.list_pos"))).alias("p"))
+    winners = picks.groupBy("p.event_url").agg(F.min_by(
+        F.struct("event_id", "p.score"), F.struct("day", "event_id")).alias("w"))
+    return cards.select("event_url").join(winners, "event_url", "left").select(
+        "event_url", "w.event_id", F.col("w.score").alias("match_score"))
 
 
 def fight_corners(fights: DataFrame, fight_events: DataFrame, fighters: DataFrame) -> DataFrame:
@@ -101,13 +103,13 @@ def match_fighter_odds_rows(fights: DataFrame, fight_events: DataFrame, fighters
     corners = (fight_corners(fights, fight_events, fighters)
                .where(F.col("event_date").isNotNull() & F.col("name").isNotNull())
                .select("fight_id", "fighter_id", "event_date", "name").distinct()
-               .withColumn("_ta", token_set(F.lower(F.col("name")))))
+               .withColumn("left_name", name_key(F.col("name"))))
     odds = american_odds.withColumn("_card_day", parse_iso(F.col("card_date"))) \
-        .where(F.col("_card_day").isNotNull()).withColumn("_tb", token_set(F.lower(F.col("fighter"))))
+        .where(F.col("_card_day").isNotNull()).withColumn("right_name", name_key(F.col("fighter")))
+    similar = similar_names(fighters.select(name_key(full_name(F.col("first_name"), F.col("last_name"))).alias("name")),
+                            odds.select(F.col("right_name").alias("name")), threshold)
     keyed = odds.withColumn("event_date", F.explode(day_band(F.col("_card_day"), tolerance)))
-    pairs = corners.join(keyed, "event_date").withColumn(
-        "score", token_set_score_of(F.col("_ta"), F.col("_tb")))
-    return pairs.where(F.col("score") >= threshold).drop("_ta", "_tb")
+    return corners.join(similar, "left_name").join(keyed, ["right_name", "event_date"]).drop("left_name", "right_name")
 
 
 def match_fighter_odds(fights: DataFrame, fight_events: DataFrame, fighters: DataFrame,

@@ -148,25 +148,23 @@ def pull_closing_odds(references: DataFrame, odds_snapshots: DataFrame,
                       markets: list[str] | None = None) -> DataFrame:
     """Each book's latest poll at or before midnight UTC of the event day, per referenced bout.
 
-    Rows of one name at one poll are resolved by the largest ``ingested_at``,
-    then the larger price (then the larger point, so the choice is stable).  The per-name aggregate runs first (partial,
-    so a heavily polled bout is combined before the shuffle); the choice of
-    the book's last poll is then a window over a handful of names.
+    The feed is first reduced to the latest poll time of each book and day (a
+    plain maximum, combined before the shuffle).  Only rows of the poll times
+    that close a bout are then read, a handful of names each.  Rows of one name
+    at one poll are resolved by the largest ``ingested_at``, then the larger
+    price (then the larger point, so the choice is stable).
     """
     markets = markets or CLOSING_MARKETS
     polls = odds_snapshots.where(F.col("market").isin(markets) & valid_price(F.col("price")))
-    refs = references.select("event_id", "bout_id", F.col("event_date"))
-    joined = polls.join(refs, "bout_id").where(
-        F.col("snapshot_ts") <= _ts_at(F.col("event_date"), 0, 0))
-    per_name = joined.groupBy("event_id", "bout_id", "book", "market", "name").agg(
-        F.max_by(F.struct("price", "point", "snapshot_ts"),
-                 F.struct("snapshot_ts", "ingested_at", "price", "point")).alias("r"))
-    w = Window.partitionBy("event_id", "bout_id", "book", "market")
-    latest = per_name.withColumn("_last", F.max("r.snapshot_ts").over(w)) \
-        .where(F.col("r.snapshot_ts") == F.col("_last"))
-    return latest.select("event_id", "bout_id", "book", "market", "name",
-                         F.col("r.price").alias("price"), F.col("r.point").alias("point"),
-                         F.col("r.snapshot_ts").alias("snapshot_ts"))
+    line = ["bout_id", "book", "market"]
+    # a poll at midnight still counts for the day that begins
+    day = F.date_add(F.to_date(F.col("snapshot_ts") - F.expr("INTERVAL 1 MICROSECOND")), 1)
+    daily = polls.groupBy(*line, day.alias("day")).agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    closing = daily.join(references.select("event_id", "bout_id", "event_date"), "bout_id").where(
+        F.col("day") <= F.col("event_date")).groupBy("event_id", *line).agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    return polls.join(closing, [*line, "snapshot_ts"]).groupBy("event_id", *line, "name", "snapshot_ts").agg(
+        F.max(F.struct("ingested_at", "price", "point")).alias("r")).select(
+        "event_id", *line, "name", "r.price", "r.point", "snapshot_ts")
 
 
 def closing_records(closing: DataFrame) -> DataFrame:

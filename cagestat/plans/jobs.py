@@ -16,6 +16,7 @@ from cagestat.functions.text import fold_latin
 from cagestat.operators import bouts
 from cagestat.operators import events as ev
 from cagestat.operators import features as feat
+from cagestat.operators import fight_links as fl
 from cagestat.operators import fighters as fx
 from cagestat.operators import linkage as lk
 from cagestat.operators import odds as od
@@ -286,6 +287,26 @@ def backfill_scorecard_event_ids(spark: SparkSession, tables_dir: str) -> DataFr
     return matched
 
 
+def match_scorecard_fights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each decision page's stats-site fight, by matched event and both fighters' names."""
+    t = Tables(spark, tables_dir)
+    return fl.match_scorecard_fights(t.judge_cards, lk.match_decision_events(t.decision_events, t.fight_events), t.fights, t.fighters)
+
+
+def match_feed_bouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each odds feed bout's stats-site fight, by day and both fighters' names."""
+    t = Tables(spark, tables_dir)
+    return fl.match_feed_bouts(t.odds_snapshots, t.fights, t.fight_events, t.fighters)
+
+
+def unify_fight_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fight with its result, its judges' decision and its closing odds."""
+    t = Tables(spark, tables_dir)
+    return fl.unify_fight_sources(t.fights, t.fight_events, match_scorecard_fights(spark, tables_dir),
+                                  decision_type_from_cards(spark, tables_dir), materialize(match_feed_bouts(spark, tables_dir)),
+                                  closing_consensus_probability(spark, tables_dir))
+
+
 def match_fighter_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Historical odds rows of every fight corner: one row per matching (fight, fighter, row)."""
     t = Tables(spark, tables_dir)
