@@ -20,7 +20,7 @@ from cagestat.plans import jobs
 def available_jobs() -> dict:
     return {name: fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
             if not name.startswith("_") and fn.__module__ == jobs.__name__
-            and list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]}
+            and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]}
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    parser.add_argument("--work-dir", help="lasting folder of a stream or document job, which resumes from it")
     parser.add_argument("--list", action="store_true", help="list the job names")
     args = parser.parse_args(argv)
     known = available_jobs()
@@ -43,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job not in known:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"cagestat-{args.job}").getOrCreate()
-    result = known[args.job](spark, args.tables_dir)
+    result = known[args.job](spark, args.tables_dir, **({"work_dir": args.work_dir} if args.work_dir else {}))
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer = writer.option("header", True)

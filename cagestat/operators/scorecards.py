@@ -1,14 +1,14 @@
 """Judges' scorecards: validation, valid cards, decision types and agreement.
 
 A fight's judge tables are few (three, sometimes two or four), but the jobs
-never collect or sort a fight's tables in one place: the "first three
-tables" rule comes from successive partial aggregates (see
-``ranked_tables``), and per-round comparisons are grouped by (fight, round).
+never sort all of a fight's tables in one place: of the "first three tables"
+each task keeps its own three before the shuffle, and per-round comparisons
+are grouped by (fight, round).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _INT = r"^[+-]?\d+$"
@@ -22,32 +22,30 @@ def _as_int(c: Column) -> Column:
     return F.when(_is_int(c), F.trim(c).try_cast("int"))
 
 
+def first_tables(judge_cards: DataFrame, first: int = 3) -> DataFrame:
+    """The first ``first`` distinct tables of each fight that has as many, with their ``position``.
+
+    Each task keeps no more than ``first`` tables of a fight before these are
+    put together, so a fight of any size stays small.
+    """
+    fight = Window.partitionBy("fight_url")
+    placed = judge_cards.distinct().withColumn("position", F.dense_rank().over(fight.orderBy("table_no"))).where(F.col("position") <= first)
+    return placed.withColumn("_last", F.max("position").over(fight)).where(F.col("_last") == first).drop("_last")
+
+
 def ranked_tables(judge_cards: DataFrame, first: int = 3) -> DataFrame:
-    """Distinct judge tables with their position in the fight and the fight's table count.
-
-    Only the first ``first`` positions matter, so instead of sorting every
-    fight's tables in one window partition, the smallest, second-smallest
-    and third-smallest table numbers come from successive partial
-    aggregates over the distinct (fight, table) pairs, each joined back
-    through a one-row-per-fight table.  A fight holding a large share of all
-    tables is then combined map-side like any other key.  Positions beyond
-    ``first`` are reported as ``first + 1``.
+    """All distinct tables with their position in the fight and its number of tables.
+
+    Positions beyond ``first`` are reported as ``first + 1``; the table numbers
+    at the others come from the few that each task keeps of a fight.
     """
     cards = judge_cards.distinct()
     pairs = cards.select("fight_url", "table_no").distinct()
-    ranks = pairs.groupBy("fight_url").agg(F.count(F.lit(1)).alias("n_tables"),
-                                           F.min("table_no").alias("t1"))
-    for k in range(2, first + 1):
-        prev = F.col(f"t{k - 1}")
-        nxt = (pairs.join(ranks.select("fight_url", prev.alias("_prev")), "fight_url")
-               .where(F.col("table_no") > F.col("_prev"))
-               .groupBy("fight_url").agg(F.min("table_no").alias(f"t{k}")))
-        ranks = ranks.join(nxt, "fight_url", "left")
-    position = F.lit(first + 1)
-    for k in range(first, 0, -1):
-        position = F.when(F.col("table_no") == F.col(f"t{k}"), F.lit(k)).otherwise(position)
-    out = cards.join(ranks, "fight_url").withColumn("position", position)
-    return out.drop(*[f"t{k}" for k in range(1, first + 1)])
+    place = F.row_number().over(Window.partitionBy("fight_url").orderBy("table_no"))
+    early = pairs.withColumn("position", place).where(F.col("position") <= first)
+    counts = pairs.groupBy("fight_url").agg(F.count(F.lit(1)).alias("n_tables"))
+    return cards.join(early, ["fight_url", "table_no"], "left").join(counts, "fight_url").withColumn(
+        "position", F.coalesce("position", F.lit(first + 1)))
 
 
 def filter_valid_scorecards(judge_cards: DataFrame) -> DataFrame:
@@ -57,9 +55,8 @@ def filter_valid_scorecards(judge_cards: DataFrame) -> DataFrame:
     can have gaps.  Round entries keep only integer scores; totals are kept
     when both are integers.
     """
-    t = ranked_tables(judge_cards)
     named = F.trim(F.coalesce(F.col("judge_name"), F.lit(""))) != ""
-    kept = t.where((F.col("n_tables") >= 3) & (F.col("position") <= 3) & named)
+    kept = first_tables(judge_cards).where(named)
     rounds = F.transform(
         F.filter("rounds", lambda r: _is_int(r["fighter1"]) & _is_int(r["fighter2"])),
         lambda r: F.struct(r["round"].alias("round"), _as_int(r["fighter1"]).alias("fighter1"),

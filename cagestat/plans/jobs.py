@@ -27,7 +27,7 @@ from cagestat.operators import upsert
 from cagestat.operators import validate as va
 from cagestat.plans import documents
 from cagestat.plans import styles as st
-from cagestat.session import log_dir, materialize, run_dir
+from cagestat.session import log_dir, log_records, materialize, run_dir
 from cagestat.sources import pages as pg
 from cagestat.sources import tables
 from cagestat.sources.tables import Tables, filled_values
@@ -340,7 +340,7 @@ def split_priced_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Priced and rejected events; one reject line per rejected event goes to the reject log."""
     t = Tables(spark, tables_dir)
     split = materialize(od.split_priced_events(t.fight_events, t.fights, _book_prices(t)))
-    od.reject_lines(t.fight_events, split).write.mode("append").text(log_dir(spark, "rejects"))
+    log_records(od.reject_lines(t.fight_events, split), log_dir(spark, "rejects"), "text")
     return split
 
 
@@ -356,7 +356,7 @@ def pull_odds_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bouts referenced by each event; one record per event is appended to the reference log."""
     t = Tables(spark, tables_dir)
     refs = materialize(od.pull_odds_references(t.fight_events, t.odds_snapshots))
-    od.reference_records(refs).write.mode("append").json(log_dir(spark, "odds_references"))
+    log_records(od.reference_records(refs), log_dir(spark, "odds_references"))
     return refs
 
 
@@ -369,7 +369,7 @@ def pull_closing_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closing lines per referenced bout; one record per event is appended to the closing log."""
     t = Tables(spark, tables_dir)
     closing = materialize(_closing(t))
-    od.closing_records(closing).write.mode("append").json(log_dir(spark, "closing_odds"))
+    log_records(od.closing_records(closing), log_dir(spark, "closing_odds"))
     return closing
 
 
@@ -549,41 +549,44 @@ def fighter_style_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- streams -----------------------------------------------------------------------------
 
+# These jobs read what has landed since their last run and stop.  ``work_dir`` is the lasting shared folder
+# of their output and progress: name the same one to resume.  Without it, a run starts anew.
+
 def _odds_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.read_stream(spark, tables_dir, "odds_snapshots", feeds.ODDS_SCHEMA)
 
 
-def capture_live_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+def capture_live_odds(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the odds feed into a durable log and return the log."""
-    out = run_dir(spark, "odds_log")
+    out = work_dir or run_dir(spark, "odds_log")
     feeds.capture_live_odds(_odds_stream(spark, tables_dir), f"{out}/log", f"{out}/checkpoint")
     return spark.read.schema(feeds.ODDS_SCHEMA).parquet(f"{out}/log")
 
 
-def dedup_odds_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dedup_odds_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the odds feed into a de-duplicated table and return it."""
-    out = run_dir(spark, "odds_dedup")
+    out = work_dir or run_dir(spark, "odds_dedup")
     feeds.dedup_odds_stream(_odds_stream(spark, tables_dir), f"{out}/table", f"{out}/checkpoint")
     return feeds.dedup_table(spark, f"{out}/table")
 
 
-def odds_line_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+def odds_line_movement(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Opening and latest price per bout, book, market and outcome from the batch log."""
-    out = run_dir(spark, "odds_lines")
+    out = work_dir or run_dir(spark, "odds_lines")
     feeds.line_movement_batches(_odds_stream(spark, tables_dir), f"{out}/batches", f"{out}/checkpoint")
     return feeds.line_movement_table(spark, f"{out}/batches")
 
 
-def odds_volume_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+def odds_volume_by_minute(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rows, distinct bouts and valid prices per book and one-minute window."""
-    out = run_dir(spark, "odds_volume")
+    out = work_dir or run_dir(spark, "odds_volume")
     feeds.volume_batches(_odds_stream(spark, tables_dir), f"{out}/batches", f"{out}/checkpoint")
     return feeds.volume_table(spark, f"{out}/batches")
 
 
-def track_live_bouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def track_live_bouts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Current state per bout from the update log (the newest poll, clock carried forward)."""
-    out = run_dir(spark, "bout_state")
+    out = work_dir or run_dir(spark, "bout_state")
     stream = feeds.read_stream(spark, tables_dir, "bout_status", feeds.BOUT_STATUS_SCHEMA)
     feeds.bout_state_batches(stream, f"{out}/batches", f"{out}/checkpoint")
     return feeds.bout_state_table(spark, f"{out}/batches")
@@ -601,7 +604,7 @@ def nest_event_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One document per stats event: coordinates, then fights with both corners and their rounds."""
     t = Tables(spark, tables_dir)
     return documents.nest_event_documents(t.fight_events, t.fights, t.rounds, t.round_results,
-                                          t.fighters, t.places)
+                                          t.fighters, t.places, card_order=t.card_order)
 
 
 def ingest_event_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -612,6 +615,12 @@ def ingest_event_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(docs.schema).json(path)
 
 
+def refresh_event_documents(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Bring a lasting folder of event documents up to date, writing only new and changed events."""
+    path = work_dir or run_dir(spark, "event_documents")
+    return documents.refresh_event_documents(nest_event_documents(spark, tables_dir), path)
+
+
 def nest_scorecard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event -> fights -> ``JudgeN`` -> rounds and total, one document per scorecard event."""
     t = Tables(spark, tables_dir)
@@ -647,7 +656,7 @@ def attach_historical_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_dir(spark, "odds_documents")
     documents.write_event_documents(docs, f"{path}/documents")
     split = od.split_priced_events(t.fight_events, t.fights, prices)
-    od.reject_lines(t.fight_events, split).write.mode("append").text(log_dir(spark, "rejects"))
+    log_records(od.reject_lines(t.fight_events, split), log_dir(spark, "rejects"), "text")
     return spark.read.schema(docs.schema).json(f"{path}/documents")
 
 

@@ -28,6 +28,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cagestat.functions.quantiles import exact_quantiles
 from cagestat.operators.features import FEATURE_COLUMNS, MODEL_FEATURES
 from cagestat.session import shared_dir
 
@@ -277,14 +278,9 @@ def cluster_profiles(features: DataFrame, clusters: DataFrame) -> DataFrame:
 
 
 def box_stats(long: DataFrame, keys: list[str]) -> DataFrame:
-    """Quartiles (linear interpolation), whiskers at 1.5 IQR, and counts per group.
-
-    Exact percentiles keep one value-count map per group; groups here are
-    (cluster, feature), so each holds at most one value per fighter.
-    """
+    """Quartiles (linear interpolation), whiskers at 1.5 IQR, and counts per group."""
     values = long.where(F.col("value").isNotNull())
-    q = values.groupBy(*keys).agg(
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("q"), F.count(F.lit(1)).alias("n"))
+    q = exact_quantiles(values, keys, [0.25, 0.5, 0.75])
     q = q.select(*keys, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                  F.col("q")[2].alias("q3"), "n")
     iqr = F.col("q3") - F.col("q1")
@@ -319,8 +315,8 @@ def membership_summary(shares: DataFrame, k: int = N_STYLES) -> DataFrame:
         F.struct(F.lit(i).alias("cluster"), F.col(f"share_{i}").alias("v")) for i in range(k)])).alias("x")) \
         .select("x.cluster", "x.v").where(F.col("v").isNotNull())
     agg = long.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), F.percentile("v", [0.25, 0.5, 0.75]).alias("q"), F.max("v").alias("max"))
+        F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"), F.min("v").alias("min"), F.max("v").alias("max"))
+    agg = agg.join(exact_quantiles(long.withColumnRenamed("v", "value"), ["cluster"], [0.25, 0.5, 0.75]), "cluster")
     return agg.select("cluster", "n", "mean", F.when(F.col("n") >= 2, F.col("std")).alias("std"), "min",
                       F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"),
                       "max")

@@ -12,7 +12,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -55,6 +57,25 @@ def log_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/logs/{name}"
 
 
+def log_records(records: DataFrame, path: str, fmt: str = "json") -> None:
+    """Append the records of one run to the log at ``path``, as partition ``run`` of it.
+
+    A run is named by the digest of its records, so a run that is repeated,
+    after a failure or by mistake, finds them there and leaves the log as it is.
+    """
+    spark = records.sparkSession
+    n, digest = records.agg(F.count("*"), F.sum(F.xxhash64(*records.columns).cast("decimal(38,0)"))).first()
+    run = f"{n}_{digest or 0}"
+    try:
+        known = spark.read.format(fmt).schema(f"`{records.columns[0]}` string, run string").load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known = None
+    if n and (known is None or known.where(F.col("run") == run).isEmpty()):
+        records.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").format(fmt).save(path)
+
+
 def materialize(df):
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
