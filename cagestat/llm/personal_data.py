@@ -57,8 +57,19 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", near_words: i
 
 
 def redacted(text: Column, personal: Column) -> Column:
-    """The text with entities replaced by their kind, such as [EMAIL], and revealing terms removed."""
-    return F.arrow_udf(_redact, "string")(text, personal)
+    """The text with entities replaced by their kind, such as [EMAIL], and revealing terms removed.
+
+    Of spans that overlap, the first one's replacement stands for all.
+    """
+    def replace(done: Column, span: Column) -> Column:
+        label = F.when(span["kind"] == "term", "").otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
+        more = F.concat(F.substr(text, done["upto"] + 1, span["start"].cast("int") - done["upto"]), label)
+        return F.struct(F.concat(done["text"], F.when(span["start"] >= done["upto"], more).otherwise("")).alias("text"),
+                        F.greatest(done["upto"], span["end"].cast("int")).alias("upto"))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("upto"))
+    spliced = F.aggregate(personal, start, replace, lambda done: F.concat(done["text"], F.substr(text, done["upto"] + 1)))
+    return F.when(F.size(personal) > 0, spliced).otherwise(text)
 
 
 def _revealing_terms(texts: DataFrame, near: int, contexts: int, doubt: float, block: int) -> DataFrame:
@@ -185,18 +196,6 @@ def _finder(sent: Broadcast):
     return find
 
 
-def _redact(texts: pa.Array, personal: pa.Array) -> pa.Array:
-    out = []
-    for text, spans in zip(texts.to_pylist(), personal.to_pylist()):
-        parts, at = [], 0
-        for span in spans or () if text is not None else ():
-            if span["start"] >= at:
-                parts += [text[at:span["start"]], "" if span["kind"] == "term" else f"[{span['kind'].upper()}]"]
-            at = max(at, span["end"])
-        out.append("".join([*parts, text[at:]]) if parts else text)
-    return pa.array(out, pa.string())
-
-
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spans of personal data in every document."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
