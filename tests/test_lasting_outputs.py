@@ -1,11 +1,13 @@
 """Jobs that are stopped, resumed and repeated on the same folders; the small tables are made up for the tests."""
 
+import csv
 import os
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from cagestat.functions.quantiles import exact_quantiles
+from cagestat.operators import precomp
 from cagestat.plans import documents, jobs
 from cagestat.session import log_records
 from cagestat.streaming import feeds
@@ -60,3 +62,15 @@ def test_quantiles_equal_numpy(spark):
     for k, values in groups.items():
         assert got[k].n == len(values) and np.allclose(got[k].q, np.quantile(values, shares), rtol=1e-12, atol=0)
     assert exact_quantiles(rows.limit(0), ["g"], shares).count() == 0
+
+
+def test_csv_rows_are_numbered_in_file_order(spark, tmp_path):
+    """Values with quotes, separators, line breaks and blanks, over files of different sizes."""
+    values = ['say "hi"', "a,b", "back\\slash", "two\nlines", "cr\r\nlf", " blank ", "é", "", None, '"', "\\", "x" * 5000]
+    rows = [(f"r{i}", values[i % len(values)]) for i in range(300)]
+    for name, part in (("c", rows[200:]), ("a", rows[:3]), ("b", rows[3:200])):
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, lineterminator="\n")
+            writer.writerows([("id", "text"), *part])
+    got = sorted((r.row_no, r.id, r.text) for r in precomp.scan_csv(spark, str(tmp_path)).collect())
+    assert got == [(i, name, value or None) for i, (name, value) in enumerate(rows)]
