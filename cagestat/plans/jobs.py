@@ -20,6 +20,7 @@ from cagestat.operators import fight_links as fl
 from cagestat.operators import fighters as fx
 from cagestat.operators import linkage as lk
 from cagestat.operators import odds as od
+from cagestat.operators import prefight as pf
 from cagestat.operators import results as res
 from cagestat.operators import rounds as rd
 from cagestat.operators import scorecards as sc
@@ -313,6 +314,14 @@ def match_fighter_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.match_fighter_odds(t.fights, t.fight_events, t.fighters, t.american_odds)
 
 
+def prefight_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Career averages before each fight, also written as the headered CSV that the pre-fight lookups read."""
+    t = Tables(spark, tables_dir)
+    averages = materialize(pf.prefight_averages(t.fights, t.fight_events, t.rounds, t.round_results))
+    averages.write.option("header", True).csv(run_dir(spark, "prefight_averages"))
+    return averages
+
+
 # --- historical odds ------------------------------------------------------------
 
 def convert_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
