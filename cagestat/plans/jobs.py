@@ -301,11 +301,14 @@ def match_feed_bouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unify_fight_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every fight with its result, its judges' decision and its closing odds."""
+    """Every fight with its result, its judges' decision and its closing odds.
+
+    Each source is matched in a job of its own, which keeps the plans small.
+    """
     t = Tables(spark, tables_dir)
-    return fl.unify_fight_sources(t.fights, t.fight_events, match_scorecard_fights(spark, tables_dir),
-                                  decision_type_from_cards(spark, tables_dir), materialize(match_feed_bouts(spark, tables_dir)),
-                                  closing_consensus_probability(spark, tables_dir))
+    sources = [materialize(job(spark, tables_dir)) for job in (
+        match_scorecard_fights, decision_type_from_cards, match_feed_bouts, closing_consensus_probability)]
+    return fl.unify_fight_sources(t.fights, t.fight_events, *sources)
 
 
 def match_fighter_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
