@@ -56,7 +56,15 @@ def type_round_stats(cells: DataFrame) -> DataFrame:
 
 
 def _wide(typed: DataFrame, keys: list[str], default_zero: bool) -> DataFrame:
-    """One row per key with a column per label (pairs as _land/_att)."""
+    """One row per key with a column per label (pairs as _land/_att).
+
+    Where both tables of a fight give a number, that of the totals table counts.
+    """
+    def value(label: str, column: str) -> Column:
+        of_kind = [F.max(F.when((F.col("name") == label) & (F.col("table_kind") == kind), F.col(column)))
+                   for kind in ("totals", "breakdown")]
+        return F.coalesce(*of_kind) if label in ("sig_str", "sig_str_pct") else F.max(F.when(F.col("name") == label, F.col(column)))
+
     name = F.coalesce(F.element_at(F.create_map(*[x for k, v in LABELS.items()
                                                   for x in (F.lit(k), F.lit(v))]), F.col("label")),
                       F.lit(None))
@@ -64,13 +72,13 @@ def _wide(typed: DataFrame, keys: list[str], default_zero: bool) -> DataFrame:
     aggs = []
     for lab in PAIR_LABELS:
         for part, col in (("land", "landed"), ("att", "attempted")):
-            c = F.max(F.when(F.col("name") == lab, F.col(col)))
+            c = value(lab, col)
             aggs.append((F.coalesce(c, F.lit(0)) if default_zero else c).alias(f"{lab}_{part}"))
     for lab in COUNT_LABELS:
         c = F.max(F.when(F.col("name") == lab, F.col("number"))).cast("int")
         aggs.append((F.coalesce(c, F.lit(0)) if default_zero else c).alias(lab))
     for lab in PCT_LABELS:
-        c = F.max(F.when(F.col("name") == lab, F.col("number")))
+        c = value(lab, "number")
         aggs.append((F.coalesce(c, F.lit(0.0)) if default_zero else c).alias(lab))
     aggs.append(F.max(F.when(F.col("name") == "ctrl", F.col("number"))).cast("int").alias("ctrl_s"))
     return t.groupBy(*keys).agg(*aggs)
@@ -81,7 +89,7 @@ def type_fight_totals(cells: DataFrame) -> DataFrame:
     overall = cells.where(F.col("round").isNull() & (F.col("col") > 0))
     v = typed_value(F.col("text"))
     typed = overall.select(F.regexp_extract("url", r"fight-details/([A-Za-z0-9]+)", 1).alias("fight_id"),
-                           "corner", "fighter_url", "label", v["landed"].alias("landed"),
+                           "corner", "fighter_url", "table_kind", "label", v["landed"].alias("landed"),
                            v["attempted"].alias("attempted"), v["number"].alias("number"))
     return _wide(typed, ["fight_id", "corner", "fighter_url"], default_zero=True)
 
@@ -96,6 +104,6 @@ def merge_round_breakdown(cells: DataFrame) -> DataFrame:
     flags = t.groupBy("fight_id", "round", "corner").agg(
         F.max((F.col("table_kind") == "totals").cast("int")).cast("boolean").alias("has_totals"),
         F.max((F.col("table_kind") == "breakdown").cast("int")).cast("boolean").alias("has_breakdown"))
-    wide = _wide(t.select("fight_id", "round", "corner", "fighter_url", "label", "landed", "attempted",
+    wide = _wide(t.select("fight_id", "round", "corner", "fighter_url", "table_kind", "label", "landed", "attempted",
                           "number"), ["fight_id", "round", "corner", "fighter_url"], default_zero=False)
     return wide.join(flags, ["fight_id", "round", "corner"])

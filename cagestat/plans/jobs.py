@@ -18,6 +18,7 @@ from cagestat.operators import events as ev
 from cagestat.operators import features as feat
 from cagestat.operators import fight_links as fl
 from cagestat.operators import fighters as fx
+from cagestat.operators import inplay, landed_pages
 from cagestat.operators import linkage as lk
 from cagestat.operators import odds as od
 from cagestat.operators import prefight as pf
@@ -604,6 +605,12 @@ def track_live_bouts(spark: SparkSession, tables_dir: str, work_dir: str | None
     return feeds.bout_state_table(spark, f"{out}/batches")
 
 
+def inplay_prices_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each bookmaker's winner prices moved from before the fight through every round."""
+    t = Tables(spark, tables_dir)
+    return inplay.inplay_prices_by_round(t.odds_snapshots, t.bout_status)
+
+
 # --- documents and ingestion jobs ------------------------------------------------------
 
 def assemble_fight_corners(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -679,6 +686,11 @@ def scan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pg.scan_pages(Tables(spark, tables_dir).pages).select("url", "kind", "html")
 
 
+def ingest_landed_pages(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Turn newly landed stats-site pages into tables, set broken ones aside and return the round statistics."""
+    return landed_pages.ingest_landed_pages(Tables(spark, tables_dir).site_pages, work_dir or run_dir(spark, "landed_tables"))
+
+
 def scan_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and filled values of every column the style analytics read."""
     reports = [filled_values(name, table) for name, table in tables.scan_tables(spark, tables_dir).items()]

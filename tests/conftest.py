@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["fight_events", "fighters", "fights", "rounds", "round_results", "decision_events",
-          "judge_cards", "american_odds", "places", "odds_snapshots", "bout_status", "pages"]
+          "judge_cards", "american_odds", "places", "odds_snapshots", "bout_status", "pages", "site_pages"]
 
 
 def data_dir(sf: str) -> str:
