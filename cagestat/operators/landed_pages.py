@@ -38,27 +38,34 @@ def landed_trees(site_pages: DataFrame) -> DataFrame:
     return page_elements(pages, ["event", "fight", "fighter"])
 
 
+def _read_tables() -> Column:
+    """Each table of the page: its headings, and its rows as cells that list their values, one a corner."""
+    def row(element: Column) -> Column:
+        return F.struct(element["seq"].alias("seq"), F.transform(
+            find(tagged("td"), element), lambda cell: F.transform(find(tagged("p"), cell), text)).alias("cells"))
+
+    return F.transform(find(tagged("table")), lambda table: F.struct(
+        F.transform(find(tagged("th"), table), lambda h: F.struct(h["seq"].alias("seq"), text(h).alias("text"))).alias("heads"),
+        F.transform(find(tagged("tr"), table), row).alias("rows")))
+
+
 def _round_table(label: str) -> Column:
-    """The page's per-round table that has a column ``label``: its labels, and each round's cells.
+    """The per-round one of ``tables`` that has a column ``label``: its labels, and each round's cells.
 
-    A cell lists its values, one a corner.  NULL if the page has no such table.
+    NULL if the page has no such table.
     """
-    def table(element: Column) -> Column:
-        heads = F.transform(find(tagged("th"), element), lambda h: F.struct(h["seq"].alias("seq"), text(h).alias("text")))
-        rounds = F.filter(heads, lambda h: h["text"].rlike(ROUND_HEADING))
+    def rounds(table: Column) -> Column:
+        def numbered(row: Column) -> Column:
+            above = F.filter(table["heads"], lambda h: (h["seq"] < row["seq"]) & h["text"].startswith("Round "))
+            number = F.regexp_extract(F.element_at(F.concat(F.array(F.lit("")), above["text"]), -1), ROUND_HEADING, 1)
+            return F.struct(number.try_cast("int").alias("round"), row["cells"].alias("cells"))
 
-        def cells(row: Column) -> Column:
-            above = F.filter(rounds, lambda h: h["seq"] < row["seq"])
-            number = F.regexp_extract(F.get(above, F.size(above) - 1)["text"], ROUND_HEADING, 1).try_cast("int")
-            return F.struct(number.alias("round"), F.transform(
-                find(tagged("td"), row), lambda cell: F.transform(find(tagged("p"), cell), text)).alias("cells"))
+        labels = F.filter(table["heads"]["text"], lambda h: ~h.startswith("Round "))
+        rows = F.transform(F.filter(table["rows"], lambda r: F.size(r["cells"]) > 0), numbered)
+        return F.struct(labels.alias("labels"), F.filter(rows, lambda r: r["round"].isNotNull()).alias("rounds"))
 
-        rows = F.transform(find(tagged("tr"), element), cells)
-        return F.struct(F.transform(F.filter(heads, lambda h: ~h["text"].rlike(ROUND_HEADING)), lambda h: h["text"]).alias("labels"),
-                        F.filter(rows, lambda r: r["round"].isNotNull() & (F.size(r["cells"]) > 0)).alias("rounds"))
-
-    tables = F.transform(find(tagged("table")), table)
-    return F.get(F.filter(tables, lambda t: F.array_contains(t["labels"], label) & (F.size(t["rounds"]) > 0)), F.lit(0))
+    own = F.filter("tables", lambda t: F.array_contains(t["heads"]["text"], label))
+    return F.get(F.filter(F.transform(own, rounds), lambda t: F.size(t["rounds"]) > 0), F.lit(0))
 
 
 def _numbers(table: Column) -> Column:
@@ -83,7 +90,8 @@ def check_fight_pages(trees: DataFrame) -> DataFrame:
     read = trees.where(F.col("kind") == "fight").select(
         "page_id", "url", "fetched_at", "error", entity_id(F.col("url"), "fight-details/").alias("fight_id"),
         F.transform(find(tagged("div", "b-fight-details__person")), fighter).alias("fighters"),
-        _round_table("KD").alias("totals"), _round_table("Head").alias("strikes"))
+        _read_tables().alias("tables"))
+    read = read.withColumns({"totals": _round_table("KD"), "strikes": _round_table("Head")}).drop("tables")
     totals, strikes = F.col("totals"), F.col("strikes")
     one, two = F.get("fighters", F.lit(0)), F.get("fighters", F.lit(1))
     problem = (F.when(F.col("error").isNotNull(), F.col("error"))
@@ -114,14 +122,21 @@ def round_results(sound: DataFrame) -> DataFrame:
     rows = sound.select("*", F.inline("totals.rounds").alias("totals_round", "totals_cells")).withColumn(
         "strikes_cells", F.get(strikes, F.lit(0))["cells"])
 
+    labels = [*PAIRS.values(), *(("totals", label) for label in COUNTS.values())]
+
+    def typed(at: int) -> Column:
+        texts = F.array(*[cell(table, label, F.lit(at)) for table, label in labels])
+        return F.transform(texts, lambda t: F.struct(*[typed_value(t)[part].alias(part) for part in ("landed", "attempted", "number")]))
+
     def corner(at: int) -> Column:
         values = []
-        for name, (table, label) in PAIRS.items():
-            typed = typed_value(cell(table, label, F.lit(at)))
-            values += [typed["landed"].alias(f"{name}_land"), typed["attempted"].alias(f"{name}_att")]
-        values += [typed_value(cell("totals", label, F.lit(at)))["number"].cast("int").alias(name) for name, label in COUNTS.items()]
+        for place, name in enumerate([*PAIRS, *COUNTS]):
+            value = F.get(f"typed_{at}", F.lit(place))
+            values += [value["number"].cast("int").alias(name)] if name in COUNTS else [
+                value["landed"].alias(f"{name}_land"), value["attempted"].alias(f"{name}_att")]
         return F.struct(F.get("fighters", F.lit(at)).alias("fighter_id"), *values)
 
+    rows = rows.withColumns({"typed_0": typed(0), "typed_1": typed(1)})
     both = rows.select(F.concat_ws("-", "fight_id", "totals_round").alias("rd_id"), corner(0).alias("a"), corner(1).alias("b"))
     sides = both.select("rd_id", F.inline(F.array(F.struct(F.col("a").alias("own"), F.col("b").alias("other")),
                                                   F.struct(F.col("b").alias("own"), F.col("a").alias("other")))))

@@ -18,7 +18,7 @@ from cagestat.operators import events as ev
 from cagestat.operators import features as feat
 from cagestat.operators import fight_links as fl
 from cagestat.operators import fighters as fx
-from cagestat.operators import inplay, landed_pages
+from cagestat.operators import arbitrage, inplay, judging, landed_pages
 from cagestat.operators import linkage as lk
 from cagestat.operators import odds as od
 from cagestat.operators import prefight as pf
@@ -605,6 +605,18 @@ def track_live_bouts(spark: SparkSession, tables_dir: str, work_dir: str | None
     return feeds.bout_state_table(spark, f"{out}/batches")
 
 
+def find_arbitrage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moments before a bout at which the best prices of both fighters give a sure profit."""
+    return arbitrage.find_arbitrage(Tables(spark, tables_dir).odds_snapshots)
+
+
+def judge_scoring_criteria(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each judge's rounds go to the fighter with more knockdowns, strikes, takedowns or control."""
+    t = Tables(spark, tables_dir)
+    return judging.judge_scoring_criteria(sc.filter_valid_scorecards(t.judge_cards), match_scorecard_fights(spark, tables_dir),
+                                          t.fights, t.round_results)
+
+
 def inplay_prices_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each bookmaker's winner prices moved from before the fight through every round."""
     t = Tables(spark, tables_dir)

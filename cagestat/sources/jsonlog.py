@@ -58,6 +58,6 @@ def scan_json_documents(spark: SparkSession, path: str, schema: StructType,
     """
     if not one_array_per_file:
         return spark.read.schema(schema).json(path)
-    text = spark.read.option("wholetext", True).text(path)
+    text = spark.read.text(path, wholetext=True)
     docs = F.from_json("value", ArrayType(schema))
     return text.select(F.explode(docs).alias("d")).select("d.*")
