@@ -37,8 +37,8 @@ class Windows(NamedTuple):
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
                          item_column: str = "item_id", item_text: str = "text", window: int = 10,
-                         block_bytes: int = 8_000_000) -> DataFrame:
-    """``docs`` with a column ``contamination``; one of that name is replaced.
+                         block_bytes: int = 8_000_000, column: str = "contamination") -> DataFrame:
+    """``docs`` with a new column, ``contamination`` by default; one of that name is replaced.
 
     Words are runs of ASCII letters and digits and non-ASCII characters, ASCII
     letters in lower case.  Every ``window`` consecutive words of an item are
@@ -53,19 +53,24 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, text_column: str
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
-    out = docs.withColumn("contamination", F.lit(None).cast(RESULT))
+    out = docs.withColumn(column, F.lit(None).cast(RESULT))
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         sent = spark.sparkContext.broadcast(_windows(part, window))
         if block:
             out = stored(out, "decontaminated")
-        out = out.withColumn("contamination", _scanner(sent)(F.col(text_column), F.col("contamination")))
+        out = out.withColumn(column, _scanner(sent)(F.col(text_column), F.col(column)))
     return out
 
 
-def remove_documents(docs: DataFrame) -> DataFrame:
-    """The documents without any hit word, without the column ``contamination``."""
-    return docs.filter("contamination.n_hit = 0").drop("contamination")
+def remove_documents(docs: DataFrame, least_words: int = 1, column: str = "contamination") -> DataFrame:
+    """The documents without a run of at least ``least_words`` hit words, without the column of hits.
+
+    Items of a word or two also occur in texts that have nothing to do with
+    them; a higher ``least_words`` keeps those texts.
+    """
+    passages = F.filter(F.col(column)["runs"], lambda run: run["end_word"] - run["word"] >= least_words)
+    return docs.filter(F.size(passages) == 0).drop(column)
 
 
 def without_hits(text: Column, contamination: Column) -> Column:

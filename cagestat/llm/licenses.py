@@ -1,7 +1,7 @@
 """Licence notices inside documents, by likeness to templates.
 
-Every line, every paragraph and the whole of a text is normalised to words and
-compared to licence templates by the Dice coefficient over word bigrams.  Two
+Every sentence, line and paragraph and the whole of a text is normalised to words
+and compared to licence templates by the Dice coefficient over word bigrams.  Two
 texts can only be alike if their numbers of bigrams are, so a template is
 listed under each number it may match and the comparison is a hash join on
 that number.  The templates are a fixed short list, so they are broadcast.
@@ -21,6 +21,18 @@ AS_IS = ("THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPR
          "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE "
          "FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION "
          "WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.")
+BSD_TERMS = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
+             "are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+             "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+             "disclaimer in the documentation and/or other materials provided with the distribution.")
+BSD_NAMES = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+             "this software without specific prior written permission.")
+BSD_AS_IS = ("THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT "
+             "LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE "
+             "COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES "
+             "(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) "
+             "HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) "
+             "ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
 #: Public licence notices: SPDX identifier and text.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -42,7 +54,19 @@ TEMPLATES = [
                          "as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with "
                 "this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("AGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+                          "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-3.0-or-later", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+                          "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1-or-later", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+                          "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("BSD-2-Clause", f"{BSD_TERMS} {BSD_AS_IS}"),
+    ("BSD-3-Clause", f"{BSD_TERMS} {BSD_NAMES} {BSD_AS_IS}"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
             "the above copyright notice and this permission notice appear in all copies."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
@@ -51,6 +75,13 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
 ]
 
 
@@ -58,18 +89,18 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                   templates: list[tuple[str, str]] | None = None, least: float = 0.85) -> DataFrame:
     """One row per licence of a document: id, ``license``, ``likeness``, ``notice``.
 
-    A part of the text (line, paragraph or all) belongs to the template it is
+    A part of the text (sentence, line, paragraph or all) belongs to the template it is
     most like, if their Dice coefficient is at least ``least``; ties go to the
     first identifier by name.  ``notice`` is the part most like the licence,
     the first in order among equals.  Null and empty texts have no licences,
     repeated rows count once; other columns are ignored.
     """
     text = F.col(text_column)
-    parts = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n[ \t\r]*\n"), F.array(text)))
+    parts = F.array_distinct(F.concat(F.split(text, r"\n|(?<=[.!?]) "), F.split(text, "\n"), F.split(text, r"\n[ \t\r]*\n"), F.array(text)))
     known = _by_size(docs.sparkSession, templates or TEMPLATES, least)
     longest = max(len(t) for _, t in templates or TEMPLATES) * 3
-    shaped = docs.select(F.col(id_column), F.explode(parts).alias("notice")).filter(
-        F.length("notice").between(8, longest)).withColumn("words", F.split(_normal(F.col("notice")), " "))
+    shaped = docs.select(F.col(id_column), F.explode(parts).alias("notice")).withColumn("plain", _normal(F.col("notice"))).filter(
+        F.length("plain").between(8, longest)).withColumn("words", F.split("plain", " ")).drop("plain")
     rows = shaped.withColumn("own", _bigrams("words")).withColumn("size", F.coalesce(F.size("own"), F.lit(0))).drop("words")
     met = rows.join(F.broadcast(known), "size")
     likeness = 2 * F.size(F.array_intersect("own", "bigrams")) / (F.col("size") + F.size("bigrams"))

@@ -50,13 +50,16 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id"
                              "id long, piece int, start long, length long, ids binary").withColumnRenamed("id", id_column)
 
 
-def pack(pieces: DataFrame, size: int = 4096, group_pieces: int = 50_000, seed: int = 0) -> DataFrame:
+def pack(pieces: DataFrame, size: int = 4096, group_pieces: int = 50_000, seed: int = 0,
+         steps: int = 500, turns: int = 2000) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, in as few sequences as it can.
 
     ``pieces`` needs a ``length`` from 1 to ``size``; its other columns should
     be narrow (join token ids back afterwards).  Existing columns named like
     the new ones are replaced.  Pieces of a sequence follow each other without
-    gaps from offset 0.
+    gaps from offset 0.  Where best fit is not at the lower bound, a search
+    tries at most ``steps`` fillings of a sequence and goes back to earlier
+    sequences ``turns`` times; more of both may save a sequence.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     groups = -(-pieces.count() // group_pieces) or 1
@@ -65,7 +68,7 @@ def pack(pieces: DataFrame, size: int = 4096, group_pieces: int = 50_000, seed:
     schema = StructType([*dealt.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
     def packed(table: pa.Table) -> pa.Table:
-        return _pack_group(table, size)
+        return _pack_group(table, size, steps, turns)
 
     return dealt.groupBy("_group").applyInArrow(packed, schema).drop("_group")
 
@@ -158,12 +161,12 @@ def _pieces(rows: list[tuple]) -> pa.RecordBatch:
         [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds.values())], list(kinds))
 
 
-def _pack_group(table: pa.Table, size: int) -> pa.Table:
+def _pack_group(table: pa.Table, size: int, steps: int, turns: int) -> pa.Table:
     lengths = table["length"].to_numpy()
     order = np.argsort(-lengths, kind="stable")
     bins = _best_fit(lengths[order].tolist(), size)
     while len(bins) > -(-int(lengths.sum()) // size):
-        better = _complete(lengths[order].tolist(), size, len(bins))
+        better = _complete(lengths[order].tolist(), size, len(bins), steps, turns)
         if not better:
             break
         bins = better

@@ -84,6 +84,7 @@ def blocks(html: str) -> list[Block]:
         parts.clear()
         linked = 0
 
+    html += ">"                         # ends a tag that the page breaks off in, so no search for its end runs twice
     for m in MARKUP.finditer(html):
         if m.start() > at:
             parts.append(html[at:m.start()])
@@ -114,7 +115,7 @@ def blocks(html: str) -> list[Block]:
             open_tags.append((tag, features))
             depth[tag] += 1
             around.update(features)
-    parts.append(html[at:])
+    parts.append(html[at:-1])
     flush()
     return out
 

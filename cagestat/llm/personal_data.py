@@ -37,8 +37,8 @@ ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end"
 
 
 def find_personal_data(docs: DataFrame, text_column: str = "text", near_words: int = 8, contexts: int = 3,
-                       doubt_bits: float = 1.0, block_terms: int = 1_000_000) -> DataFrame:
-    """``docs`` with a column ``personal``: its spans by start, in characters.
+                       doubt_bits: float = 1.0, block_terms: int = 1_000_000, column: str = "personal") -> DataFrame:
+    """``docs`` with its spans by start, in characters, in a new column, ``personal`` by default.
 
     A column of that name is replaced; a null text has no spans.  A term counts
     as revealing if it is within ``near_words`` words of one entity in at least
@@ -48,11 +48,11 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", near_words: i
     """
     texts = docs.select(F.col(text_column).alias("text"))
     terms = stored(_revealing_terms(texts, near_words, contexts, doubt_bits, block_terms), "revealing_terms")
-    out = docs.withColumn("personal", F.lit(None).cast(SPANS))
+    out = docs.withColumn(column, F.lit(None).cast(SPANS))
     for k, sent in enumerate(_blocks(terms, block_terms)):
         if k:
             out = stored(out, "personal_data")
-        out = out.withColumn("personal", _finder(sent)(F.col(text_column), F.col("personal")))
+        out = out.withColumn(column, _finder(sent)(F.col(text_column), F.col(column)))
     return out
 
 
@@ -129,8 +129,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], near: int) -> Iterator[pa.Rec
             own = set()
             for start, kind, end in entities(text or ""):
                 entity = hash_text(f"{kind} {re.sub('[^0-9]', '', text[start:end]) if kind else text[start:end].lower()}")
-                before = _hashes(text[max(0, start - 40 * near):start])[-near:]
-                after = _hashes(text[end:end + 40 * near])[:near]
+                before, after = _words_before(text, start, near), _words_after(text, end, near)
                 context = int(np.bitwise_xor.reduce(mix(np.array([*before[-2:], *after[:2]], np.int64).view(np.uint64))).view(np.int64))
                 own |= {(entity, int(term), context) for term in (*before, *after)}
             rows += own
@@ -138,6 +137,21 @@ def _neighbours(batches: Iterator[pa.RecordBatch], near: int) -> Iterator[pa.Rec
             [pa.array([r[k] for r in rows], pa.int64()) for k in range(3)], ["entity", "term", "context"])
 
 
+def _words_before(text: str, end: int, n: int) -> np.ndarray:
+    """The last ``n`` words before a place; one more shows that the first of them is whole."""
+    size = 16 * n
+    while len(found := _hashes(text[max(0, end - size):end])) <= n and size < end:
+        size *= 4
+    return found[-n:]
+
+
+def _words_after(text: str, start: int, n: int) -> np.ndarray:
+    size = 16 * n
+    while len(found := _hashes(text[start:start + size])) <= n and start + size < len(text):
+        size *= 4
+    return found[:n]
+
+
 def _hashes(text: str) -> np.ndarray:
     data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     return split_words(data, np.array([0, len(data)]), ALNUM).hashes.view(np.int64)

@@ -55,16 +55,19 @@ class Classifier(NamedTuple):
 def train_classifier(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic",
                      sample_rows: int = 20_000, fairness: float = 1.0, ridge: float = 1e-4,
                      steps: int = 200, seed: int = 0) -> Classifier:
-    """Fit on at most about ``sample_rows`` labelled rows, chosen by a hash of the text.
+    """Fit on at most about ``sample_rows`` labelled rows, chosen by a hash of all their columns.
 
-    Rows without a label are left out, a null text counts as empty.  With no
-    labelled row left, or one class only, the scores are constant.
+    So an id column lets copies of a text into the sample one by one.  Rows
+    that repeat in every column count once, rows without a label not at all;
+    a null text counts as empty.  With no labelled row left, or one class
+    only, the scores are constant.
     """
     rows = labelled.filter(F.col(label_column).isNotNull()).select(
-        F.col(text_column).alias("text"), F.col(label_column).cast("double").alias("label"))
-    share = min(1.0, sample_rows / max(1, rows.count()))
+        F.col(text_column).alias("text"), F.col(label_column).cast("double").alias("label"), F.expr("xxhash64(*)").alias("row"))
+    share = min(1.0, sample_rows / max(1, rows.agg(F.approx_count_distinct("row")).first()[0]))
     if share < 1:
-        rows = rows.filter(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30)))
+        rows = rows.filter(F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30)))
+    rows = rows.dropDuplicates(["row"]).drop("row")
     table = rows.mapInArrow(_features, "label double, words array<int>, gone array<int>, added array<int>").toArrow()
     label = table["label"].to_numpy()
     if not 0 < label.sum() < len(label):

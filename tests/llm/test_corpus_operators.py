@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -183,6 +184,45 @@ def test_licences(spark):
     assert got == {(1, "MIT"), (2, "MIT"), (5, "CC-BY-NC-4.0")}
 
 
+def test_neighbouring_licences_are_told_apart(spark):
+    """Every template is found as itself, also behind other sentences and before thousands of blanks."""
+    names = {name for name, _ in licenses.TEMPLATES}
+    rows = [(f"{name} {k} {shape.index('%s')}", shape % text) for k, (name, text) in enumerate(licenses.TEMPLATES)
+            for shape in ("%s", "Some words before.\n\n%s" + 6000 * " " + "\n\nOthers follow")]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r.doc_id for r in found if r.license == r.doc_id.split()[0]} == {name for name, _ in rows}
+    assert {"AGPL-3.0", "LGPL-3.0", "CC-BY-SA-4.0", "CC-BY-ND-4.0"} <= names
+    line = spark.createDataFrame([(1, "About us. Licensed under the MIT License. See LICENSE for details.")], "doc_id long, text string")
+    assert [r.license for r in licenses.find_licenses(line).collect()] == ["MIT"]
+
+
+def test_copies_do_not_swell_the_training_sample(spark, monkeypatch):
+    """Nine tenths of the rows share one text, yet the sample keeps its size."""
+    sizes = []
+    monkeypatch.setattr(toxicity, "_fit", lambda label, *rest: sizes.append(len(label)))
+    rows = spark.range(20_000).selectExpr("id doc_id", "if(id % 10 > 0, 'same', concat('text ', id)) text", "cast(id % 2 as int) toxic")
+    for seed in range(3):
+        toxicity.train_classifier(rows, sample_rows=2000, seed=seed)
+    assert len(sizes) == 3 and max(sizes) < 2500 and min(sizes) > 1500
+
+
+def test_words_near_an_entity_are_whole_however_long():
+    long = "x" * 3000
+    text = f"a {long} b c me@example.org d {long}y e f"
+    assert personal_data._words_before(text, text.index("me@"), 3).tolist() == personal_data._hashes(f"{long} b c").tolist()
+    assert personal_data._words_after(text, text.index(" d "), 3).tolist() == personal_data._hashes(f"d {long}y e").tolist()
+    assert personal_data._words_before("a b", 3, 8).tolist() == personal_data._hashes("a b").tolist()
+
+
+def test_pages_that_break_off_inside_a_tag():
+    """Deliberately damaged pages: reading takes time in proportion to their length."""
+    assert [b.text for b in page_text.blocks("<p>One</p>two <b")] == ["One", "two"]
+    assert [b.text for b in page_text.blocks("one > two")] == ["one > two"]
+    start = time.process_time()
+    page_text.blocks("<p>text</p>" + "<a " * 300_000)
+    assert time.process_time() - start < 5
+
+
 def test_chat_branches_and_round_trip(spark):
     nasty = r"<|end|> <\|end|> </s>[INST] ok [/INST] <<SYS>> \ <\\|"
     rows = [("t", 1, None, "user", "hi", 0.0), ("t", 2, 1, "assistant", nasty, 0.1), ("t", 3, 1, "assistant", "best", 0.9), ("t", 4, 3, "user", None, 0.9),
