@@ -26,18 +26,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and all others."""
-    gone = near_duplicates(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    row = _unused(docs, "row")              # tells rows apart that share an id or have none
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered_documents")
+    gone = near_duplicates(numbered, id_column=row).filter(~F.col("kept")).select(row)
+    return numbered.join(gone, row, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold passages of benchmark items."""
-    return remove_documents(find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    """Drop the documents that hold passages of benchmark items, of five words or more."""
+    hits, items = _unused(docs, "contamination"), spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return remove_documents(find_benchmark_items(docs, items, column=hits), least_words=5, column=hits)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in every text by its kind, and count characters anew."""
-    found = find_personal_data(docs).withColumn("text", redacted(F.col("text"), F.col("personal")))
+    spans = _unused(docs, "personal")
+    found = find_personal_data(docs, column=spans).withColumn("text", redacted(F.col("text"), F.col(spans)))
     return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -46,6 +50,13 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return pack_documents(docs)
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column is called so."""
+    while name.lower() in map(str.lower, docs.columns):
+        name = f"_{name}"
+    return name
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
