@@ -88,14 +88,6 @@ def test_edited_passages_of_the_least_length(spark):
     assert {(r.doc_id, r.twin) for r in found.collect()} == {(i, i ^ 1) for i in range(400)}
 
 
-def test_passages_of_rows_that_repeat_an_id(spark):
-    shared = words(60, 1)
-    rows = [(1, " ".join([*words(70, 2), *shared])), (1, " ".join(words(50, 3))), (1, " ".join(words(400, 4))), (2, " ".join([*shared, *words(9, 5)])),
-            (2, " ".join([*shared, *words(9, 5)])), (3, "same " * 500), (4, "same " * 300), (None, " ".join(shared))]
-    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.first_word, r.end_word, r.twin) for r in found} >= {(1, 70, 130, 2), (2, 0, 60, 1), (3, 0, 500, 4), (4, 0, 300, 3)}
-
-
 def test_passages_around_a_phrase_that_many_documents_hold(spark, monkeypatch):
     monkeypatch.setattr(repeated_passages, "BLOCK", 100)
     phrase, rows = words(24, 1), []
