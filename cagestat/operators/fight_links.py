@@ -1,7 +1,7 @@
 """Fights across the sources: the stats site, the scorecard site and the odds feed share no key.
 
-Printed names lead to the fighters they may mean, and these to the fights of
-the same event or day, all by equal keys.  A fight is found only if both of its
+Printed names lead to the fighters they may mean among those of the same event
+or day, and these to their fights, all by equal keys.  A fight is found only if both of its
 fighters are, in either corner order.
 """
 
@@ -49,7 +49,9 @@ def match_scorecard_fights(judge_cards: DataFrame, matched_events: DataFrame, fi
         F.struct("event_url", "fighter1", "fighter2"), "table_no").alias("card")).select("decision_url", "card.*")
     named = pages.join(matched_events.select("event_url", "event_id"), "event_url").select(
         "decision_url", "event_id", F.posexplode(F.array("fighter1", "fighter2")).alias("place", "name"))
-    found = named.join(similar_fighters(named, fighters, threshold), "name").join(_corners(fights), ["event_id", "fighter_id"])
+    corners = _corners(fights)
+    found = named.join(similar_fighters(named, corners, fighters, ["event_id"], threshold), ["event_id", "name"]).join(
+        corners, ["event_id", "fighter_id"])
     best = _orders(found, "decision_url").groupBy("decision_url").agg(F.min_by(
         F.struct("fight_id", "match_score", "swapped"), F.struct(-F.col("match_score"), "fight_id")).alias("b"))
     return pages.select("decision_url").join(best, "decision_url", "left").select("decision_url", "b.*")
@@ -68,10 +70,11 @@ def match_feed_bouts(odds_snapshots: DataFrame, fights: DataFrame, fight_events:
     names = odds_snapshots.where("market = 'h2h'").select("bout_id", "name").distinct().groupBy("bout_id").agg(
         F.count("*").alias("n"), F.min("name").alias("low"), F.max("name").alias("high")).where("n = 2").drop("n")
     bouts = starts.join(names, "bout_id", "left").withColumn("day", F.to_date("start"))
-    named = bouts.where("low IS NOT NULL").select("bout_id", "day", F.posexplode(F.array("low", "high")).alias("place", "name"))
+    named = bouts.where("low IS NOT NULL").select("bout_id", "day", F.posexplode(F.array("low", "high")).alias("place", "name")).withColumn(
+        "event_date", F.explode(day_band(F.col("day"), tolerance)))
     dated = _corners(fights).join(fight_events.select("event_id", "event_date"), "event_id")
-    found = named.join(similar_fighters(named, fighters, threshold), "name").withColumn(
-        "event_date", F.explode(day_band(F.col("day"), tolerance))).join(dated, ["fighter_id", "event_date"])
+    found = named.join(similar_fighters(named, dated, fighters, ["event_date"], threshold), ["event_date", "name"]).join(
+        dated, ["event_date", "fighter_id"])
     apart = F.abs(F.datediff("day", "event_date"))
     best = _orders(found.withColumn("apart", apart), "bout_id", "apart").groupBy("bout_id").agg(F.min_by(
         F.struct("fight_id", "match_score", "swapped"), F.struct(-F.col("match_score"), "apart", "fight_id")).alias("b"))

@@ -125,3 +125,14 @@ def test_feed_bouts_and_unified_fights(spark, sf):
         winner = None if not side else r.fighter_1_id if (side == "fighter1") != swapped else r.fighter_2_id
         assert (r.decision_url, r.judged_kind, r.judged_winner_id, r.bout_id) == (url, kind and kind.kind, winner, bout)
         assert (r.probability_1, r.probability_2) == (odds.get((r.event_id, bout, name_1)), odds.get((r.event_id, bout, name_2)))
+
+
+def test_names_are_compared_within_their_day_only(spark):
+    """Made-up names: each day finds what a comparison with all names finds there, and no score is taken elsewhere."""
+    rnd = random.Random(5)
+    parts = ["ana", "anna", "bela", "bella", "carlo", "karlo", "de", "dee", "silva", "silvia", "x"]
+    sides = [{(day, " ".join(sorted({rnd.choice(parts) for _ in range(rnd.randrange(1, 4))}))) for day in range(40) for _ in range(12)} for _ in range(2)]
+    left, right = (spark.createDataFrame(sorted(side), "day int, name string") for side in sides)
+    expected = {(day, a, b, score) for day, a in sides[0] for other, b in sides[1] if day == other and (score := token_set(a, b)) >= 80}
+    got = names.similar_names_at(left, right, ["day"]).collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
