@@ -5,54 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-QUOTE = ["bout_id", "book", "name"]
-#: Seconds of a bout's feed that are put together.
-SPAN = 300
 SECOND = 1_000_000
+#: A bout's feed is put together in stretches of so many times the quotes' longest hold.
+STRETCH = 24
+
+WINNER_QUOTES = "market = 'h2h' AND snapshot_ts < commence_time AND price > 1 AND NOT isnan(price)"
 
 
 def holding_quotes(odds_snapshots: DataFrame, hold_seconds: int = 3600) -> DataFrame:
-    """Winner quotes before the bout, each with the microseconds from and to which it holds.
+    """Winner quotes before the bout by ``stretch`` of its feed, each with the last microsecond at which it holds.
 
-    ``until`` is the book's next quote for that name (exclusive) or the end of
-    ``hold_seconds`` (inclusive).  Quotes are ordered within stretches of
-    ``hold_seconds``; only the first one of the next stretch matters beyond.
+    ``until`` is just before the book's next quote for that name, or the end of
+    ``hold_seconds``.  A quote that may hold into the next stretch stands in
+    both, so each stretch is complete and no task needs another's rows.
     """
+    hold = hold_seconds * SECOND
     seen = F.unix_micros("snapshot_ts")
-    quotes = odds_snapshots.where("market = 'h2h' AND snapshot_ts < commence_time AND price > 1 AND NOT isnan(price)").groupBy(
-        *QUOTE, seen.alias("at")).agg(F.max(F.struct("ingested_at", "price"))["price"].alias("price"))
-    quotes = quotes.withColumn("stretch", F.floor(F.col("at") / (hold_seconds * SECOND)))
-    firsts = quotes.groupBy(*QUOTE, (F.col("stretch") - 1).alias("stretch")).agg(F.min("at").alias("later"))
-    following = F.lead("at").over(Window.partitionBy(*QUOTE, "stretch").orderBy("at"))
-    last = F.col("at") + hold_seconds * SECOND
-    return quotes.withColumn("following", following).join(firsts, [*QUOTE, "stretch"], "left").select(
-        *QUOTE, "at", "price", F.least(F.coalesce("following", "later") - 1, last).alias("until"))
+    quotes = odds_snapshots.where(WINNER_QUOTES).select(
+        "bout_id", "book", "name", seen.alias("at"), "ingested_at", "price",
+        F.explode(F.sequence(F.floor(seen / (STRETCH * hold)), F.floor((seen + hold) / (STRETCH * hold)))).alias("stretch"))
+    quotes = quotes.repartition("bout_id", "stretch").groupBy("bout_id", "stretch", "book", "name", "at").agg(
+        F.max(F.struct("ingested_at", "price"))["price"].alias("price"))
+    following = F.lead("at").over(Window.partitionBy("bout_id", "stretch", "book", "name").orderBy("at"))
+    return quotes.withColumn("until", F.least(following - 1, F.col("at") + hold))
 
 
 def find_arbitrage(odds_snapshots: DataFrame, hold_seconds: int = 3600) -> DataFrame:
     """Moments of a quote at which the best holding prices of both fighters give a sure profit.
 
-    A quote meets only the moments in the same few minutes of its bout, in
-    each such span that it holds in.
+    The feed is dealt out once; each moment then looks back over the quotes of
+    the last ``hold_seconds`` in its own task.
     """
-    quotes = holding_quotes(odds_snapshots, hold_seconds)
-    names = quotes.select("bout_id", "name").distinct().groupBy("bout_id").agg(
-        F.count(F.lit(1)).alias("n"), F.min("name").alias("name_1"), F.max("name").alias("name_2")).where("n = 2").drop("n")
-    span = SPAN * SECOND
-    moments = quotes.select("bout_id", F.col("at").alias("now"), F.floor(F.col("at") / span).alias("span")).distinct()
-    held = quotes.join(names, "bout_id").withColumn(
-        "span", F.explode(F.sequence(F.floor(F.col("at") / span), F.floor(F.col("until") / span))))
-    met = held.join(moments, ["bout_id", "span"]).where(F.col("now").between(F.col("at"), F.col("until")))
-
-    def best(name: str):
-        return F.min(F.when(F.col("name") == F.col(name), F.struct((-F.col("price")).alias("price"), "book")))
-
-    sides = met.groupBy("bout_id", "now", "name_1", "name_2").agg(best("name_1").alias("one"), best("name_2").alias("two"))
-    priced = sides.withColumns({"price_1": -F.col("one.price"), "price_2": -F.col("two.price")})
+    hold = hold_seconds * SECOND
+    recent = Window.partitionBy("bout_id", "stretch").orderBy("at").rangeBetween(-hold, 0)
+    # in this order, the smallest entry is the best price of the first name
+    quote = F.struct("name", (-F.col("price")).alias("price"), "book", "until")
+    moments = holding_quotes(odds_snapshots, hold_seconds).withColumn("recent", F.collect_list(quote).over(recent)).where(
+        F.floor(F.col("at") / (STRETCH * hold)) == F.col("stretch"))
+    held = F.filter("recent", lambda q: q["until"] >= F.col("at"))
+    first = F.transform(F.array(held), lambda h: F.struct(h.alias("held"), F.array_min(h).alias("one")))
+    best = F.transform(first, lambda b: F.struct(
+        b["one"].alias("one"), F.array_min(F.filter(b["held"], lambda q: q["name"] > b["one"]["name"])).alias("two")))
+    priced = moments.select("bout_id", F.col("at").alias("now"), F.inline(best)).withColumns(
+        {"price_1": -F.col("one.price"), "price_2": -F.col("two.price")})
     paid = 1 / F.col("price_1") + 1 / F.col("price_2")
-    return priced.where(1 - paid > 1e-9).select(
-        "bout_id", F.timestamp_micros("now").alias("snapshot_ts"), "name_1", F.col("one.book").alias("book_1"), "price_1",
-        "name_2", F.col("two.book").alias("book_2"), "price_2", (1 / paid - 1).alias("profit"))
+    found = priced.where(1 - paid > 1e-9).select(
+        "bout_id", F.timestamp_micros("now").alias("snapshot_ts"), F.col("one.name").alias("name_1"), F.col("one.book").alias("book_1"), "price_1",
+        F.col("two.name").alias("name_2"), F.col("two.book").alias("book_2"), "price_2", (1 / paid - 1).alias("profit")).distinct()
+    pairs = odds_snapshots.where(WINNER_QUOTES).select("bout_id", "name").distinct().groupBy("bout_id").count().where("count = 2")
+    return found.join(pairs, "bout_id", "left_semi")
 
 
 # The job's result stated in SQL (DuckDB dialect); the tests compare them.

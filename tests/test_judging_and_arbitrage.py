@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from conftest import assert_same, data_dir, duck
 
-from cagestat.operators.arbitrage import FIND_ARBITRAGE_SQL, find_arbitrage
+from cagestat.operators.arbitrage import FIND_ARBITRAGE_SQL, find_arbitrage, holding_quotes
 from cagestat.operators.judging import CRITERIA
 from cagestat.plans import jobs
 from cagestat.sources.scorecard_files import judge_tables, read_scorecard_files
@@ -28,6 +28,15 @@ def test_a_quote_holds_until_the_next_one_or_an_hour(spark):
         (60, "x", 0.047619), (70, "x", 0.047619), (80, "z", 0.047619)]
 
 
+def test_quotes_are_not_repeated_for_the_time_they_hold(spark):
+    """Made-up quotes, one an hour over four days: only those near the end of a stretch stand in two."""
+    start, bout = dt.datetime(2024, 5, 1, 0, 30), dt.datetime(2024, 5, 9)
+    rows = [("b", bout, "x", "h2h", "Ann", 2.0, start + dt.timedelta(hours=at), bout) for at in range(96)]
+    feed = spark.createDataFrame(rows, "bout_id string, commence_time timestamp, book string, market string, name string, price double, "
+                                       "snapshot_ts timestamp, ingested_at timestamp")
+    assert holding_quotes(feed).count() == 100
+
+
 def test_judging_criteria(spark):
     folder = data_dir("sf0.01")
     matched = {r.decision_url: r for r in jobs.match_scorecard_fights(spark, folder).collect() if r.fight_id}
