@@ -43,6 +43,13 @@ def test_near_duplicates(docs):
     assert got[4] == (0, 4, True) and got[7] == (1, 7, True) and got[8][2] is False and got[1][0] == 196
 
 
+def test_one_meeting_is_enough(spark):
+    """Made-up texts: of eight shingles the second text has six, and the two agree in one tree's value only."""
+    text = [f"w4147x{i}" for i in range(12)]
+    rows = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(text[:10]))], "doc_id long, text string")
+    assert [r.component_id for r in near_duplicates.near_duplicates(rows).collect()] == [1, 1]
+
+
 def test_marked_documents_pass_and_most_others_do_not(spark):
     texts = spark.range(20_000)
     wanted = spark.range(0, 20_000, 7)
