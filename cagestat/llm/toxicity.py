@@ -43,6 +43,9 @@ musulmanes cristianos judíos hindúes ateos
 #: Bits of a hashed word: the model has 2 ** BITS weights.
 BITS = 18
 
+#: Labelled rows that the tables' classifier is fitted on, about.
+SAMPLE_ROWS = 20_000
+
 #: Texts of average toxicity that each word is counted in besides its own.
 SMOOTHING = 20.0
 
@@ -53,7 +56,7 @@ class Classifier(NamedTuple):
 
 
 def train_classifier(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic",
-                     sample_rows: int = 20_000, fairness: float = 1.0, ridge: float = 1e-4,
+                     sample_rows: int = SAMPLE_ROWS, fairness: float = 1.0, ridge: float = 1e-4,
                      steps: int = 200, seed: int = 0) -> Classifier:
     """Fit on at most about ``sample_rows`` labelled rows, chosen by a hash of all their columns.
 
@@ -64,10 +67,7 @@ def train_classifier(labelled: DataFrame, text_column: str = "text", label_colum
     """
     rows = labelled.filter(F.col(label_column).isNotNull()).select(
         F.col(text_column).alias("text"), F.col(label_column).cast("double").alias("label"), F.expr("xxhash64(*)").alias("row"))
-    share = min(1.0, sample_rows / max(1, rows.agg(F.approx_count_distinct("row")).first()[0]))
-    if share < 1:
-        rows = rows.filter(F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30)))
-    rows = rows.dropDuplicates(["row"]).drop("row")
+    rows = rows.filter(_drawn(rows, sample_rows, seed)).dropDuplicates(["row"]).drop("row")
     table = rows.mapInArrow(_features, "label double, words array<int>, gone array<int>, added array<int>").toArrow()
     label = table["label"].to_numpy()
     if not 0 < label.sum() < len(label):
@@ -75,6 +75,12 @@ def train_classifier(labelled: DataFrame, text_column: str = "text", label_colum
     return _fit(label, *(_entries(table[k]) for k in ("words", "gone", "added")), fairness, ridge, steps)
 
 
+def _drawn(rows: DataFrame, sample_rows: int, seed: int = 0) -> Column:
+    """Whether a row's hash, column ``row``, is among about ``sample_rows`` of the distinct ones."""
+    share = min(1.0, sample_rows / max(1, rows.agg(F.approx_count_distinct("row")).first()[0]))
+    return F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30))
+
+
 def score(text: Column, model: Classifier) -> Column:
     """Probability that the text is toxic; a null text scores like an empty one."""
     spark = SparkSession.getActiveSession()
@@ -173,10 +179,17 @@ def held_out(doc_id: Column) -> Column:
 
 
 def train_on_tables(spark: SparkSession, tables_dir: str) -> Classifier:
-    """A classifier from ``labels`` and their ``documents``, without those held out."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").filter(~held_out(F.col("doc_id")))
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return train_classifier(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    """A classifier from ``labels`` and their ``documents``, without those held out.
+
+    The sample is drawn by hashes, so only its texts are sent to their labels.
+    """
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").filter(
+        ~held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select(
+        "doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    drawn = docs.filter(_drawn(docs.select("doc_id", "row").join(labels, "doc_id"), SAMPLE_ROWS)).drop("row")
+    # twice as many, as the number of hashes is an estimate
+    return train_classifier(drawn.join(labels, "doc_id"), sample_rows=2 * SAMPLE_ROWS)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -271,3 +271,11 @@ def test_pipeline_keeps_clean_documents(spark, sf001):
         assert out.schema == docs.schema and 0.7 * docs.count() < out.count() <= docs.count()
         docs = out
     assert not [r for r in docs.select("text").collect() if re.search(r"[a-z]@[a-z]+\.[a-z]", r.text)]
+
+
+def test_only_sampled_texts_are_joined_to_labels(spark, tmp_path, monkeypatch):
+    spark.range(2000).selectExpr("id doc_id", "concat('text ', id) text").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(2000).selectExpr("id doc_id", "cast(id % 2 as int) toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(toxicity, "SAMPLE_ROWS", 100, raising=False)
+    monkeypatch.setattr(toxicity, "train_classifier", lambda labelled, **_: labelled.count())
+    assert 50 < toxicity.train_on_tables(spark, str(tmp_path)) < 200
