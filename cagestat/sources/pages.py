@@ -155,8 +155,12 @@ def _cells_of_page(page_id, url, html):
     return out
 
 
+#: Pages whose cells are held at once: a page has hundreds.
+PAGES_AT_ONCE = 50
+
+
 def _extract_batches(batches):
-    for batch in batches:
+    for batch in (whole.slice(at, PAGES_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, PAGES_AT_ONCE)):
         cols = {name: batch.column(name).to_pylist() for name in ("page_id", "url", "html")}
         rows = []
         for pid, url, html in zip(cols["page_id"], cols["url"], cols["html"]):

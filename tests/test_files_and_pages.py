@@ -1,6 +1,7 @@
 import os
 import tempfile
 
+import pyarrow as pa
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -121,3 +122,10 @@ def test_page_files_read_like_a_pages_table(spark):
     assert [(r.url, r.html) for r in rows] == [("http://s.test/fight-details/abc.html",
                                                 "<html><body><p>é</p></body></html>")]
     assert [r.kind for r in pg.scan_pages(pages).collect()] == ["fight"]
+
+
+def test_cells_of_many_pages_are_not_held_at_once():
+    html = "<table><thead><tr><th>Fighter</th><th>KD</th></tr></thead><tr><td>x</td><td><p>1</p><p>0</p></td></tr></table>"
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(1000)), "url": ["u"] * 1000, "html": [html] * 1000})
+    sizes = [cells.num_rows for cells in pg._extract_batches(iter([batch]))]
+    assert sum(sizes) == 3000 and max(sizes) <= 300
