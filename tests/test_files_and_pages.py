@@ -129,3 +129,11 @@ def test_cells_of_many_pages_are_not_held_at_once():
     batch = pa.RecordBatch.from_pydict({"page_id": list(range(1000)), "url": ["u"] * 1000, "html": [html] * 1000})
     sizes = [cells.num_rows for cells in pg._extract_batches(iter([batch]))]
     assert sum(sizes) == 3000 and max(sizes) <= 300
+
+
+def test_profiles_are_nested_in_place(spark):
+    row = {"fight_url": "f", "fighter_url": "a", "precomp_avg_control": "1.5", "precomp_avg_reach": " ", "precomp_avg_reach_per_min": "72",
+           "precomp_recent_avg_takedowns_landed": "n/a", "precomp_num_fights": "3"}
+    nested = pc.nest_precomp_profiles(spark.createDataFrame([row, {k: v if k[:5] == "fight" else "" for k, v in row.items()}]))
+    assert [(r.overall, r.recent) for r in nested.collect()] == [({"control.avg": 1.5, "reach": 72.0}, {"takedowns.landed": None})]
+    assert "Exchange" not in nested._jdf.queryExecution().executedPlan().toString()
