@@ -8,7 +8,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from cagestat.functions.odds import american_to_decimal
-from cagestat.functions.text import fold_latin, key_score, token_set_score
+from cagestat.functions.text import fold_latin, token_set_score, token_set_score_of
 from cagestat.operators import bouts, events as ev, fighters as fx, scorecards as sc, validate as va
 from cagestat.plans import jobs
 from conftest import assert_same, duck
@@ -176,8 +176,10 @@ def test_height_without_closing_quote(spark):
     assert [r[0] for r in rows] == [73, 71, None]
 
 
-def test_key_score_matches_brute_force():
+def test_key_score_matches_brute_force(spark):
     rnd = random.Random(5)
     keys = [" ".join(sorted({"".join(rnd.choices("abc", k=rnd.randint(1, 4))) for _ in range(rnd.randint(0, 3))})) for _ in range(150)]
     keys += ["anna lee", "ana lee", "x" * 90 + " y"]
-    assert all(key_score(a, b) == _py_token_set(a, b) for a in keys for b in keys)
+    left, right = (spark.createDataFrame([(k,) for k in keys], f"{side} string") for side in "ab")
+    scored = left.crossJoin(right).select("a", "b", token_set_score_of(*(F.filter(F.split(c, " "), lambda w: w != "") for c in "ab")).alias("s"))
+    assert [r for r in scored.collect() if r.s != _py_token_set(r.a, r.b)] == []
