@@ -114,3 +114,8 @@ def test_late_files_lose_no_rows(spark, sf001):
     assert_same(feeds.dedup_table(spark, os.path.join(work, "rows")), duck(feeds.DEDUP_ODDS_STREAM_SQL, sf001))
     feeds.volume_batches(stream(), os.path.join(work, "volume"), os.path.join(work, "ck2"))
     assert_same(feeds.volume_table(spark, os.path.join(work, "volume")), duck(feeds.ODDS_VOLUME_BY_MINUTE_SQL, sf001))
+
+
+def test_prices_are_logged_without_a_shuffle(spark):
+    logged = feeds._poll_rows(spark.createDataFrame([], feeds.ODDS_SCHEMA))
+    assert "Exchange" not in logged._jdf.queryExecution().executedPlan().toString()
