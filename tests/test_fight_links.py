@@ -136,3 +136,11 @@ def test_names_are_compared_within_their_day_only(spark):
     expected = {(day, a, b, score) for day, a in sides[0] for other, b in sides[1] if day == other and (score := token_set(a, b)) >= 80}
     got = names.similar_names_at(left, right, ["day"]).collect()
     assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
+def test_names_are_scored_outside_the_loop_over_all_pairs(spark):
+    """With the score in the join's condition, that loop is too long to be compiled."""
+    sides = [spark.createDataFrame([(1, name)], "day int, name string") for name in ("ana silva", "ana silvia")]
+    plan = names.similar_names_at(*sides, ["day"])._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert joins and "levenshtein" in plan and not any("levenshtein" in line for line in joins)
