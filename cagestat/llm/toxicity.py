@@ -56,9 +56,9 @@ class Classifier(NamedTuple):
 
 
 def train_classifier(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic",
-                     sample_rows: int = SAMPLE_ROWS, fairness: float = 1.0, ridge: float = 1e-4,
+                     sample_rows: int | None = SAMPLE_ROWS, fairness: float = 1.0, ridge: float = 1e-4,
                      steps: int = 200, seed: int = 0) -> Classifier:
-    """Fit on at most about ``sample_rows`` labelled rows, chosen by a hash of all their columns.
+    """Fit on at most about ``sample_rows`` labelled rows, chosen by a hash of all their columns; None takes all.
 
     So an id column lets copies of a text into the sample one by one.  Rows
     that repeat in every column count once, rows without a label not at all;
@@ -67,7 +67,9 @@ def train_classifier(labelled: DataFrame, text_column: str = "text", label_colum
     """
     rows = labelled.filter(F.col(label_column).isNotNull()).select(
         F.col(text_column).alias("text"), F.col(label_column).cast("double").alias("label"), F.expr("xxhash64(*)").alias("row"))
-    rows = rows.filter(_drawn(rows, sample_rows, seed)).dropDuplicates(["row"]).drop("row")
+    if sample_rows is not None:
+        rows = rows.filter(_drawn(rows, sample_rows, seed))
+    rows = rows.dropDuplicates(["row"]).drop("row")
     table = rows.mapInArrow(_features, "label double, words array<int>, gone array<int>, added array<int>").toArrow()
     label = table["label"].to_numpy()
     if not 0 < label.sum() < len(label):
@@ -188,8 +190,8 @@ def train_on_tables(spark: SparkSession, tables_dir: str) -> Classifier:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select(
         "doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     drawn = docs.filter(_drawn(docs.select("doc_id", "row").join(labels, "doc_id"), SAMPLE_ROWS)).drop("row")
-    # twice as many, as the number of hashes is an estimate
-    return train_classifier(drawn.join(labels, "doc_id"), sample_rows=2 * SAMPLE_ROWS)
+    # to draw again would send every text to its label once more, to count them
+    return train_classifier(drawn.join(labels, "doc_id"), sample_rows=None)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

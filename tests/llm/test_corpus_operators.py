@@ -279,3 +279,13 @@ def test_only_sampled_texts_are_joined_to_labels(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(toxicity, "SAMPLE_ROWS", 100, raising=False)
     monkeypatch.setattr(toxicity, "train_classifier", lambda labelled, **_: labelled.count())
     assert 50 < toxicity.train_on_tables(spark, str(tmp_path)) < 200
+
+
+def test_texts_meet_their_labels_once(spark, tmp_path, monkeypatch):
+    """The sample is drawn before texts are sent to their labels, and not again after it."""
+    spark.createDataFrame([(i, f"text {i}") for i in range(20)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    drawn, columns = toxicity._drawn, []
+    monkeypatch.setattr(toxicity, "_drawn", lambda rows, *rest: columns.append(rows.columns) or drawn(rows, *rest))
+    toxicity.train_on_tables(spark, str(tmp_path))
+    assert len(columns) == 1 and "text" not in columns[0]
