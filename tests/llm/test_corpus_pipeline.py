@@ -44,3 +44,10 @@ def test_stages_take_an_empty_table(spark, tables):
     empty = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, empty, tables).count() == 0
+
+
+def test_texts_stay_in_place_when_few_copies_go(spark, tables):
+    """The copies' row numbers are sent to the documents, not all texts to the numbers."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    plan = corpus_pipeline.drop_near_duplicates(spark, docs, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
