@@ -155,3 +155,35 @@ def test_split_and_union_agree_with_resolved_prices(spark, sf001):
         both = books[(books.fight_id == r.fight_id) & (books.book != "novig_mean")].dropna(subset=["price_1", "price_2"])
         over = 1 / both.price_1 + 1 / both.price_2
         assert math.isclose(r.price_1, 1 / ((1 / both.price_1) / over).mean())
+
+
+def _most_rows(df) -> int:
+    """The most rows that any step of the collected ``df`` put out."""
+    nodes, most = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        rows = node.metrics().get("numOutputRows")
+        most = max(most, rows.get().value() if rows.isDefined() else 0)
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return most
+
+
+def test_prices_of_a_crowded_day_grow_with_its_rows(spark):
+    n, day = 300, datetime.date(2020, 5, 2)
+    fights = spark.range(n).selectExpr("concat('f', id) AS fight_id", "'e' AS event_id", "'a' AS fighter_1_id", "'b' AS fighter_2_id")
+    events = spark.createDataFrame([("e", day)], "event_id string, event_date date")
+    fighters = spark.createDataFrame([("a", "Pavel", "Venbra"), ("b", "Zaur", "Kalu")], "fighter_id string, first_name string, last_name string")
+    books = [f"CASE WHEN id < {n - k} THEN '+' || (100 + id) ELSE 'n/a' END AS {b}" for k, b in enumerate(od.AMERICAN_BOOKS)]
+    odds = spark.range(n).selectExpr("id AS row_no", "'2020-05-0' || (1 + id % 3) AS card_date", "'venbra PAVEL' AS fighter", *books)
+    prices = od.resolve_book_prices(fights, events, fighters, odds)
+    expected = {(f"f{i}", "a", b, 2 + (n - 1 - k) / 100, n - 1 - k) for i in range(n) for k, b in enumerate(od.AMERICAN_BOOKS)}
+    got = [tuple(r) for r in prices.collect()]
+    assert len(got) == len(expected)
+    assert {(f, c, b, round(p, 9), row) for f, c, b, p, row in got} == {(f, c, b, round(p, 9), row) for f, c, b, p, row in expected}
+    assert _most_rows(prices) <= 32 * n
