@@ -4,6 +4,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cagestat.operators import odds as od
 from cagestat.plans import jobs
@@ -187,3 +188,27 @@ def test_prices_of_a_crowded_day_grow_with_its_rows(spark):
     assert len(got) == len(expected)
     assert {(f, c, b, round(p, 9), row) for f, c, b, p, row in got} == {(f, c, b, round(p, 9), row) for f, c, b, p, row in expected}
     assert _most_rows(prices) <= 32 * n
+
+
+CROWDED = [
+    ("union", lambda t, prices: od.union_fight_books(t["fights"], prices).groupBy("book").agg(
+        F.count("*"), F.round(F.avg("price_1"), 6), F.round(F.avg("price_2"), 6)),
+     {("novig_mean", 200, 1.666667, 2.5), *((b, 200, 2.0, 3.0) for b in od.AMERICAN_BOOKS)}),
+]
+
+
+@pytest.mark.parametrize("build,expected", [c[1:] for c in CROWDED], ids=[c[0] for c in CROWDED])
+def test_what_builds_on_prices_grows_with_a_crowded_day(spark, build, expected):
+    n, day = 200, datetime.date(2020, 5, 2)
+    t = {"fights": spark.range(n).selectExpr("concat('f', id) AS fight_id", "'e' AS event_id", "'a' AS fighter_1_id", "'b' AS fighter_2_id",
+                                             "'a' AS winner_id"),
+         "events": spark.createDataFrame([("e", "Night", "http://e", day)], "event_id string, event_name string, event_url string, event_date date"),
+         "fighters": spark.createDataFrame([("a", "Pavel", "Venbra"), ("b", "Zaur", "Kalu")],
+                                           "fighter_id string, first_name string, last_name string")}
+    first = f"id < {n}"
+    odds = spark.range(2 * n).selectExpr(
+        "id AS row_no", "'2020-05-02' AS card_date", f"IF({first}, 'Pavel Venbra', 'Zaur Kalu') AS fighter",
+        *[f"IF({first}, '+100', '+200') AS {b}" for b in od.AMERICAN_BOOKS])
+    built = build(t, od.resolve_book_prices(t["fights"], t["events"], t["fighters"], odds))
+    assert {tuple(r) for r in built.collect()} == expected
+    assert _most_rows(built) <= 32 * n
