@@ -194,6 +194,7 @@ CROWDED = [
     ("union", lambda t, prices: od.union_fight_books(t["fights"], prices).groupBy("book").agg(
         F.count("*"), F.round(F.avg("price_1"), 6), F.round(F.avg("price_2"), 6)),
      {("novig_mean", 200, 1.666667, 2.5), *((b, 200, 2.0, 3.0) for b in od.AMERICAN_BOOKS)}),
+    ("split", lambda t, prices: od.split_priced_events(t["events"], t["fights"], prices), {("e", 200, 200, "priced")}),
 ]
 
 
