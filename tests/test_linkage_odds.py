@@ -195,6 +195,8 @@ CROWDED = [
         F.count("*"), F.round(F.avg("price_1"), 6), F.round(F.avg("price_2"), 6)),
      {("novig_mean", 200, 1.666667, 2.5), *((b, 200, 2.0, 3.0) for b in od.AMERICAN_BOOKS)}),
     ("split", lambda t, prices: od.split_priced_events(t["events"], t["fights"], prices), {("e", 200, 200, "priced")}),
+    ("accuracy", lambda t, prices: od.bookmaker_accuracy(t["fights"], prices).select("book", "n_fights", F.round("brier", 6), "favourite_share"),
+     {(b, 200, 0.16, 1.0) for b in od.AMERICAN_BOOKS}),
 ]
 
 
