@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cagestat.operators import odds as od
-from cagestat.plans import jobs
+from cagestat.plans import documents, jobs
 from conftest import assert_same, duck
 from fuzzy_reference import token_set
 
@@ -197,6 +197,8 @@ CROWDED = [
     ("split", lambda t, prices: od.split_priced_events(t["events"], t["fights"], prices), {("e", 200, 200, "priced")}),
     ("accuracy", lambda t, prices: od.bookmaker_accuracy(t["fights"], prices).select("book", "n_fights", F.round("brier", 6), "favourite_share"),
      {(b, 200, 0.16, 1.0) for b in od.AMERICAN_BOOKS}),
+    ("documents", lambda t, prices: documents.nest_odds_documents(t["events"], t["fights"], t["fighters"], prices).select(
+        "event_id", F.size("fights"), F.size(F.col("fights")[199]["bookmakers"])), {("e", 200, 8)}),
 ]
 
 
