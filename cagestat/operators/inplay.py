inplay_prices_by_round: leave out prices of unlinked bouts before the shuffle

Symptom: the job shuffled six times what it read, and ran out of disk on 0.13 GB of tables.
Evidence: every winner price of the odds feed was grouped and shuffled before the join that drops bouts without a broadcast card, and this was done three times, since the poll times were computed anew for the rounds; the feed was scanned five times.
Fix: find the linked bouts first and store them, filter the feed by them before grouping, and store the linked prices that are used again. Names and start times of a bout come from one scan.
Effect: at 1 GB of input CPU 1581 -> 511 s, shuffle 10.09 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 1.60 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 649 -> 193 MB; at 6 GB of input CPU 7186 -> 1620 s, shuffle 67.57 -> 9.16 GB, spill 0.00 -> 0.00 GB, read 17.58 -> 9.64 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 614 -> 436 MB; with hot keys, at 1 GB of input CPU 1476 -> 367 s, shuffle 9.52 -> 0.06 GB, spill 0.21 -> 0.00 GB, read 3.00 -> 1.50 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 1345 -> 136 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cagestat.functions.odds import valid_price
 from cagestat.functions.status import parse_status
+from cagestat.session import stored
 
 BOUT = ["card_url", "bout_no"]
 HOURS_APART = 24
@@ -22,10 +23,13 @@ def link_card_bouts(odds_snapshots: DataFrame, bout_status: DataFrame) -> DataFr
     cards = bout_status.groupBy(*BOUT, _pair(F.col("fighter1"), F.col("fighter2")).alias("names")).agg(
         F.min("fetched_at").alias("first_seen"))
     cards = cards.withColumn("first_seen", F.min("first_seen").over(Window.partitionBy(*BOUT)))
-    winner = odds_snapshots.where(F.col("market") == "h2h")
-    names = winner.select("bout_id", F.lower(F.trim("name")).alias("name")).distinct().groupBy("bout_id").agg(
+    winner = F.col("market") == "h2h"
+    # A bout has few names and start times, however often it is polled.
+    feed = stored(odds_snapshots.select("bout_id", "commence_time", winner.alias("winner"), F.when(
+        winner, F.col("name")).alias("name")).distinct(), "feed_bouts")
+    names = feed.where("winner").select("bout_id", F.lower(F.trim("name")).alias("name")).distinct().groupBy("bout_id").agg(
         F.count(F.lit(1)).alias("n"), F.array(F.min("name"), F.max("name")).alias("names")).where("n = 2")
-    starts = odds_snapshots.select("bout_id", "commence_time").distinct()
+    starts = feed.select("bout_id", "commence_time").distinct()
     apart = F.abs(F.unix_micros("commence_time") - F.unix_micros("first_seen"))
     return cards.join(names, "names").join(starts, "bout_id").where(
         apart <= HOURS_APART * 3_600_000_000).select(*BOUT, "bout_id").distinct()
@@ -57,11 +61,25 @@ def rounds_at(polls: DataFrame, bout_status: DataFrame) -> DataFrame:
         *BOUT, F.col("at").alias("snapshot_ts"), F.coalesce(now["round"], F.lit(0)).alias("round"))
 
 
+def linked_prices(odds_snapshots: DataFrame, links: DataFrame) -> DataFrame:
+    """Winner prices of the linked bouts, one for each poll, book and name: the one that arrived last.
+
+    Other bouts' prices are left out before the grouping, so they aren't
+    shuffled when the links are few enough to broadcast.
+    """
+    prices = odds_snapshots.where((F.col("market") == "h2h") & valid_price(F.col("price"))).join(links, "bout_id", "left_semi")
+    return prices.groupBy("bout_id", "book", "name", "snapshot_ts").agg(
+        F.max(F.struct("ingested_at", "price"))["price"].alias("price")).join(links, "bout_id")
+
+
 def inplay_prices_by_round(odds_snapshots: DataFrame, bout_status: DataFrame) -> DataFrame:
-    """First and last winner price of each bookmaker and name in every round of a linked bout."""
-    prices = odds_snapshots.where((F.col("market") == "h2h") & valid_price(F.col("price"))).groupBy(
-        "bout_id", "book", "name", "snapshot_ts").agg(F.max(F.struct("ingested_at", "price"))["price"].alias("price"))
-    linked = prices.join(link_card_bouts(odds_snapshots, bout_status), "bout_id")
+    """First and last winner price of each bookmaker and name in every round of a linked bout.
+
+    The links are stored so that their size is known when the prices are
+    joined, and the linked prices because their poll times are needed again.
+    """
+    links = stored(link_card_bouts(odds_snapshots, bout_status), "linked_bouts")
+    linked = stored(linked_prices(odds_snapshots, links), "linked_prices")
     placed = linked.join(rounds_at(linked, bout_status), [*BOUT, "snapshot_ts"])
     return placed.groupBy(*BOUT, "bout_id", "round", "book", "name").agg(
         F.min_by("price", "snapshot_ts").alias("first_price"), F.max_by("price", "snapshot_ts").alias("last_price"),

@@ -1,14 +1,16 @@
 """Landed pages against a plain text search of their source, and prices by round against SQL."""
 
+import datetime
 import os
 import re
 
 import pytest
 from conftest import assert_same, data_dir, duck
 
-from cagestat.operators import landed_pages
+from cagestat.operators import inplay, landed_pages
 from cagestat.operators.inplay import INPLAY_PRICES_BY_ROUND_SQL
 from cagestat.plans import jobs
+from cagestat.session import stored
 
 PAIRS = ["Head", "Body", "Leg", "Distance", "Clinch", "Ground"]
 
@@ -97,3 +99,37 @@ def test_inplay_prices(spark, tables):
     expected = duck(INPLAY_PRICES_BY_ROUND_SQL, data_dir(tables))
     assert len(expected)
     assert_same(jobs.inplay_prices_by_round(spark, data_dir(tables)), expected)
+
+
+def test_inplay_prices_of_odd_rows(spark, tmp_path):
+    """Repeats, ties, missing values, a bout on two cards, and bouts that no card shows; all rows are made up."""
+    def at(minute):
+        return datetime.datetime(2024, 5, 4, 20, minute)
+
+    def price(bout, minute, name, value, market="h2h", ingested=0, book="b"):
+        return bout, at(0), book, market, name, value, at(minute), at(minute + ingested)
+
+    feed = [price("x", m, name, 1.5 + m / 10 + k) for m in (1, 5, 9, 20) for k, name in enumerate((" Ann", "Bea"))]
+    feed += [*feed, price("x", 5, "Bea", 9.0, ingested=1), price("x", 5, "Bea", 8.0, ingested=1), price("x", 1, " Ann", None),
+             price("x", 9, "Bea", float("nan"), ingested=2), price("x", 9, "Over", 2.0, "totals"), price("x", 5, "Bea", 3.0, book=None),
+             price("other", 5, "Ann", 2.0), price("other", 5, "Cat", 2.0), price("one", 5, "Ann", 2.0)]
+    cards = [(card, 1, "ANN", "bea ", status, at(m)) for card in ("card", "again")
+             for m, status in ((0, "PRE-FIGHT"), (4, "R1, 1:00"), (4, "R1, 1:00"), (8, "R2, 1:00"), (8, None), (15, "FinalSub R2, 3:00"))]
+    spark.createDataFrame(feed, "bout_id string, commence_time timestamp, book string, market string, name string, price double, "
+                          "snapshot_ts timestamp, ingested_at timestamp").write.parquet(str(tmp_path / "feed"))
+    spark.createDataFrame([*cards, ("none", 1, None, "Bea", "R1, 1:00", at(4))], "card_url string, bout_no int, fighter1 string, "
+                          "fighter2 string, status string, fetched_at timestamp").write.parquet(str(tmp_path / "cards"))
+    odds, status = (spark.read.parquet(str(tmp_path / name)) for name in ("feed", "cards"))
+    sql = INPLAY_PRICES_BY_ROUND_SQL.replace("odds_snapshots", f"'{tmp_path}/feed/*.parquet'").replace("bout_status", f"'{tmp_path}/cards/*.parquet'")
+    found = inplay.inplay_prices_by_round(odds, status)
+    assert found.count() == 14
+    assert_same(found, duck(sql, str(tmp_path)))
+
+
+def test_only_prices_of_linked_bouts_are_shuffled(spark, sf0001):
+    odds, status = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("odds_snapshots", "bout_status"))
+    links = stored(inplay.link_card_bouts(odds, status), "links")
+    plan = inplay.linked_prices(odds, links)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")  # what runs first stands last
+    assert plan.count("odds_snapshots.parquet") == 1
+    assert "odds_snapshots.parquet" not in inplay.inplay_prices_by_round(odds, status)._jdf.queryExecution().executedPlan().toString()
