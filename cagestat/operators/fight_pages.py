@@ -33,15 +33,14 @@ def typed_value(text: Column) -> dict[str, Column]:
     kind = (F.when(t == "---", F.lit("dash")).when(t.rlike(_PAIR), F.lit("pair"))
             .when(t.rlike(_CLOCK), F.lit("clock")).when(t.rlike(_PCT), F.lit("percent"))
             .when(t.rlike(_INT), F.lit("integer")).otherwise(F.lit("invalid")))
-    landed = F.when(kind == "pair", F.regexp_extract(t, _PAIR, 1).try_cast("int")) \
-        .when(kind == "dash", F.lit(0))
-    attempted = F.when(kind == "pair", F.regexp_extract(t, _PAIR, 2).try_cast("int")) \
-        .when(kind == "dash", F.lit(0))
-    number = (F.when(kind == "dash", F.lit(0.0))
-              .when(kind == "clock", (F.regexp_extract(t, _CLOCK, 1).try_cast("int") * 60
+    # Each value looks only for its own pattern: asking for the kind would try them all again.
+    landed, attempted = (F.when(t == "---", F.lit(0)).when(t.rlike(_PAIR), F.regexp_extract(t, _PAIR, part).try_cast("int"))
+                         for part in (1, 2))
+    number = (F.when(t == "---", F.lit(0.0))
+              .when(t.rlike(_CLOCK), (F.regexp_extract(t, _CLOCK, 1).try_cast("int") * 60
                                       + F.regexp_extract(t, _CLOCK, 2).try_cast("int")).cast("double"))
-              .when(kind == "percent", F.regexp_extract(t, _PCT, 1).try_cast("double"))
-              .when(kind == "integer", t.try_cast("int").cast("double")))
+              .when(t.rlike(_PCT), F.regexp_extract(t, _PCT, 1).try_cast("double"))
+              .when(t.rlike(_INT), t.try_cast("int").cast("double")))
     return {"kind": kind, "landed": landed, "attempted": attempted, "number": number}
 
 

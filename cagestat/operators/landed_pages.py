@@ -16,6 +16,7 @@ from cagestat.operators.site_pages import (extract_event_headers, extract_fight_
                                            extract_fighter_bios)
 from cagestat.session import stored
 from cagestat.sources.elements import find, first, href, links_to, page_elements, tagged, text
+from cagestat.sources.pages import page_kind
 
 ROUND_SECONDS = 300
 ROUND_HEADING = r"^Round (\d+)$"
@@ -39,14 +40,17 @@ def landed_trees(site_pages: DataFrame) -> DataFrame:
 
 
 def _read_tables() -> Column:
-    """Each table of the page: its headings, and its rows as cells that list their values, one a corner."""
+    """Each table of rounds: its headings, and its rows as cells that list their values, one a corner."""
+    def headings(table: Column) -> Column:
+        return F.transform(find(tagged("th"), table), lambda h: F.struct(h["seq"].alias("seq"), text(h).alias("text")))
+
     def row(element: Column) -> Column:
         return F.struct(element["seq"].alias("seq"), F.transform(
             find(tagged("td"), element), lambda cell: F.transform(find(tagged("p"), cell), text)).alias("cells"))
 
-    return F.transform(find(tagged("table")), lambda table: F.struct(
-        F.transform(find(tagged("th"), table), lambda h: F.struct(h["seq"].alias("seq"), text(h).alias("text"))).alias("heads"),
-        F.transform(find(tagged("tr"), table), row).alias("rows")))
+    headed = F.transform(find(tagged("table")), lambda table: F.struct(table.alias("table"), headings(table).alias("heads")))
+    of_rounds = F.filter(headed, lambda t: F.exists(t["heads"], lambda h: h["text"].startswith("Round ")))
+    return F.transform(of_rounds, lambda t: F.struct(t["heads"], F.transform(find(tagged("tr"), t["table"]), row).alias("rows")))
 
 
 def _round_table(label: str) -> Column:
@@ -144,14 +148,23 @@ def round_results(sound: DataFrame) -> DataFrame:
                         *[F.col(f"other.{c}").alias(name) for name, c in OPPONENTS.items()])
 
 
-def fight_rows(trees: DataFrame) -> DataFrame:
-    """Fights with their event, corners, winner and outcome, from one page each."""
-    corners = extract_fight_corners(trees).groupBy("fight_id").agg(*[
+def rows_of(pages: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows whose ``page_id`` is among ``pages``, which has each once.
+
+    Spark would move a semi join below the extraction of the rows, and shuffle whole pages for it.
+    """
+    return rows.join(pages.select("page_id"), "page_id").drop("page_id")
+
+
+def fight_rows(trees: DataFrame, pages: DataFrame) -> DataFrame:
+    """Fights with their event, corners, winner and outcome; ``pages`` tells the one page of each fight."""
+    corners = rows_of(pages, extract_fight_corners(trees, "page_id")).groupBy("fight_id").agg(*[
         F.max(F.when(F.col("corner") == n, entity_id(F.col("fighter_url"), "fighter-details/"))).alias(f"fighter_{n}_id") for n in (1, 2)],
         F.max(F.when(F.col("result") == "W", entity_id(F.col("fighter_url"), "fighter-details/"))).alias("winner_id"))
-    events = trees.select(entity_id(F.col("url"), "fight-details/").alias("fight_id"), F.col("url").alias("fight_url"),
-                          entity_id(href(first(links_to("event-details/"))), "event-details/").alias("event_id")).distinct()
-    outcomes = extract_fight_outcomes(trees).distinct()
+    events = rows_of(pages, trees.where(F.col("kind") == "fight").select(
+        "page_id", entity_id(F.col("url"), "fight-details/").alias("fight_id"), F.col("url").alias("fight_url"),
+        entity_id(href(first(links_to("event-details/"))), "event-details/").alias("event_id"))).distinct()
+    outcomes = rows_of(pages, extract_fight_outcomes(trees, "page_id")).distinct()
     return events.join(corners, "fight_id", "left").join(outcomes, "fight_id", "left").select(
         "fight_id", "event_id", "method", "fighter_1_id", "fighter_2_id", "winner_id",
         F.regexp_extract("time_format", r"^(\d+)", 1).try_cast("int").alias("rds_sched"),
@@ -189,11 +202,12 @@ def ingest_landed_pages(site_pages: DataFrame, path: str) -> DataFrame:
     unread = others.where("error is not null").select("url", "fetched_at", F.col("error").alias("problem"))
     write("broken_pages", checked.where("problem is not null").select("url", "fetched_at", "problem").union(unread).distinct())
 
-    latest = newest(others.where("error is null").select("page_id", "url", "fetched_at"), "url").select("page_id")
-    current = others.join(latest, "page_id", "left_semi")
-    urls = current.where("kind = 'event'").select(entity_id(F.col("url"), "event-details/").alias("event_id"), F.col("url").alias("event_url"))
-    write("fight_events", extract_event_headers(current).distinct().join(urls.distinct(), "event_id"))
-    write("fighters", extract_fighter_bios(current).distinct())
-    fights = write("fights", fight_rows(trees.join(sound.select("page_id"), "page_id", "left_semi")))
+    latest = newest(others.where("error is null").select("page_id", "url", "fetched_at"), "url")
+    urls = latest.where(page_kind(F.col("url")) == "event").select(
+        entity_id(F.col("url"), "event-details/").alias("event_id"), F.col("url").alias("event_url"))
+    headers = rows_of(latest, extract_event_headers(others, "page_id"))
+    write("fight_events", headers.distinct().join(urls.distinct(), "event_id"))
+    write("fighters", rows_of(latest, extract_fighter_bios(others, "page_id")).distinct())
+    fights = write("fights", fight_rows(trees, sound))
     write("rounds", round_rows(results, fights))
     return results

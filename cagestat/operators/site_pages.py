@@ -3,7 +3,8 @@
 Every extractor selects from the element trees of ``sources.elements`` by the
 sites' own tags and classes, and builds finished rows within each page.
 Values stay text; the typing jobs (``normalize_fighter_bios``,
-``normalize_dates``) type them.
+``normalize_dates``) type them.  Some extractors take names of page columns to
+``keep`` in front of a page's rows.
 """
 
 from __future__ import annotations
@@ -68,12 +69,12 @@ def extract_event_index(trees: DataFrame) -> DataFrame:
         "event_url")
 
 
-def extract_event_headers(trees: DataFrame) -> DataFrame:
+def extract_event_headers(trees: DataFrame, *keep: str) -> DataFrame:
     """Event pages to (event id, name, date, location) from the title and labelled items."""
     return _of_kind(trees, "event").select(
-        "url", text(first(tagged("span", "b-content__title-highlight"))).alias("event_name"),
+        *keep, "url", text(first(tagged("span", "b-content__title-highlight"))).alias("event_name"),
         _box_items().alias("items")).select(
-        entity_id(F.col("url"), "event-details/").alias("event_id"), "event_name",
+        *keep, entity_id(F.col("url"), "event-details/").alias("event_id"), "event_name",
         parse_date_text(_value("date")).alias("event_date"), _or_empty(_value("location")).alias("event_location"))
 
 
@@ -104,17 +105,17 @@ BIO_LABELS = {"height": "height", "weight": "weight", "reach": "reach", "stance"
               "sub. avg.": "sub_avg"}
 
 
-def extract_fighter_bios(trees: DataFrame) -> DataFrame:
+def extract_fighter_bios(trees: DataFrame, *keep: str) -> DataFrame:
     """Fighter pages to raw biography text: name, nickname, record and the labelled items."""
     return _of_kind(trees, "fighter").select(
-        F.regexp_extract("url", r"fighter-details/([A-Za-z0-9]+)", 1).alias("fighter_id"),
+        *keep, F.regexp_extract("url", r"fighter-details/([A-Za-z0-9]+)", 1).alias("fighter_id"),
         text(first(tagged("span", "b-content__title-highlight"))).alias("name"),
         _or_null(text(first(tagged("p", "b-content__Nickname")))).alias("nickname"),
         text(first(tagged("span", "b-content__title-record"))).alias("record"), _box_items().alias("items")).select(
-        "fighter_id", "name", "nickname", "record", *[_value(k).alias(v) for k, v in BIO_LABELS.items()])
+        *keep, "fighter_id", "name", "nickname", "record", *[_value(k).alias(v) for k, v in BIO_LABELS.items()])
 
 
-def extract_fight_corners(trees: DataFrame) -> DataFrame:
+def extract_fight_corners(trees: DataFrame, *keep: str) -> DataFrame:
     """Fight pages to one row per corner: result flag, name, fighter URL and nickname."""
     def corner(person: Column, at: Column) -> Column:
         link = first(tagged("a"), first(tagged("h3", "b-fight-details__person-name"), person))
@@ -124,11 +125,11 @@ def extract_fight_corners(trees: DataFrame) -> DataFrame:
                         _or_null(text(first(tagged("p", "b-fight-details__person-title"), person))).alias("nickname"))
 
     return _of_kind(trees, "fight").select(
-        entity_id(F.col("url"), "fight-details/").alias("fight_id"),
+        *keep, entity_id(F.col("url"), "fight-details/").alias("fight_id"),
         F.inline(F.transform(find(tagged("div", "b-fight-details__person")), corner)))
 
 
-def extract_fight_outcomes(trees: DataFrame) -> DataFrame:
+def extract_fight_outcomes(trees: DataFrame, *keep: str) -> DataFrame:
     """Fight pages to method, round, time, time format, referee and the judges' scores.
 
     ``judges`` lists judge and score text; it is empty for fights that were not judged.
@@ -138,13 +139,13 @@ def extract_fight_outcomes(trees: DataFrame) -> DataFrame:
         return F.struct(text(name).alias("judge"), text_after(name, item).alias("score"))
 
     label = "b-fight-details__label"
-    items = find(lambda e: (e["tag"] == "i") & e["attrs"]["class"].contains("b-fight-details__text-item"),
-                 first(tagged("div", "b-fight-details__content")))
+    items = find(lambda e: (e["tag"] == "i") & e["attrs"]["class"].contains("b-fight-details__text-item"), F.col("content"))
     scores = F.filter("found", lambda i: (F.size(find(tagged("i", label), i)) == 0) & (F.size(find(tagged("span"), i)) > 0))
-    pages = _of_kind(trees, "fight").select("url", "elements", "texts", items.alias("found")).where("found is not null")
-    return pages.select("url", F.transform(scores, judge).alias("judges"),
-                        _labelled(F.col("found"), label).alias("items")).select(
-        entity_id(F.col("url"), "fight-details/").alias("fight_id"), _value("method").alias("method"),
+    content = first(tagged("div", "b-fight-details__content")).alias("content")
+    pages = _of_kind(trees, "fight").select(*keep, "url", "elements", "texts", content).where("content is not null")
+    return pages.select(*keep, "url", "elements", "texts", items.alias("found")).select(
+        *keep, "url", F.transform(scores, judge).alias("judges"), _labelled(F.col("found"), label).alias("items")).select(
+        *keep, entity_id(F.col("url"), "fight-details/").alias("fight_id"), _value("method").alias("method"),
         _value("round").try_cast("int").alias("round"), _value("time").alias("time"),
         _or_null(_value("time format")).alias("time_format"), _or_null(_value("referee")).alias("referee"), "judges")
 

@@ -6,8 +6,10 @@ import re
 
 import pytest
 from conftest import assert_same, data_dir, duck
+from pyspark.sql import functions as F
 
 from cagestat.operators import inplay, landed_pages
+from cagestat.operators.fight_pages import typed_value
 from cagestat.operators.inplay import INPLAY_PRICES_BY_ROUND_SQL
 from cagestat.plans import jobs
 from cagestat.session import stored
@@ -94,6 +96,33 @@ def test_broken_and_older_pages(spark, tmp_path):
     assert landed_pages.ingest_landed_pages(pages.limit(0), str(tmp_path / "none")).count() == 0
 
 
+def test_only_extracted_rows_are_shuffled(spark, sf0001):
+    """Whole pages stay where they are, even if the list of current pages is too long to broadcast."""
+    trees = stored(landed_pages.landed_trees(spark.read.parquet(f"{sf0001}/site_pages.parquet")), "trees")
+    sound = landed_pages.newest(landed_pages.check_fight_pages(trees).where("problem is null"), "fight_id").select("page_id")
+    sound = stored(sound, "sound")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        fights = landed_pages.fight_rows(trees, sound)
+        plan = spark._jvm.PythonSQLUtils.explainString(fights._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffles = [part for part in plan.split("\n\n") if ") Exchange" in part.strip().split("\n")[0]]
+    assert shuffles and not any("elements" in part for part in shuffles)
+    assert fights.count() == sound.count()
+
+
+def test_typed_values_of_odd_texts(spark):
+    """Texts that fit no pattern, or only nearly, and numbers too large for an integer."""
+    expected = {"---": (0, 0, 0.0), " 3 of 7 ": (3, 7, None), "99999999999 of 3": (None, 3, None), "4:59": (None, None, 299.0),
+                "42.5%": (None, None, 42.5), "-3": (None, None, -3.0), **dict.fromkeys(["--", "", None, "4:5", "3 of", "99999999999"], (None,) * 3)}
+    rows = spark.createDataFrame([(text,) for text in expected], "text string")
+    typed = typed_value(F.col("text"))
+    found = rows.select("text", *[typed[name].alias(name) for name in ("landed", "attempted", "number")]).collect()
+    assert {r.text: tuple(r)[1:] for r in found} == expected
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "sf0.001"])
 def test_inplay_prices(spark, tables):
     expected = duck(INPLAY_PRICES_BY_ROUND_SQL, data_dir(tables))
